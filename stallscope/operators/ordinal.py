@@ -60,12 +60,18 @@ def with_ordinal(
     partition_by: Sequence[str] = (),
     range_column: str | None = None,
     n_ranges: int | None = None,
+    bounds: Sequence[float] | None = None,
+    bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: the 0-based dense position of each row in ``order_by`` order.
 
     ``order_by`` must give every row (within ``partition_by``) a distinct position.
     Ranges are cut on ``range_column`` (default: the first order column, which must be
     numeric and ordered ascending); rows with equal values there share a range.
+    Any cut points give exact positions; they only decide how work is spread.  Give
+    ``bounds`` when they are known (for example category ranks), or ``bounds_from``: a
+    cheap DataFrame with the same column (for example the base table scan) to sketch
+    instead of re-running ``df``'s whole plan.
     """
     order = _as_columns(order_by)
     if range_column is None:
@@ -76,7 +82,9 @@ def with_ordinal(
     parts = list(partition_by)
     if n_ranges is None:
         n_ranges = default_partitions(df.sparkSession)
-    bounds = range_bounds(df, range_column, n_ranges)
+    if bounds is None:
+        bounds = range_bounds(bounds_from if bounds_from is not None else df, range_column, n_ranges)
+    bounds = sorted(set(float(b) for b in bounds))
     keyed = df.withColumn(_RANGE, _range_expr(F.col(range_column).cast("double"), bounds))
 
     counts = keyed.groupBy(*parts, _RANGE).agg(F.count(F.lit(1)).alias("__n"))

@@ -81,6 +81,7 @@ def balance_cyclic(
     range_column: str | None = None,
     max_major: int | None = None,
     name: str = "pos",
+    bounds: Sequence[float] | None = None,
 ) -> DataFrame:
     """Exactly one-to-one table: majority row i at ``2i``, minority row ``i mod m`` at ``2i+1``.
 
@@ -89,11 +90,11 @@ def balance_cyclic(
     side is broadcast when its counted size allows.
     """
     cols = major.columns
-    minor_numbered = with_ordinal(minor.select(*cols), order_by, "__j", range_column=range_column)
+    minor_numbered = with_ordinal(minor.select(*cols), order_by, "__j", range_column=range_column, bounds=bounds)
     m = minor_numbered.count()
     if m == 0:
         raise ValueError("cannot balance against an empty minority")
-    major_numbered = with_ordinal(major.select(*cols), order_by, "__i", range_column=range_column)
+    major_numbered = with_ordinal(major.select(*cols), order_by, "__i", range_column=range_column, bounds=bounds)
     if max_major is not None:
         major_numbered = major_numbered.where(F.col("__i") < max_major)
     major_numbered = major_numbered.withColumn("__j", F.pmod(F.col("__i"), F.lit(m)))
@@ -112,10 +113,14 @@ def balance_cyclic(
     return both.select(F.col("__e.__pos").cast("long").alias(name), "__e.__row.*")
 
 
-def renumber(df: DataFrame, pos: str = "pos", name: str = "pos") -> DataFrame:
+def renumber(
+    df: DataFrame, pos: str = "pos", name: str = "pos", bounds: Sequence[float] | None = None
+) -> DataFrame:
     """Dense positions ``0..N-1`` keeping the order of ``pos``."""
     tmp = "__renumbered"
-    out = with_ordinal(df, pos, tmp).drop(pos) if pos == name else with_ordinal(df, pos, tmp)
+    out = with_ordinal(df, pos, tmp, bounds=bounds)
+    if pos == name:
+        out = out.drop(pos)
     return out.withColumnRenamed(tmp, name)
 
 
@@ -147,17 +152,23 @@ def fold_split(df: DataFrame, fold: int, k: int, column: str = "fold") -> tuple[
     return df.where(F.col(column) != fold), df.where(F.col(column) == fold)
 
 
-def grouped_folds(df: DataFrame, k: int, group: str = "filename", pos: str = "pos", name: str = "fold") -> DataFrame:
+def grouped_folds(
+    df: DataFrame,
+    k: int,
+    group: str = "filename",
+    pos: str = "pos",
+    name: str = "fold",
+    bounds: Sequence[float] | None = None,
+) -> DataFrame:
     """Folds in which all rows of one ``group`` value share a fold.
 
-    Groups are ranked by size (largest first, then first position) and dealt to folds
-    in snake order (0..k-1, k-1..0, ...), which keeps fold sizes even when a few groups
-    are large and gives every fold a group when there are at least ``k``.
+    Groups are ranked by their first position and dealt to folds in snake order
+    (0..k-1, then k-1..0, ...).  Repeated groups interleave with single ones in a
+    balanced table, so the deal spreads them evenly, and every fold gets a group when
+    there are at least ``k``.
     """
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("__w"), F.min(pos).alias("__first"))
-    ranked = with_ordinal(
-        sizes.withColumn("__neg_w", -F.col("__w")), ["__neg_w", "__first"], "__rank", range_column="__neg_w"
-    )
+    sizes = df.groupBy(group).agg(F.min(pos).alias("__first"))
+    ranked = with_ordinal(sizes, "__first", "__rank", bounds=bounds)
     lap = F.floor(F.col("__rank") / k)
     within = F.pmod(F.col("__rank"), F.lit(k))
     snake = F.when(F.pmod(lap, F.lit(2)) == 0, within).otherwise(F.lit(k - 1) - within)

@@ -13,6 +13,19 @@ from ..sources.tables import read_table
 MANIFEST_COLUMNS = ["vid_id", "filename", "url", "project_id", "num_frames", "crowd_score", "tier1", "stalled"]
 
 
+# Cut points between consecutive project ranks of the cap order.
+PROJECT_RANK_BOUNDS = [r + 0.5 for r in range(len(CAP_PROJECT_ORDER) - 1)]
+
+
+def vid_bounds(spark: SparkSession, root: str, n_ranges: int | None = None) -> list[float]:
+    """Range cut points of ``vid_id`` sketched from the catalogue's key column alone."""
+    from ..operators.ordinal import range_bounds
+    from ..session import default_partitions
+
+    meta = read_table(spark, root, "video_meta").select("vid_id")
+    return range_bounds(meta, "vid_id", n_ranges or default_partitions(spark))
+
+
 def labelled_catalogue(spark: SparkSession, root: str, with_conflict: bool = False) -> DataFrame:
     """The training catalogue with each clip's expert label attached by name."""
     meta = read_table(spark, root, "video_meta")

@@ -2,8 +2,60 @@
 
 from __future__ import annotations
 
-from . import training
+from . import assets, catalogue, evaluation, logs, training
 
 QUERIES = {
     "build_training_folds": training.build_training_folds,
+    "reuse_balanced_snapshot": training.reuse_balanced_snapshot,
+    "fold_summary": training.fold_summary,
+    "assign_folds": training.assign_folds_report,
+    "grouped_folds": training.grouped_training_folds,
+    "exclude_bad_clips": training.exclude_bad_clips,
+    "shuffle_epoch_order": training.shuffle_epoch_order,
+    "select_training_cohorts": training.select_training_cohorts,
+    "balance_cohorts_cyclic": training.balance_cohorts_cyclic,
+    "cap_per_project": training.cap_per_project,
+    "slice_catalogue_rows": training.slice_catalogue_rows,
+    "holdout_split": training.holdout_split_catalogue,
+    "load_training_manifest": catalogue.load_training_manifest,
+    "attach_labels": catalogue.attach_labels,
+    "quarantine_label_conflicts": catalogue.quarantine_label_conflicts,
+    "filter_by_values": catalogue.filter_by_values,
+    "filter_crowd_score_range": catalogue.filter_crowd_score_range,
+    "confident_stalls": catalogue.confident_stalls,
+    "short_clips": catalogue.short_clips,
+    "clip_metadata_records": catalogue.clip_metadata_records,
+    "cohort_funnel": catalogue.cohort_funnel,
+    "first_values_per_project": catalogue.first_values_per_project,
+    "num_frames_histogram": catalogue.num_frames_histogram,
+    "crowd_score_histogram_by_label": catalogue.crowd_score_histogram_by_label,
+    "stall_rate_by_project": catalogue.stall_rate_by_project,
+    "crowd_label_agreement": catalogue.crowd_label_agreement,
+    "assign_test_ids": catalogue.assign_test_ids,
+    "assign_batches": catalogue.assign_batches,
+    "asset_keys": catalogue.asset_keys,
+    "one_hot_targets": catalogue.one_hot_targets,
+    "combine_cohorts": catalogue.combine_cohorts,
+    "write_partitioned_catalogue": catalogue.write_partitioned_catalogue,
+    "list_finished_clips": assets.list_finished_clips,
+    "keep_available_clips": assets.keep_available_clips,
+    "pending_clips": assets.pending_clips,
+    "ingest_progress": assets.ingest_progress,
+    "orphan_assets": assets.orphan_assets,
+    "build_holdout_split": assets.build_holdout_split,
+    "resolve_training_log": logs.resolve_training_log,
+    "epoch_summary": logs.epoch_summary,
+    "running_loss": logs.running_loss,
+    "improving_epochs": logs.improving_epochs,
+    "learning_rate_schedule": logs.learning_rate_schedule,
+    "mean_squared_error": evaluation.mean_squared_error,
+    "binary_cross_entropy": evaluation.binary_cross_entropy,
+    "categorical_cross_entropy": evaluation.categorical_cross_entropy,
+    "focal_loss": evaluation.focal_loss,
+    "accuracy": evaluation.accuracy,
+    "best_run_report": evaluation.best_run_report,
+    "decide_labels": evaluation.decide_labels,
+    "align_predictions": evaluation.align_predictions,
+    "write_submission_csv": evaluation.write_submission_csv,
+    "first_predicted_stalls": evaluation.first_predicted_stalls,
 }

@@ -20,13 +20,16 @@ from ..operators.sampling import (
     renumber,
     slice_rows,
 )
-from ..session import shared_dir
+from ..session import materialise, shared_dir
 from ..sources.snapshot import reuse_or_compute
 from ..sources.tables import read_table
-from .common import capped_cohort, labelled_catalogue, training_cohorts
+from .common import PROJECT_RANK_BOUNDS, capped_cohort, labelled_catalogue, training_cohorts, vid_bounds
 
 BALANCED_COLUMNS = ["pos", "fold", "filename", "vid_id", "project_id", "cohort", "stalled"]
 
+# Version of the saved table's layout; part of the snapshot name so old layouts are never reused.
+TABLE_LAYOUT = 2
+
 
 @dataclass(frozen=True)
 class FoldSpec:
@@ -39,6 +42,7 @@ class FoldSpec:
     def describe(self) -> dict:
         return {
             "job": "training_folds",
+            "layout": TABLE_LAYOUT,
             "cohorts": [FLOWING.describe(), STALLED.describe()],
             "cap_order": list(CAP_PROJECT_ORDER),
             "cap_per_project": self.cap_per_project,
@@ -62,18 +66,26 @@ def balanced_before_exclusion(spark: SparkSession, root: str, spec: FoldSpec = F
         range_column="__proj_rank",
         max_major=spec.max_flowing,
         name="pos_in",
+        bounds=PROJECT_RANK_BOUNDS,
     )
     return balanced.drop("__proj_rank")
 
 
+def position_bounds(spec: FoldSpec, n_ranges: int = 8) -> list[float]:
+    """Cut points over balanced positions: the table has at most ``2 * max_flowing`` rows,
+    or ``2 * cap * projects`` without a flowing limit."""
+    top = 2 * (spec.max_flowing if spec.max_flowing is not None else spec.cap_per_project * len(CAP_PROJECT_ORDER))
+    return [top * i / n_ranges for i in range(1, n_ranges)]
+
+
 def compute_training_folds(spark: SparkSession, root: str, spec: FoldSpec = FoldSpec()) -> DataFrame:
     """The balanced table without bad clips, renumbered and cut into contiguous folds."""
     bad = read_table(spark, root, "bad_clips").select("filename").distinct()
     kept = balanced_before_exclusion(spark, root, spec).join(F.broadcast(bad), "filename", "left_anti")
-    numbered = renumber(kept, "pos_in", "pos").drop("pos_in")
+    numbered = materialise(renumber(kept, "pos_in", "pos", bounds=position_bounds(spec)))
     n_rows = numbered.count()
     folded = assign_folds(numbered, spec.k_folds, "pos", n_rows=n_rows)
-    return folded.select(*BALANCED_COLUMNS)
+    return folded.select(*BALANCED_COLUMNS, "pos_in")
 
 
 def training_folds_snapshot(
@@ -92,13 +104,13 @@ def build_training_folds(spark: SparkSession, root: str) -> DataFrame:
     unchanged inputs reads it back instead of recomputing it.
     """
     rows, _, _ = training_folds_snapshot(spark, root)
-    return rows
+    return rows.select(*BALANCED_COLUMNS)
 
 
 def reuse_balanced_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The folded training table through its snapshot: computed once, then reused."""
     rows, _, _ = training_folds_snapshot(spark, root)
-    return rows
+    return rows.select(*BALANCED_COLUMNS)
 
 
 def fold_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -124,17 +136,18 @@ def assign_folds_report(spark: SparkSession, root: str) -> DataFrame:
 
 def grouped_training_folds(spark: SparkSession, root: str) -> DataFrame:
     """Folds of the balanced table in which every copy of a clip shares one fold."""
-    bad = read_table(spark, root, "bad_clips").select("filename").distinct()
-    kept = balanced_before_exclusion(spark, root).join(F.broadcast(bad), "filename", "left_anti")
-    numbered = renumber(kept, "pos_in", "pos")
-    return grouped_folds(numbered.select("pos", "filename"), 10).select("pos", "filename", "fold")
+    rows, _, _ = training_folds_snapshot(spark, root)
+    balanced = rows.select("pos", "filename")
+    return grouped_folds(balanced, 10, bounds=position_bounds(FoldSpec())).select("pos", "filename", "fold")
 
 
 def exclude_bad_clips(spark: SparkSession, root: str) -> DataFrame:
-    """The balanced table with every copy of a hand-noted bad clip removed."""
-    bad = read_table(spark, root, "bad_clips").select("filename").distinct()
-    balanced = balanced_before_exclusion(spark, root)
-    return balanced.join(F.broadcast(bad), "filename", "left_anti").select("pos_in", "filename", "cohort")
+    """The balanced table with every copy of a hand-noted bad clip removed.
+
+    Rows keep their position before the exclusion (``pos_in``) and their order.
+    """
+    rows, _, _ = training_folds_snapshot(spark, root)
+    return rows.select("pos_in", "filename", "cohort")
 
 
 def shuffle_epoch_order(spark: SparkSession, root: str) -> DataFrame:
@@ -153,7 +166,8 @@ def balance_cohorts_cyclic(spark: SparkSession, root: str) -> DataFrame:
     cohorts = training_cohorts(spark, root).select("filename", "vid_id", "cohort")
     flowing = cohorts.where(F.col("cohort") == "flowing")
     stalled = cohorts.where(F.col("cohort") == "stall")
-    return balance_cyclic(flowing, stalled, "vid_id").select("pos", "filename", "vid_id", "cohort")
+    bounds = vid_bounds(spark, root)
+    return balance_cyclic(flowing, stalled, "vid_id", bounds=bounds).select("pos", "filename", "vid_id", "cohort")
 
 
 def cap_per_project(spark: SparkSession, root: str) -> DataFrame:
@@ -161,7 +175,9 @@ def cap_per_project(spark: SparkSession, root: str) -> DataFrame:
     meta = read_table(spark, root, "video_meta").select("vid_id", "filename", "project_id")
     capped = cap_per_group(meta, "project_id", 3500, "vid_id", groups=CAP_PROJECT_ORDER, rank_name="rank_in_project")
     ranked = capped.withColumn("__proj_rank", project_rank("project_id", CAP_PROJECT_ORDER))
-    out = with_ordinal(ranked, ["__proj_rank", "vid_id"], "out_pos", range_column="__proj_rank")
+    out = with_ordinal(
+        ranked, ["__proj_rank", "vid_id"], "out_pos", range_column="__proj_rank", bounds=PROJECT_RANK_BOUNDS
+    )
     return out.select("out_pos", "vid_id", "filename", "project_id", "rank_in_project")
 
 

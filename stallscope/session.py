@@ -53,3 +53,13 @@ def default_partitions(spark: SparkSession) -> int:
         return max(1, int(value))
     except ValueError:
         return 200
+
+
+def materialise(df):
+    """Write ``df`` to the shared checkpoint folder and return it with its lineage cut.
+
+    Used where several jobs read the same derived table (counts, range sketches and
+    the final result), so its plan runs once and task retries read stable rows.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
