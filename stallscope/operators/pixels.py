@@ -116,12 +116,13 @@ class Outline:
     interior: np.ndarray | None  # boolean mask of the region inside the outline
 
 
-def find_outline(frame: np.ndarray) -> Outline:
+def find_outline(frame: np.ndarray, with_interior: bool = True) -> Outline:
     """Orange outline, its two-pixel widening, bounding box and interior region.
 
     The interior is the smallest region enclosed by the widened mask (ignoring
     regions covering at least 5/6 of the frame); there is none unless the widened
-    mask is one 8-connected piece enclosing at least one pixel.
+    mask is one 8-connected piece enclosing at least one pixel.  With
+    ``with_interior`` false only the mask and box are computed.
     """
     orange = orange_mask(frame)
     n_orange = int(orange.sum())
@@ -130,6 +131,8 @@ def find_outline(frame: np.ndarray) -> Outline:
     wide = widen(orange)
     ys, xs = np.nonzero(wide)
     box = (int(xs.min()), int(ys.min()), int(xs.max()), int(ys.max()))
+    if not with_interior:
+        return Outline(n_orange, wide, box, None)
     _, pieces = label(wide, 8)
     interior = None
     if pieces == 1:

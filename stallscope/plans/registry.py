@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import assets, catalogue, evaluation, logs, training
+from . import assets, catalogue, evaluation, ingest, logs, models, training, videos
 
 QUERIES = {
     "build_training_folds": training.build_training_folds,
@@ -58,4 +58,38 @@ QUERIES = {
     "align_predictions": evaluation.align_predictions,
     "write_submission_csv": evaluation.write_submission_csv,
     "first_predicted_stalls": evaluation.first_predicted_stalls,
+    "validate_raw_videos": videos.validate_raw_videos,
+    "probe_videos": videos.probe_videos,
+    "sample_times": videos.sample_times,
+    "extract_frames": videos.extract_frames,
+    "detect_outline": videos.detect_outline,
+    "crop_roi": videos.crop_roi,
+    "segment_vessels": videos.segment_vessels,
+    "vessel_regions": videos.vessel_regions,
+    "resize_frames": videos.resize_frames,
+    "stack_clips": videos.stack_clips,
+    "clip_pixel_stats": videos.clip_pixel_stats,
+    "scale_pixels": videos.scale_pixels,
+    "fit_clip_length": videos.fit_clip_length,
+    "relayout_clips": videos.relayout_clips,
+    "build_colour_clips": videos.build_colour_clips,
+    "build_mask_clips": videos.build_mask_clips,
+    "prepare_model_inputs": videos.prepare_model_inputs,
+    "frame_count_mismatch": videos.frame_count_mismatch,
+    "ingest_flowing_clips": ingest.ingest_flowing_clips,
+    "ingest_stalled_clips": ingest.ingest_stalled_clips,
+    "ingest_test_clips": ingest.ingest_test_clips,
+    "ingest_trial_clips": ingest.ingest_trial_clips,
+    "reject_summary": ingest.reject_summary,
+    "fetch_cohort_videos": ingest.fetch_cohort_videos,
+    "clip_store_roundtrip": ingest.clip_store_roundtrip,
+    "load_balanced_samples": ingest.load_balanced_samples,
+    "clean_frame_features": models.clean_frame_features,
+    "pool_frames_mean": models.pool_frames_mean,
+    "pool_frames_attention": models.pool_frames_attention,
+    "score_with_fixed_weights": models.score_with_fixed_weights,
+    "train_stall_classifier": models.train_stall_classifier,
+    "cross_validate_classifier": models.cross_validate_classifier,
+    "score_and_submit": models.score_and_submit,
+    "embed_clips": models.embed_clips,
 }

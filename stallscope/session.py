@@ -63,3 +63,45 @@ def materialise(df):
     """
     scratch_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark context).
+
+    Jobs with Arrow batch functions reference this package's modules by name, so the
+    workers need them.  When the package already travels with ``--py-files`` nothing
+    happens; otherwise it is zipped into the shared job folder and added with
+    ``addPyFile``, which ships it to every executor.
+    """
+    import os
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if getattr(sc, "_stallscope_shipped", False):
+        return
+    pkg = Path(__file__).resolve().parent
+    if pkg.parent.suffix == ".zip" or "stallscope" in (sc.getConf().get("spark.submit.pyFiles", "") or ""):
+        sc._stallscope_shipped = True
+        return
+    root = scratch_root(spark)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local:
+        local = tempfile.mkdtemp(prefix="stallscope-code-")
+    folder = Path(local) / "stallscope-code" / uuid.uuid4().hex
+    folder.mkdir(parents=True, exist_ok=True)
+    archive = folder / "stallscope.zip"
+    with zipfile.ZipFile(archive, "w") as zf:
+        for f in pkg.rglob("*"):
+            if f.is_file() and "__pycache__" not in f.parts:
+                zf.write(f, os.path.join("stallscope", f.relative_to(pkg).as_posix()))
+    sc.addPyFile(str(archive))
+    sc._stallscope_shipped = True
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file at ``path`` on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(jpath, True).close()
