@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import assets, catalogue, evaluation, ingest, logs, models, training, videos
+from . import assets, catalogue, evaluation, ingest, logs, models, streams, training, videos
 
 QUERIES = {
     "build_training_folds": training.build_training_folds,
@@ -92,4 +92,7 @@ QUERIES = {
     "cross_validate_classifier": models.cross_validate_classifier,
     "score_and_submit": models.score_and_submit,
     "embed_clips": models.embed_clips,
+    "stream_landing_videos": streams.stream_landing_videos,
+    "stall_labels_from_landing": streams.stall_labels_from_landing,
+    "stream_epoch_summary": streams.stream_epoch_summary,
 }
