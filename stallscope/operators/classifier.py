@@ -103,8 +103,10 @@ def fit_epochs(
         weights = model.stages[0].weights
         tl, vl = _losses(model, strain, sval)
         history.append((epoch, tl, vl))
-        if vl < best[0]:
-            best = (vl, epoch, model)
+        # An empty validation set (tiny tables) has no loss; then training loss decides.
+        key = vl if vl == vl else tl
+        if best[2] is None or key < best[0]:
+            best = (key, epoch, model)
     hist = spark.createDataFrame(history, "epoch int, train_loss double, val_loss double")
     hist.write.mode("overwrite").parquet(f"{model_dir}/history")
     kept = PipelineModel(stages=list(scaler.stages) + list(best[2].stages))
@@ -121,7 +123,8 @@ def _losses(model: PipelineModel, train: DataFrame, val: DataFrame) -> tuple[flo
     q = F.least(F.greatest(F.col("p_stalled"), F.lit(EPS)), F.lit(1.0 - EPS))
     term = -(F.col("label") * F.log(q) + (1 - F.col("label")) * F.log(1 - q))
     row = scored.agg(F.avg(F.when(~F.col("__val"), term)), F.avg(F.when(F.col("__val"), term))).first()
-    return float(row[0]), float(row[1]) if row[1] is not None else float("nan")
+    nan = float("nan")
+    return (float(row[0]) if row[0] is not None else nan), (float(row[1]) if row[1] is not None else nan)
 
 
 def _width(df: DataFrame) -> int:
