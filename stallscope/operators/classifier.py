@@ -9,6 +9,7 @@ fold) result as it finishes, so a stopped run redoes only the missing fits.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -21,9 +22,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.losses import EPS
-from ..session import path_exists, touch
+from ..session import path_exists, touch, write_text
 
 FEATURES = "features"
+# Rows of pooled clip features per partition when fitting.  Each solver iteration is one
+# distributed aggregation, so partitions are sized to the data, not to the cluster.
+ROWS_PER_PARTITION = 250_000
+
+
+def right_sized(df: DataFrame) -> DataFrame:
+    """``df`` cached in as many partitions as its counted rows need (narrow coalesce)."""
+    n = df.count()
+    parts = max(1, -(-n // ROWS_PER_PARTITION))
+    if parts < df.rdd.getNumPartitions():
+        df = df.coalesce(parts)
+    df = df.cache()
+    df.count()
+    return df
 
 
 def with_features(df: DataFrame, vec: str = "vec") -> DataFrame:
@@ -62,8 +77,8 @@ def fit_epochs(
     train: DataFrame,
     val: DataFrame,
     model_dir: str,
-    epochs: int = 8,
-    iters_per_epoch: int = 5,
+    epochs: int = 5,
+    iters_per_epoch: int = 8,
     label: str = "stalled",
     seed: int = 42,
 ) -> EpochFit:
@@ -74,8 +89,8 @@ def fit_epochs(
     models go to ``model_dir/epoch=<n>``, losses to ``model_dir/history``; epochs
     already saved there are loaded instead of refitted.
     """
-    train = train.select(FEATURES, F.col(label).cast("double").alias("label")).cache()
-    val = val.select(FEATURES, F.col(label).cast("double").alias("label")).cache()
+    train = right_sized(train.select(FEATURES, F.col(label).cast("double").alias("label")))
+    val = right_sized(val.select(FEATURES, F.col(label).cast("double").alias("label")))
     scaler_path = f"{model_dir}/scaler"
     if path_exists(spark, scaler_path):
         scaler = PipelineModel.load(scaler_path)
@@ -144,7 +159,7 @@ def cross_validate(
     settings: Sequence[float] = (0.0, 0.01, 0.1),
     k: int = 10,
     label: str = "stalled",
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Per fold: accuracy, binary cross-entropy and size for the setting with the best mean loss.
 
@@ -154,16 +169,16 @@ def cross_validate(
     finished pairs are not refitted.  The chosen setting is refitted on all clips and saved to
     ``results_dir/best``.
     """
-    data = clips.select(FEATURES, F.col(label).cast("double").alias("label"), "fold").cache()
+    data = right_sized(clips.select(FEATURES, F.col(label).cast("double").alias("label"), "fold"))
     res_path = f"{results_dir}/results"
 
     def pair_path(reg: float, fold: int) -> str:
-        return f"{res_path}/setting={reg}/fold={fold}"
+        return f"{res_path}/setting={reg}/fold={fold}.json"
 
     def pipeline(reg: float) -> Pipeline:
-        scaler = StandardScaler(inputCol=FEATURES, outputCol="scaled", withMean=True, withStd=True)
-        lr = LogisticRegression(featuresCol="scaled", labelCol="label", regParam=reg, maxIter=100)
-        return Pipeline(stages=[scaler, lr])
+        # Logistic regression standardises features internally; coefficients come back unscaled.
+        lr = LogisticRegression(featuresCol=FEATURES, labelCol="label", regParam=reg, maxIter=100, standardization=True)
+        return Pipeline(stages=[lr])
 
     def run(pair):
         reg, fold = pair
@@ -172,14 +187,16 @@ def cross_validate(
         q = F.least(F.greatest(F.col("p_stalled"), F.lit(EPS)), F.lit(1.0 - EPS))
         bce = -(F.col("label") * F.log(q) + (1 - F.col("label")) * F.log(1 - q))
         hit = (F.when(F.col("p_stalled") > 0.5, 1.0).otherwise(0.0) == F.col("label")).cast("double")
-        m = scored.agg(F.count(F.lit(1)).alias("n"), F.avg(hit).alias("accuracy"), F.avg(bce).alias("bce"))
-        m.write.mode("overwrite").parquet(pair_path(reg, fold))
+        m = scored.agg(F.count(F.lit(1)).alias("n"), F.avg(hit).alias("accuracy"), F.avg(bce).alias("bce")).first()
+        record = {"setting": reg, "fold": fold, "n": m["n"], "accuracy": m["accuracy"], "bce": m["bce"]}
+        write_text(spark, pair_path(reg, fold), json.dumps(record))
 
     pairs = [(float(s), f) for s in settings for f in range(k)]
-    todo = [p for p in pairs if not path_exists(spark, f"{pair_path(*p)}/_SUCCESS")]
+    todo = [p for p in pairs if not path_exists(spark, pair_path(*p))]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         list(pool.map(run, todo))
-    results = spark.read.parquet(res_path)
+    schema = "setting double, fold int, n long, accuracy double, bce double"
+    results = spark.read.schema(schema).json([pair_path(*p) for p in pairs])
     means = results.groupBy("setting").agg(F.avg("bce").alias("mean_bce"))
     chosen = means.orderBy("mean_bce", "setting").first()["setting"]
     pipeline(chosen).fit(data).write().overwrite().save(f"{results_dir}/best")

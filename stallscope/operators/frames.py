@@ -77,14 +77,15 @@ REJECTS = T.StructType([
 ])
 
 
-def probe(videos: DataFrame) -> DataFrame:
+def probe(videos: DataFrame, already_latest: bool = False) -> DataFrame:
     """One row per landing path (latest upload) with its header fields.
 
     Columns: path, split, filename, modification_time, readable, reason, width,
     height, frames, fps, duration_sec, content.  Fields are NULL for unreadable files;
-    ``duration_sec`` is NULL when the frame rate is 0.
+    ``duration_sec`` is NULL when the frame rate is 0.  ``already_latest`` skips the
+    latest-upload step for rows that hold one upload per path.
     """
-    latest = latest_uploads(videos)
+    latest = videos if already_latest else latest_uploads(videos)
     h = with_header(latest)
     ok = F.col("readable")
     fps = F.when(ok, F.col("fps"))

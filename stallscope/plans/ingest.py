@@ -60,7 +60,7 @@ def process(spark: SparkSession, root: str, todo: DataFrame, split: str) -> Data
         F.lit(None).cast("binary").alias("data"),
     )
     files = fetched.where(F.col("found")).select("path", "modification_time", "length", "content")
-    built = C.build_clips(V.probe(files), "mask").select(
+    built = C.build_clips(V.probe(files, already_latest=True), "mask").select(
         "filename",
         F.when(F.col("status") == "built", "stored").otherwise("rejected").alias("status"),
         F.when(F.col("reason") == "no_outline", "outline").when(F.col("reason").isNotNull(), "decode").alias("stage"),

@@ -105,3 +105,13 @@ def touch(spark: SparkSession, path: str) -> None:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.create(jpath, True).close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file at ``path`` (replacing it) on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(jpath, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()

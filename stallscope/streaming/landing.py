@@ -38,7 +38,7 @@ def process_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     handled = _handled_paths(spark, out)
     if handled is not None:
         first = first.join(handled, "path", "left_anti")
-    probed = V.probe(first.select("path", "modification_time", "length", "content"))
+    probed = V.probe(first.select("path", "modification_time", "length", "content"), already_latest=True)
     built = C.build_clips(probed, "mask")
     outcome = built.join(probed.select("split", "filename", "path", "width", "height"), ["split", "filename"])
     staged = f"{out}/staged/micro_batch={batch_id}"
