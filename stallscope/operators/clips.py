@@ -32,6 +32,8 @@ BUILT = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("reason", T.StringType()),
     T.StructField("n_frames", T.IntegerType()),
+    T.StructField("width", T.IntegerType()),
+    T.StructField("height", T.IntegerType()),
     T.StructField("shape", T.ArrayType(T.IntegerType())),
     T.StructField("data", T.BinaryType()),
 ])
@@ -190,7 +192,8 @@ def build_clips(probed: DataFrame, kind: str = "mask", size: int | None = None,
     ``kind='colour'``: frame 0's outline (interior and box) crops every frame, which
     is resized to ``size`` (150), giving ``[T, size, size, 3]``.
     One row per probed video: ``status`` built or rejected, with ``reason`` corrupt,
-    no_frames or no_outline (a frame, or frame 0 for colour, has no orange pixel).
+    no_frames or no_outline (a frame, or frame 0 for colour, has no orange pixel), and
+    the source ``n_frames``, ``width`` and ``height`` of built clips.
     Each video is handled inside its own row, so pixels are never shuffled.
     """
     from ..session import ship_package
@@ -214,7 +217,8 @@ def build_clips(probed: DataFrame, kind: str = "mask", size: int | None = None,
             out = {k: [] for k in names}
             for i in range(batch.num_rows):
                 row = {"split": d["split"][i], "filename": d["filename"][i], "status": "rejected",
-                       "reason": d["decode_reason"][i], "n_frames": None, "shape": None, "data": None}
+                       "reason": d["decode_reason"][i], "n_frames": None, "width": None, "height": None,
+                       "shape": None, "data": None}
                 if row["reason"] is None:
                     h, w = d["height"][i], d["width"][i]
                     n = min(d["frames"][i], max_frames)
@@ -225,8 +229,8 @@ def build_clips(probed: DataFrame, kind: str = "mask", size: int | None = None,
                     if tensor is None:
                         row["reason"] = "no_outline"
                     else:
-                        row.update(status="built", n_frames=int(d["frames"][i]), shape=list(tensor.shape),
-                                   data=tensor.tobytes())
+                        row.update(status="built", n_frames=int(d["frames"][i]), width=int(w), height=int(h),
+                                   shape=list(tensor.shape), data=tensor.tobytes())
                 for k in names:
                     out[k].append(row[k])
             yield pa.RecordBatch.from_pydict(out, schema=arrow)

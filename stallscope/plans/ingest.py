@@ -37,18 +37,21 @@ def fetch_videos(spark: SparkSession, root: str, work: DataFrame, split: str) ->
 
     Only the narrow (path, time) listing is aggregated; the work list is broadcast when
     its counted size allows, so file content is read in place and never shuffled.
+    Clips without a file come from an anti-join of names only.
     Columns: filename, found, path, modification_time, length, content.
     """
     videos = read_table(spark, root, "raw_videos")
     wanted = work.select("filename", landing_path(split, "filename").alias("path"))
-    n = wanted.count()
-    side = checked_broadcast(wanted, n)
+    side = checked_broadcast(wanted, wanted.count())
     matched = latest_uploads(videos.join(side.select("path"), "path", "left_semi"))
-    hit = matched.join(side, "path")
-    found = wanted.join(hit.select("filename", F.lit(True).alias("found")), "filename", "left")
-    return found.join(hit.drop("path"), "filename", "left").select(
-        "filename", F.coalesce("found", F.lit(False)).alias("found"), "path", "modification_time", "length", "content"
+    hit = matched.join(side, "path").select(
+        "filename", F.lit(True).alias("found"), "path", "modification_time", "length", "content"
     )
+    missing = wanted.join(hit.select("filename"), "filename", "left_anti").select(
+        "filename", F.lit(False).alias("found"), "path", F.lit(None).cast("timestamp").alias("modification_time"),
+        F.lit(None).cast("long").alias("length"), F.lit(None).cast("binary").alias("content"),
+    )
+    return hit.unionByName(missing)
 
 
 def process(spark: SparkSession, root: str, todo: DataFrame, split: str) -> DataFrame:
@@ -66,7 +69,8 @@ def process(spark: SparkSession, root: str, todo: DataFrame, split: str) -> Data
         F.when(F.col("reason") == "no_outline", "outline").when(F.col("reason").isNotNull(), "decode").alias("stage"),
         "reason", "n_frames", "shape", "data",
     )
-    return todo.join(missing.unionByName(built), "filename")
+    meta = checked_broadcast(todo, todo.count())
+    return missing.unionByName(built).join(meta, "filename")
 
 
 def ingest(spark: SparkSession, root: str, kept: DataFrame, split: str, cohort: str, store: str) -> DataFrame:
@@ -147,7 +151,8 @@ def fetch_cohort_videos(spark: SparkSession, root: str) -> DataFrame:
     work = meta.where(F.col("tier1") & (F.col("project_id") == "A")).select("filename", "vid_id")
     fetched = fetch_videos(spark, root, work.select("filename"), "train")
     out = job_dir(spark, "fetch_cohort_videos")
-    result = work.join(fetched, "filename", "left").select("filename", "vid_id", "found", "length", "content")
+    keys = checked_broadcast(work, work.count())
+    result = fetched.join(keys, "filename").select("filename", "vid_id", "found", "length", "content")
     result.write.mode("overwrite").parquet(f"{out}/fetched")
     fetched_back = spark.read.parquet(f"{out}/fetched")
     fetched_back.where(~F.col("found")).select(
@@ -166,7 +171,9 @@ def write_training_store(spark: SparkSession, root: str, path: str) -> None:
     clips = C.clips_from_videos(probed, max_frames=2**15)
     meta = read_table(spark, root, "video_meta").select("filename", "vid_id", "project_id", "num_frames",
                                                         "crowd_score", "tier1")
-    rows = clips.join(meta, "filename").withColumn("cohort", _stall_or_flowing())
+    # Only the metadata of landed clips is joined, broadcast when its counted size allows.
+    landed = meta.join(probed.select("filename"), "filename", "left_semi")
+    rows = clips.join(checked_broadcast(landed, landed.count()), "filename").withColumn("cohort", _stall_or_flowing())
     rows.drop("split").write.mode("overwrite").option("compression", "zstd").partitionBy("cohort").parquet(path)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.targets import one_hot
 from ..operators import clips as C
 from ..operators import frames as V
+from ..operators.sampling import checked_broadcast
 from ..session import job_dir
 from ..sources.container import header_columns
 from ..sources.tables import read_table
@@ -146,7 +147,9 @@ def model_inputs(clips: DataFrame, labels: DataFrame, preset: str) -> DataFrame:
 
     ``colour80``: colour clips fitted to 80 frames, channels first, scaled, -1/1 target.
     ``mask60``: mask clips reduced with anti-aliasing to 56 x 56, fitted to 60 frames,
-    scaled, 0/1 target.  ``labels`` has ``filename`` and ``stalled`` (NULL unlabelled).
+    scaled, 0/1 target.  ``labels`` has ``filename`` and ``stalled`` (NULL unlabelled)
+    for the clips at hand; it is broadcast when its counted size allows, so tensors
+    stay in place.
     """
     if preset == "colour80":
         shaped = C.relayout(C.fit_length(clips, 80))
@@ -157,7 +160,8 @@ def model_inputs(clips: DataFrame, labels: DataFrame, preset: str) -> DataFrame:
     else:
         raise ValueError(f"unknown preset {preset!r}")
     scaled = C.scale_pixels(shaped)
-    with_label = scaled.join(labels.select("filename", "stalled"), "filename", "left")
+    wanted = labels.select("filename", "stalled")
+    with_label = scaled.join(checked_broadcast(wanted, wanted.count()), "filename", "left")
     return with_label.select(
         "split", "filename", F.lit(preset).alias("preset"), "shape", "values",
         one_hot("stalled", 2, off).alias("target"),
@@ -166,8 +170,10 @@ def model_inputs(clips: DataFrame, labels: DataFrame, preset: str) -> DataFrame:
 
 def prepare_model_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Keras-route inputs (``mask60``) of every built mask clip, with 0/1 targets."""
-    built = C.build_clips(probed_videos(spark, root), "mask").where(F.col("status") == "built")
-    labels = labelled_catalogue(spark, root).select("filename", "stalled")
+    probed = probed_videos(spark, root)
+    built = C.build_clips(probed, "mask").where(F.col("status") == "built")
+    landed = probed.where(F.col("split") == "train").select("filename")
+    labels = labelled_catalogue(spark, root).select("filename", "stalled").join(landed, "filename", "left_semi")
     return model_inputs(built.select("split", "filename", "shape", "data"), labels, "mask60")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import clips as C
 from ..operators import frames as V
+from ..operators.sampling import checked_broadcast
 from ..session import path_exists
 from ..sources.container import landing_columns
 from ..sources.tables import RAW_VIDEOS
@@ -31,20 +32,25 @@ def _handled_paths(spark: SparkSession, out: str) -> DataFrame | None:
 def process_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Record what ``batch`` saw and decode the paths that are new to the stream."""
     spark = batch.sparkSession
-    seen = batch.groupBy("path").agg(F.min("modification_time").alias("first_seen"))
-    seen.write.mode("overwrite").parquet(f"{out}/seen/micro_batch={batch_id}")
-    # The earliest upload of each path in this batch; later copies carry the same bytes.
-    first = batch.join(seen, "path").where(F.col("modification_time") == F.col("first_seen")).dropDuplicates(["path"])
+    seen_now = batch.groupBy("path").agg(F.min("modification_time").alias("first_seen"))
+    seen_now.write.mode("overwrite").parquet(f"{out}/seen/micro_batch={batch_id}")
+    # Paths new to the stream, each with its earliest upload in this batch (narrow rows);
+    # later copies carry the same bytes.  Only these narrow keys are broadcast against
+    # the batch, so file content is never shuffled.
+    seen = spark.read.parquet(f"{out}/seen/micro_batch={batch_id}")
     handled = _handled_paths(spark, out)
     if handled is not None:
-        first = first.join(handled, "path", "left_anti")
+        seen = seen.join(handled, "path", "left_anti")
+    keys = seen.select("path", F.col("first_seen").alias("modification_time"))
+    keys = checked_broadcast(keys, keys.count())
+    first = batch.join(keys, ["path", "modification_time"], "left_semi").dropDuplicates(["path", "modification_time"])
     probed = V.probe(first.select("path", "modification_time", "length", "content"), already_latest=True)
     built = C.build_clips(probed, "mask")
-    outcome = built.join(probed.select("split", "filename", "path", "width", "height"), ["split", "filename"])
+    path = F.concat(F.lit("landing/"), F.col("split"), F.lit("/"), F.col("filename"))
     staged = f"{out}/staged/micro_batch={batch_id}"
-    outcome.select(
-        "path", F.when(F.col("status") == "built", "decoded").otherwise("rejected").alias("status"), "reason",
-        "n_frames", "width", "height", "shape", "data",
+    built.select(
+        path.alias("path"), F.when(F.col("status") == "built", "decoded").otherwise("rejected").alias("status"),
+        "reason", "n_frames", "width", "height", "shape", "data",
     ).write.mode("overwrite").parquet(staged)
     rows = spark.read.parquet(staged)
     decoded = F.col("status") == "decoded"
