@@ -4,7 +4,7 @@ Each micro-batch (``foreachBatch``) records the (path, earliest upload) pairs it
 decodes only the paths no earlier batch has handled, and writes the outcomes, built
 clips and rejects under its own batch id with ``overwrite``.  A retried batch therefore
 rewrites the same files, and the stream checkpoint makes a restart skip every file
-already handled.  State lives in those tables, not in the driver.
+already handled.  State lives in those tables, not in Spark driver memory.
 """
 
 from __future__ import annotations
