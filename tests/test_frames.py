@@ -141,3 +141,16 @@ def test_resize_keeps_constant_images_constant():
     img = np.full((33, 45, 3), 77, np.uint8)
     assert np.all(P.resize_bilinear(img, 224, 224) == 77)
     assert np.all(P.resize_antialiased(img, 56, 56) == 77)
+
+
+def test_colour_clip_uses_frame_zero_outline(spark):
+    # Made-up clip: frame 0 has the outline, frame 1 lacks it; colour clips crop both with frame 0's.
+    frames = [made_up_frame([(10, 10, 9, 200)], seed=3), made_up_frame([(12, 10, 9, 200)], outline=False, seed=4)]
+    probed = V.probe(videos_df(spark, {"7.mp4": frames}))
+    row = C.build_clips(probed, "colour", size=32).first()
+    assert row.status == "built" and row.shape == [2, 32, 32, 3]
+    o = P.find_outline(frames[0])
+    expected = np.stack([P.resize_bilinear(P.crop_roi(f, o), 32, 32) for f in frames])
+    assert bytes(row.data) == expected.tobytes()
+    mask = C.build_clips(probed, "mask").first()
+    assert mask.status == "rejected" and mask.reason == "no_outline"
