@@ -91,6 +91,8 @@ def fit_epochs(
     """
     train = right_sized(train.select(FEATURES, F.col(label).cast("double").alias("label")))
     val = right_sized(val.select(FEATURES, F.col(label).cast("double").alias("label")))
+    # Saved epochs are reused only for the same training and validation sizes.
+    model_dir = f"{model_dir}/n{train.count()}-{val.count()}"
     scaler_path = f"{model_dir}/scaler"
     if path_exists(spark, scaler_path):
         scaler = PipelineModel.load(scaler_path)
@@ -170,6 +172,8 @@ def cross_validate(
     ``results_dir/best``.
     """
     data = right_sized(clips.select(FEATURES, F.col(label).cast("double").alias("label"), "fold"))
+    # Recorded fits are reused only for the same clip count.
+    results_dir = f"{results_dir}/n{data.count()}"
     res_path = f"{results_dir}/results"
 
     def pair_path(reg: float, fold: int) -> str:
