@@ -162,9 +162,9 @@ def crop_roi(frame: np.ndarray, outline: Outline) -> np.ndarray:
 
 
 def grey(frame: np.ndarray) -> np.ndarray:
-    """8-bit luma 0.299 R + 0.587 G + 0.114 B, rounded in fixed point."""
-    f = frame.astype(np.int64)
-    return ((f[..., 0] * 4899 + f[..., 1] * 9617 + f[..., 2] * 1868 + 8192) >> 14).astype(np.uint8)
+    """Luma 0.299 R + 0.587 G + 0.114 B of an RGB frame, as floats."""
+    f = frame.astype(np.float64)
+    return f[..., 0] * 0.299 + f[..., 1] * 0.587 + f[..., 2] * 0.114
 
 
 def window_area(region: np.ndarray) -> float:

@@ -154,3 +154,94 @@ def test_colour_clip_uses_frame_zero_outline(spark):
     assert bytes(row.data) == expected.tobytes()
     mask = C.build_clips(probed, "mask").first()
     assert mask.status == "rejected" and mask.reason == "no_outline"
+
+
+def _brute_regions(frame: np.ndarray) -> list[tuple]:
+    """Vessel regions of one frame by plain flood fills over Python lists (slow, independent)."""
+    import colorsys
+    from collections import deque
+
+    h, w = frame.shape[:2]
+    px = frame.tolist()
+
+    def orange(r, g, b):
+        hh, ss, vv = colorsys.rgb_to_hsv(b / 255.0, g / 255.0, r / 255.0)  # red and blue swapped
+        hue = round(hh * 360.0 / 2.0) % 180
+        return 100 <= hue <= 110 and 120 <= round(ss * 255.0) <= 255 and 150 <= round(vv * 255.0) <= 255
+
+    lit = {(x, y) for y in range(h) for x in range(w) if orange(*px[y][x])}
+    if not lit:
+        return []
+    wide = {(x + dx, y + dy) for x, y in lit for dx in range(-2, 3) for dy in range(-2, 3)
+            if 0 <= x + dx < w and 0 <= y + dy < h}
+
+    def components(cells, steps):
+        seen, out = set(), []
+        for start in sorted(cells, key=lambda c: (c[1], c[0])):
+            if start in seen:
+                continue
+            comp, queue = [], deque([start])
+            seen.add(start)
+            while queue:
+                cx, cy = queue.popleft()
+                comp.append((cx, cy))
+                for dx, dy in steps:
+                    n = (cx + dx, cy + dy)
+                    if n in cells and n not in seen:
+                        seen.add(n)
+                        queue.append(n)
+            out.append(comp)
+        return out
+
+    eight = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if dx or dy]
+    four = [(1, 0), (-1, 0), (0, 1), (0, -1)]
+    if len(components(wide, eight)) != 1:
+        return []
+    outside = {(x, y) for y in range(h) for x in range(w)} - wide
+    holes = [c for c in components(outside, four)
+             if not any(x in (0, w - 1) or y in (0, h - 1) for x, y in c) and len(c) < 5 / 6 * w * h]
+    if not holes:
+        return []
+    interior = set(min(holes, key=len))
+    xmin, ymin = min(x for x, _ in wide), min(y for _, y in wide)
+    xmax, ymax = max(x for x, _ in wide), max(y for _, y in wide)
+    bright = set()
+    for y in range(ymin, ymax):
+        for x in range(xmin, xmax):
+            if (x, y) in interior:
+                r, g, b = px[y][x]
+                if 0.299 * r + 0.587 * g + 0.114 * b > 90:
+                    bright.add((x - xmin, y - ymin))
+    out = []
+    for comp in components(bright, eight):
+        cells = set(comp)
+        cx0, cy0 = min(x for x, _ in cells) - 1, min(y for _, y in cells) - 1
+        cx1, cy1 = max(x for x, _ in cells) + 1, max(y for _, y in cells) + 1
+        box = {(x, y) for y in range(cy0, cy1 + 1) for x in range(cx0, cx1 + 1)}
+        for hole in components(box - cells, four):
+            if not any(x in (cx0, cx1) or y in (cy0, cy1) for x, y in hole):
+                cells |= set(hole)
+        area = 0.0
+        for x, y in {(x + dx, y + dy) for x, y in cells for dx in (-1, 0) for dy in (-1, 0)}:
+            k = sum((x + a, y + b) in cells for a in (0, 1) for b in (0, 1))
+            area += 1.0 if k == 4 else 0.5 if k == 3 else 0.0
+        if area > 50:
+            xs, ys = [x for x, _ in cells], [y for _, y in cells]
+            out.append((min(xs), min(ys), max(xs), max(ys), area))
+    out.sort(key=lambda r: (-r[4], r[1], r[0]))
+    return [(i,) + r for i, r in enumerate(out)]
+
+
+def test_vessel_regions_match_brute_force(spark, odd):
+    frames = V.decode_frames(V.probe(read_table(spark, odd, "raw_videos")))
+    got = {}
+    for r in V.vessel_regions(frames).collect():
+        got.setdefault((r.filename, r.frame_idx), []).append((r.region_idx, r.xmin, r.ymin, r.xmax, r.ymax, r.area))
+    expected = {}
+    for f in frames.collect():
+        image = np.frombuffer(f.pixels, np.uint8).reshape(f.height, f.width, 3)
+        rows = _brute_regions(image)
+        if rows:
+            expected[(f.filename, f.frame_idx)] = rows
+    assert expected  # the table has frames with regions
+    assert {k: sorted(v) for k, v in got.items()} == expected
