@@ -80,9 +80,7 @@ def ingest(spark: SparkSession, root: str, kept: DataFrame, split: str, cohort:
     kept = kept.withColumn("cohort", F.lit(cohort))
     done = S.outcomes(spark, store, cohort)
     todo = kept.join(done.select("filename"), "filename", "left_anti")
-    staged_path = f"{job_dir(spark, 'ingest_' + cohort)}/staged"
-    process(spark, root, todo, split).write.mode("overwrite").parquet(staged_path)
-    S.append(spark.read.parquet(staged_path), store)
+    S.append(process(spark, root, todo, split), store)
     return kept.join(S.outcomes(spark, store, cohort), "filename")
 
 

@@ -1,12 +1,14 @@
-"""The clip store: clip tensors and rejects as Parquet tables partitioned by cohort.
+"""The clip store: one Parquet table of ingest outcomes, partitioned by cohort and status.
 
-``<store>/clips``   filename, vid_id, project_id, num_frames, crowd_score, tier1, stalled,
-                    n_frames, shape, data, cohort (partition)
-``<store>/rejects`` filename, stage, reason, cohort (partition)
+``<store>/outcomes/cohort=<c>/status=stored``    the clip tensors: filename, vid_id,
+    project_id, num_frames, crowd_score, tier1, stalled, n_frames, shape, data
+``<store>/outcomes/cohort=<c>/status=rejected``  the rejects: filename, stage, reason
 
-Only committed output counts as done: Spark's file committer publishes a write's
-files when the job finishes, so a stopped ingest leaves nothing half-visible and a
-rerun redoes exactly the clips without a committed row.
+Each ingest run writes its outcomes once (tensors are never staged and copied), and
+readers prune to the partition they need.  Only committed output counts as done:
+Spark's file committer publishes a write's files when the job finishes, so a stopped
+ingest leaves nothing half-visible and a rerun redoes exactly the clips without a
+committed row.
 """
 
 from __future__ import annotations
@@ -40,6 +42,13 @@ REJECTED = T.StructType([
     T.StructField("cohort", T.StringType()),
 ])
 
+# One row per clip and run: the stored columns, the reject columns and the status.
+OUTCOMES = T.StructType(
+    [f for f in STORED.fields if f.name != "cohort"]
+    + [T.StructField("stage", T.StringType()), T.StructField("reason", T.StringType())]
+    + [T.StructField("cohort", T.StringType()), T.StructField("status", T.StringType())]
+)
+
 
 def store_for(spark: SparkSession, tables_root: str) -> str:
     """The store folder of the catalogue tables at ``tables_root``, under the shared job folder."""
@@ -47,57 +56,51 @@ def store_for(spark: SparkSession, tables_root: str) -> str:
     return f"{shared_dir(spark, 'clip_store')}/{tag}"
 
 
-def clips_path(store: str) -> str:
-    return f"{store}/clips"
+def outcomes_path(store: str) -> str:
+    return f"{store}/outcomes"
 
 
-def rejects_path(store: str) -> str:
-    return f"{store}/rejects"
+def _read(spark: SparkSession, store: str, status: str, cohorts: list[str] | None) -> DataFrame | None:
+    path = outcomes_path(store)
+    if not path_exists(spark, path):
+        return None
+    df = spark.read.schema(OUTCOMES).parquet(path).where(F.col("status") == status)
+    if cohorts is not None:
+        df = df.where(F.col("cohort").isin(cohorts))
+    return df
 
 
 def read_clips(spark: SparkSession, store: str, cohorts: list[str] | None = None) -> DataFrame:
     """Stored clips, pruned to ``cohorts`` by partition; empty when nothing is stored."""
-    path = clips_path(store)
-    if not path_exists(spark, path):
+    df = _read(spark, store, "stored", cohorts)
+    if df is None:
         return spark.createDataFrame([], STORED)
-    df = spark.read.schema(STORED).parquet(path)
-    if cohorts is not None:
-        df = df.where(F.col("cohort").isin(cohorts))
-    return df
+    return df.select(*[f.name for f in STORED.fields])
 
 
 def read_rejects(spark: SparkSession, store: str, cohorts: list[str] | None = None) -> DataFrame:
     """Recorded rejects, pruned to ``cohorts``; empty when none exist."""
-    path = rejects_path(store)
-    if not path_exists(spark, path):
+    df = _read(spark, store, "rejected", cohorts)
+    if df is None:
         return spark.createDataFrame([], REJECTED)
-    df = spark.read.schema(REJECTED).parquet(path)
-    if cohorts is not None:
-        df = df.where(F.col("cohort").isin(cohorts))
-    return df
+    return df.select(*[f.name for f in REJECTED.fields])
 
 
 def outcomes(spark: SparkSession, store: str, cohort: str) -> DataFrame:
     """Committed outcome per clip of ``cohort``: filename, status, reason, n_frames.
 
-    Reads only key columns of the clip table, never the tensors.
+    Reads only key columns, never the tensors.
     """
-    stored = read_clips(spark, store, [cohort]).select(
-        "filename", F.lit("stored").alias("status"), F.lit(None).cast("string").alias("reason"), "n_frames"
-    )
-    rejected = read_rejects(spark, store, [cohort]).select(
-        "filename", F.lit("rejected").alias("status"), "reason", F.lit(None).cast("int").alias("n_frames")
-    )
-    return stored.unionByName(rejected)
-
-
-def append(staged: DataFrame, store: str) -> None:
-    """Append staged outcomes: built clips to the clip table, the rest to the rejects."""
-    built = staged.where(F.col("status") == "stored")
-    built.select(*[f.name for f in STORED.fields]).write.mode("append").option("compression", "zstd").partitionBy(
-        "cohort"
-    ).parquet(clips_path(store))
-    rejected = staged.where(F.col("status") == "rejected")
-    rejected.select(*[f.name for f in REJECTED.fields]).write.mode("append").partitionBy("cohort").parquet(
-        rejects_path(store)
-    )
+    path = outcomes_path(store)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "filename string, status string, reason string, n_frames int")
+    rows = spark.read.schema(OUTCOMES).parquet(path).where(F.col("cohort") == cohort)
+    n_frames = F.when(F.col("status") == "stored", F.col("n_frames")).alias("n_frames")
+    return rows.select("filename", "status", "reason", n_frames)
+
+
+def append(rows: DataFrame, store: str) -> None:
+    """Append one run's outcomes (stored clips and rejects) in a single write."""
+    rows.select(*[f.name for f in OUTCOMES.fields]).write.mode("append").option("compression", "zstd").partitionBy(
+        "cohort", "status"
+    ).parquet(outcomes_path(store))
