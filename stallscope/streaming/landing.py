@@ -76,7 +76,15 @@ def run_landing_stream(
         reader = reader.option("pathGlobFilter", files)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    run_landing_uploads(reader.parquet(source), out)
+
+
+def run_landing_uploads(stream: DataFrame, out: str) -> None:
+    """Process a stream of uploads (path, modification_time, length, content) until it is drained.
+
+    The stream can be the landing table's files or a folder of video files
+    (``sources.landing.stream_landing_folder``).
+    """
     query = (
         stream.writeStream.foreachBatch(lambda df, i: process_batch(df, i, out))
         .option("checkpointLocation", f"{out}/checkpoint")

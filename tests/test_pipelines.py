@@ -123,3 +123,50 @@ def test_submission_covers_every_test_clip_in_order(spark, tiny):
     nums = [int(r.filename.split(".")[0]) for r in labels]
     assert nums == sorted(nums)
     assert {r.stalled for r in labels} <= {0, 1, None}
+
+
+def test_landing_folder_reads_like_the_landing_table(spark, tmp_path):
+    import datetime as dt
+    import os
+
+    from test_frames import made_up_frame
+    from stallscope.operators import frames as V
+    from stallscope.sources.container import encode
+    from stallscope.sources.landing import list_assets, read_landing_folder, stream_landing_folder
+    from stallscope.sources.tables import RAW_VIDEOS
+    from stallscope.streaming.landing import run_landing_uploads
+
+    # Made-up files: two good clips, one without an outline, one truncated, one not a video.
+    files = {
+        "train/11.mp4": encode([made_up_frame([(10, 10, 9, 200)], seed=s) for s in range(3)], 2000),
+        "train/12.mp4": encode([made_up_frame([], outline=False)], 1500),
+        "test/13.mp4": encode([made_up_frame([(12, 12, 10, 150)], seed=5)], 0),
+        "train/14.mp4": encode([made_up_frame([])], 2500)[:-7],
+        "train/notes.txt": b"not a video",
+    }
+    folder = tmp_path / "landing"
+    t0 = dt.datetime(2026, 4, 1).timestamp()
+    for i, (rel, data) in enumerate(files.items()):
+        f = folder / rel
+        f.parent.mkdir(parents=True, exist_ok=True)
+        f.write_bytes(data)
+        os.utime(f, (t0 + i, t0 + i))
+    listing = list_assets(spark, str(folder)).collect()
+    assert sorted(r.path for r in listing) == ["landing/test/13.mp4", "landing/train/11.mp4",
+                                                "landing/train/12.mp4", "landing/train/14.mp4"]
+    table = spark.createDataFrame(
+        [(f"landing/{rel}", dt.datetime.fromtimestamp(t0 + i), len(d), d)
+         for i, (rel, d) in enumerate(files.items()) if rel.endswith(".mp4")], RAW_VIDEOS)
+    cols = ["path", "readable", "width", "height", "frames", "fps", "duration_sec"]
+    from_folder = V.probe(read_landing_folder(spark, str(folder))).select(*cols)
+    assert rows_of(from_folder) == rows_of(V.probe(table).select(*cols))
+
+    out = str(tmp_path / "state")
+    run_landing_uploads(stream_landing_folder(spark, str(folder), max_files_per_trigger=2), out)
+    state = {r.path: (r.status, r.reason) for r in landing_state(spark, out).collect()}
+    assert state == {
+        "landing/train/11.mp4": ("decoded", None),
+        "landing/train/12.mp4": ("rejected", "no_outline"),
+        "landing/test/13.mp4": ("decoded", None),
+        "landing/train/14.mp4": ("rejected", "corrupt"),
+    }
