@@ -259,3 +259,61 @@ def _build(video, kind, size, leading_blank, find_outline, crop_roi, vessel_mask
         frames.insert(0, np.zeros((size, size) if channels == 1 else (size, size, channels), dtype=np.uint8))
     return np.stack(frames).reshape(len(frames), size, size, channels)
 
+
+
+MOTION = T.StructType([
+    T.StructField("split", T.StringType()),
+    T.StructField("filename", T.StringType()),
+    T.StructField("n_frames", T.IntegerType()),
+    T.StructField("mask_pixels", T.DoubleType()),
+    T.StructField("motion", T.DoubleType()),
+])
+
+
+def motion_profile(probed: DataFrame, max_frames: int = MAX_FRAMES) -> DataFrame:
+    """Per decodable video with an outline in frame 0: how much its vessel mask moves.
+
+    Every frame is cropped with frame 0's outline and segmented into the bright-region
+    mask; ``motion`` is the mean, over consecutive frame pairs, of the share of mask
+    pixels that change (symmetric difference over union), 0 for a still clip and NULL
+    for a single frame or an empty mask.  ``mask_pixels`` is the mean mask size.  One row per video,
+    computed inside the video's own row.
+    """
+    from ..session import ship_package
+
+    ship_package(probed.sparkSession)
+    rows = decode_outcome(probed).where(F.col("decode_reason").isNull())
+    cols = ["split", "filename", "frames", "height", "width", "content"]
+    names = [f.name for f in MOTION.fields]
+
+    def run(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        from .pixels import crop_roi, find_outline, vessel_mask
+
+        arrow = to_arrow_schema(MOTION)
+        for batch in batches:
+            d = batch.to_pydict()
+            out = {k: [] for k in names}
+            for i in range(batch.num_rows):
+                h, w = d["height"][i], d["width"][i]
+                n = min(d["frames"][i], max_frames)
+                video = np.frombuffer(d["content"][i], dtype=np.uint8, count=n * h * w * CHANNELS,
+                                      offset=HEADER_BYTES).reshape(n, h, w, CHANNELS)
+                o = find_outline(video[0])
+                if o.box is None:
+                    continue
+                masks = [vessel_mask(crop_roi(f, o)) > 0 for f in video]
+                changes = []
+                for a, b in zip(masks, masks[1:]):
+                    union = np.logical_or(a, b).sum()
+                    changes.append(float(np.logical_xor(a, b).sum() / union) if union else 0.0)
+                row = {"split": d["split"][i], "filename": d["filename"][i], "n_frames": int(n),
+                       "mask_pixels": float(np.mean([m.sum() for m in masks])),
+                       "motion": float(np.mean(changes)) if changes and any(m.any() for m in masks) else None}
+                for k in names:
+                    out[k].append(row[k])
+            yield pa.RecordBatch.from_pydict(out, schema=arrow)
+
+    return rows.select(*cols).mapInArrow(run, MOTION)

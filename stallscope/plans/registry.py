@@ -76,6 +76,7 @@ QUERIES = {
     "build_mask_clips": videos.build_mask_clips,
     "prepare_model_inputs": videos.prepare_model_inputs,
     "frame_count_mismatch": videos.frame_count_mismatch,
+    "clip_motion_profile": videos.clip_motion_profile,
     "ingest_flowing_clips": ingest.ingest_flowing_clips,
     "ingest_stalled_clips": ingest.ingest_stalled_clips,
     "ingest_test_clips": ingest.ingest_test_clips,

@@ -189,3 +189,20 @@ def frame_count_mismatch(spark: SparkSession, root: str) -> DataFrame:
         F.col("frames").alias("actual"),
         (F.col("frames") - F.col("num_frames")).alias("diff"),
     )
+
+
+def clip_motion_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Vessel-mask motion of every landed catalogue training video, next to its expert label.
+
+    Flowing vessels move between frames and stalled ones do not, so ``motion`` is a
+    label-free stall signal; ``still`` flags clips whose mask does not change at all.
+    """
+    probed = probed_videos(spark, root).where(F.col("split") == "train")
+    motion = C.motion_profile(probed)
+    landed = probed.select("filename")
+    labels = labelled_catalogue(spark, root).select("filename", "vid_id", "stalled").join(landed, "filename", "left_semi")
+    joined = motion.join(checked_broadcast(labels, labels.count()), "filename")
+    return joined.select(
+        "filename", "vid_id", "stalled", "n_frames", "mask_pixels", "motion",
+        (F.col("motion") == 0).alias("still"),
+    )

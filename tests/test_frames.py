@@ -245,3 +245,16 @@ def test_vessel_regions_match_brute_force(spark, odd):
             expected[(f.filename, f.frame_idx)] = rows
     assert expected  # the table has frames with regions
     assert {k: sorted(v) for k, v in got.items()} == expected
+
+
+def test_motion_profile_separates_still_and_moving_vessels(spark):
+    # Made-up clips: one square that stays put, one that moves right a pixel per frame, one without squares.
+    still = [made_up_frame([(10, 10, 10, 200)], seed=s) for s in range(4)]
+    moving = [made_up_frame([(10 + s, 10, 10, 200)], seed=s) for s in range(4)]
+    empty = [made_up_frame([], seed=s) for s in range(4)]
+    probed = V.probe(videos_df(spark, {"21.mp4": still, "22.mp4": moving, "23.mp4": empty, "24.mp4": still[:1]}))
+    rows = {r.filename: r for r in C.motion_profile(probed).collect()}
+    assert rows["21.mp4"].motion == 0.0 and rows["21.mp4"].mask_pixels == 100.0
+    assert rows["22.mp4"].motion == pytest.approx(20 / 110)  # one column leaves, one arrives, of 11 x 10
+    assert rows["23.mp4"].motion is None and rows["23.mp4"].mask_pixels == 0.0
+    assert rows["24.mp4"].motion is None

@@ -49,7 +49,7 @@ def no_adaptive(spark):
     [
         "extract_frames", "detect_outline", "vessel_regions", "crop_roi", "clip_pixel_stats", "fit_clip_length",
         "relayout_clips", "build_mask_clips", "build_colour_clips", "prepare_model_inputs", "frame_count_mismatch",
-        "probe_videos", "load_balanced_samples", "clip_store_roundtrip",
+        "probe_videos", "load_balanced_samples", "clip_store_roundtrip", "clip_motion_profile",
     ],
 )
 def test_video_jobs_never_move_wide_columns(spark, no_adaptive, odd, name):
