@@ -258,3 +258,18 @@ def test_motion_profile_separates_still_and_moving_vessels(spark):
     assert rows["22.mp4"].motion == pytest.approx(20 / 110)  # one column leaves, one arrives, of 11 x 10
     assert rows["23.mp4"].motion is None and rows["23.mp4"].mask_pixels == 0.0
     assert rows["24.mp4"].motion is None
+
+
+def test_colour80_inputs_are_fitted_channel_first_and_scaled(spark):
+    from stallscope.plans.videos import model_inputs
+
+    frames = [made_up_frame([(10, 10, 9, 200)], seed=s) for s in range(2)]
+    clips = C.clips_from_videos(V.probe(videos_df(spark, {"31.mp4": frames, "32.mp4": frames[:1]})))
+    labels = spark.createDataFrame([("31.mp4", 1), ("32.mp4", None)], "filename string, stalled int")
+    rows = {r.filename: r for r in model_inputs(clips, labels, "colour80").collect()}
+    one = rows["31.mp4"]
+    assert one.shape == [3, 80, H, W] and one.target == [-1.0, 1.0] and rows["32.mp4"].target is None
+    values = np.asarray(one.values, dtype=np.float32).reshape(3, 80, H, W)
+    clip = np.stack(frames).astype(np.float32) / np.float32(255.0)
+    assert np.array_equal(values[:, :2], np.transpose(clip, (3, 0, 1, 2)))
+    assert not values[:, 2:].any()
