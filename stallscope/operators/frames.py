@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.schedule import sample_time
-from ..sources.container import CHANNELS, HEADER_BYTES, frame_array, landing_columns, latest_uploads, with_header
+from ..sources.container import CHANNELS, frame_array, landing_columns, latest_uploads, with_header
 
 # Frames decoded per video at most, in file order.
 MAX_FRAMES = 200
