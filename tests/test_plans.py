@@ -70,3 +70,36 @@ def test_generic_stacking_shuffles_frames_once_on_the_clip_key(spark, no_adaptiv
     plan = df._jdf.queryExecution().executedPlan().toString()
     keyed = [line for line in plan.splitlines() if "Exchange hashpartitioning(split" in line]
     assert len(keyed) == 1 and "filename" in keyed[0]
+
+
+def _python_stages(df) -> list[str]:
+    plan = df._jdf.queryExecution().executedPlan()
+    return [n.nodeName() for n in _nodes(plan) if any(k in n.nodeName() for k in ("Python", "Arrow", "Pandas"))]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "attach_labels", "filter_by_values", "filter_crowd_score_range", "select_training_cohorts", "confident_stalls",
+        "short_clips", "cohort_funnel", "first_values_per_project", "num_frames_histogram", "stall_rate_by_project",
+        "crowd_label_agreement", "cap_per_project", "balance_cohorts_cyclic", "slice_catalogue_rows", "assign_batches",
+        "combine_cohorts", "asset_keys", "one_hot_targets", "keep_available_clips", "pending_clips", "epoch_summary",
+        "running_loss", "improving_epochs", "accuracy", "focal_loss", "decide_labels", "pool_frames_mean",
+        "pool_frames_attention", "score_with_fixed_weights", "validate_raw_videos", "probe_videos", "sample_times",
+        "extract_frames", "stack_clips", "fit_clip_length", "frame_count_mismatch",
+    ],
+)
+def test_table_jobs_stay_in_the_jvm(spark, no_adaptive, odd, name):
+    assert _python_stages(QUERIES[name](spark, odd)) == []
+
+
+def test_folder_listing_reads_no_file_content(spark, tmp_path):
+    from stallscope.sources.landing import list_assets
+
+    (tmp_path / "train").mkdir()
+    (tmp_path / "train" / "1.mp4").write_bytes(b"made-up bytes for a listing test")
+    listing = list_assets(spark, str(tmp_path))
+    plan = listing._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line or "Scan binaryFile" in line]
+    assert scans and all("content" not in line for line in scans)
+    assert listing.count() == 1
