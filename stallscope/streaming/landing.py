@@ -1,10 +1,11 @@
 """The landing folder as a stream: every newly seen path is decoded exactly once.
 
-Each micro-batch (``foreachBatch``) records the (path, earliest upload) pairs it saw,
-decodes only the paths no earlier batch has handled, and writes the outcomes, built
-clips and rejects under its own batch id with ``overwrite``.  A retried batch therefore
-rewrites the same files, and the stream checkpoint makes a restart skip every file
-already handled.  State lives in those tables, not in Spark driver memory.
+Two checkpointed queries read the same uploads.  A narrow one keeps the earliest
+upload time of every path in a streaming aggregation (it reads only path and time).
+The other drops repeated paths with ``dropDuplicates`` (Spark's state store remembers
+every path seen, so a re-upload or a restart never decodes a path again) and decodes
+the rest.  Both sinks write under their batch id with ``overwrite``, so a retried batch
+rewrites the same files; no batch rereads earlier output.
 """
 
 from __future__ import annotations
@@ -14,54 +15,34 @@ from pyspark.sql import functions as F
 
 from ..operators import clips as C
 from ..operators import frames as V
-from ..operators.sampling import checked_broadcast
-from ..session import path_exists
 from ..sources.container import landing_columns
 from ..sources.tables import RAW_VIDEOS
 
 OUTCOME_COLUMNS = ["path", "status", "reason", "n_frames", "width", "height"]
 
 
-def _handled_paths(spark: SparkSession, out: str) -> DataFrame | None:
-    path = f"{out}/outcomes"
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).select("path")
+def record_seen(seen: DataFrame, batch_id: int, out: str) -> None:
+    """Write the (path, earliest upload) pairs this batch changed."""
+    seen.write.mode("overwrite").parquet(f"{out}/seen/micro_batch={batch_id}")
 
 
 def process_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Record what ``batch`` saw and decode the paths that are new to the stream."""
-    spark = batch.sparkSession
-    seen_now = batch.groupBy("path").agg(F.min("modification_time").alias("first_seen"))
-    seen_now.write.mode("overwrite").parquet(f"{out}/seen/micro_batch={batch_id}")
-    # Paths new to the stream, each with its earliest upload in this batch (narrow rows);
-    # later copies carry the same bytes.  Only these narrow keys are broadcast against
-    # the batch, so file content is never shuffled.
-    seen = spark.read.parquet(f"{out}/seen/micro_batch={batch_id}")
-    handled = _handled_paths(spark, out)
-    if handled is not None:
-        seen = seen.join(handled, "path", "left_anti")
-    keys = seen.select("path", F.col("first_seen").alias("modification_time"))
-    keys = checked_broadcast(keys, keys.count())
-    first = batch.join(keys, ["path", "modification_time"], "left_semi").dropDuplicates(["path", "modification_time"])
-    probed = V.probe(first.select("path", "modification_time", "length", "content"), already_latest=True)
+    """Decode the uploads of paths new to the stream, one row per path, and write the outcomes.
+
+    Outcomes are written once, partitioned by status: the decoded partition holds the
+    clip tensors, the rejected one the reasons.
+    """
+    probed = V.probe(batch.select("path", "modification_time", "length", "content"), already_latest=True)
     built = C.build_clips(probed, "mask")
     path = F.concat(F.lit("landing/"), F.col("split"), F.lit("/"), F.col("filename"))
-    staged = f"{out}/staged/micro_batch={batch_id}"
+    decoded = F.col("status") == "built"
     built.select(
-        path.alias("path"), F.when(F.col("status") == "built", "decoded").otherwise("rejected").alias("status"),
-        "reason", "n_frames", "width", "height", "shape", "data",
-    ).write.mode("overwrite").parquet(staged)
-    rows = spark.read.parquet(staged)
-    decoded = F.col("status") == "decoded"
-    rows.where(decoded).select("path", "shape", "data").write.mode("overwrite").parquet(f"{out}/clips/micro_batch={batch_id}")
-    rows.where(~decoded).select("path", "reason").write.mode("overwrite").parquet(f"{out}/rejects/micro_batch={batch_id}")
-    rows.select(
-        "path", "status", "reason",
+        path.alias("path"), F.when(decoded, "decoded").otherwise("rejected").alias("status"), "reason",
         F.when(decoded, F.col("n_frames")).alias("n_frames"),
         F.when(decoded, F.col("width")).alias("width"),
         F.when(decoded, F.col("height")).alias("height"),
-    ).write.mode("overwrite").parquet(f"{out}/outcomes/micro_batch={batch_id}")
+        "shape", "data",
+    ).write.mode("overwrite").partitionBy("status").parquet(f"{out}/outcomes/micro_batch={batch_id}")
 
 
 def run_landing_stream(
@@ -85,20 +66,30 @@ def run_landing_uploads(stream: DataFrame, out: str) -> None:
     The stream can be the landing table's files or a folder of video files
     (``sources.landing.stream_landing_folder``).
     """
-    query = (
-        stream.writeStream.foreachBatch(lambda df, i: process_batch(df, i, out))
+    seen = stream.select("path", "modification_time").groupBy("path").agg(
+        F.min("modification_time").alias("first_seen")
+    )
+    seen_query = (
+        seen.writeStream.outputMode("update")
+        .foreachBatch(lambda df, i: record_seen(df, i, out))
+        .option("checkpointLocation", f"{out}/checkpoint-seen")
+        .trigger(availableNow=True)
+        .start()
+    )
+    decode_query = (
+        stream.dropDuplicates(["path"])
+        .writeStream.foreachBatch(lambda df, i: process_batch(df, i, out))
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+    seen_query.awaitTermination()
+    decode_query.awaitTermination()
 
 
 def landing_state(spark: SparkSession, out: str) -> DataFrame:
     """One row per path seen so far: first_seen, split, filename and its decode outcome."""
     seen = spark.read.parquet(f"{out}/seen").groupBy("path").agg(F.min("first_seen").alias("first_seen"))
-    # A path is decoded by the first batch that saw it; keep that batch's outcome.
-    outcomes = spark.read.parquet(f"{out}/outcomes")
-    first = outcomes.groupBy("path").agg(F.min("micro_batch").alias("micro_batch"))
-    outcome = outcomes.join(first, ["path", "micro_batch"]).drop("micro_batch")
+    # Each path reaches decoding once; a retried batch rewrote its own folder.
+    outcome = spark.read.parquet(f"{out}/outcomes").select(*OUTCOME_COLUMNS)
     return seen.join(outcome, "path", "left").select("path", *landing_columns("path"), "first_seen", *OUTCOME_COLUMNS[1:])
