@@ -2,8 +2,8 @@
 
 An ingest run: select the cohort, drop clips already finished in the store listing,
 cap per project (or take the trial slice), skip clips this store has already committed,
-fetch each remaining clip's latest landing file, build its mask clip, and append clip
-tensors and rejects.  The result lists every kept clip with its committed outcome, so a
+fetch each remaining clip's latest landing file, build its mask clip, and append the
+outcomes (clip tensors and rejects) to the store in one write.  The result lists every kept clip with its committed outcome, so a
 rerun after a stop decodes only what is missing and never stores a clip twice.
 
 Pixels never shuffle: the narrow work list is broadcast (after a size check) against
