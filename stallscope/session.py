@@ -70,9 +70,10 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs with Arrow batch functions reference this package's modules by name, so the
     workers need them.  When the package already travels with ``--py-files`` nothing
-    happens; otherwise it is zipped into the shared job folder and added with
-    ``addPyFile``, which ships it to every executor.
+    happens; otherwise it is zipped into the shared job folder (any file system Hadoop
+    can write) and added with ``addPyFile``, which ships it to every executor.
     """
+    import io
     import os
     import zipfile
     from pathlib import Path
@@ -84,18 +85,18 @@ def ship_package(spark: SparkSession) -> None:
     if pkg.parent.suffix == ".zip" or "stallscope" in (sc.getConf().get("spark.submit.pyFiles", "") or ""):
         sc._stallscope_shipped = True
         return
-    root = scratch_root(spark)
-    local = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in local:
-        local = tempfile.mkdtemp(prefix="stallscope-code-")
-    folder = Path(local) / "stallscope-code" / uuid.uuid4().hex
-    folder.mkdir(parents=True, exist_ok=True)
-    archive = folder / "stallscope.zip"
-    with zipfile.ZipFile(archive, "w") as zf:
-        for f in pkg.rglob("*"):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
+        for f in sorted(pkg.rglob("*")):
             if f.is_file() and "__pycache__" not in f.parts:
                 zf.write(f, os.path.join("stallscope", f.relative_to(pkg).as_posix()))
-    sc.addPyFile(str(archive))
+    target = f"{scratch_root(spark)}/stallscope-code/{uuid.uuid4().hex}/stallscope.zip"
+    jvm = sc._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(target)
+    out = jpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(jpath, True)
+    out.write(bytearray(buffer.getvalue()))
+    out.close()
+    sc.addPyFile(target)
     sc._stallscope_shipped = True
 
 
