@@ -51,13 +51,6 @@ def p_stalled() -> F.Column:
     return F.get(vector_to_array(F.col("probability")), 1)
 
 
-def log_loss(scored: DataFrame, label: str = "stalled", p: str = "p_stalled") -> float | None:
-    """Mean binary cross-entropy with ``p`` limited to ``[1e-7, 1 - 1e-7]``."""
-    q = F.least(F.greatest(F.col(p), F.lit(EPS)), F.lit(1.0 - EPS))
-    term = -(F.col(label) * F.log(q) + (1 - F.col(label)) * F.log(1 - q))
-    return scored.agg(F.avg(term)).first()[0]
-
-
 @dataclass
 class EpochFit:
     """The kept model and the per-epoch history of a fit."""

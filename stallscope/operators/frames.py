@@ -22,17 +22,6 @@ from ..sources.container import CHANNELS, frame_array, landing_columns, latest_u
 # Frames decoded per video at most, in file order.
 MAX_FRAMES = 200
 
-FRAMES = T.StructType([
-    T.StructField("split", T.StringType()),
-    T.StructField("filename", T.StringType()),
-    T.StructField("frame_idx", T.IntegerType()),
-    T.StructField("t_sec", T.DoubleType()),
-    T.StructField("height", T.IntegerType()),
-    T.StructField("width", T.IntegerType()),
-    T.StructField("channels", T.IntegerType()),
-    T.StructField("pixels", T.BinaryType()),
-])
-
 OUTLINES = T.StructType([
     T.StructField("split", T.StringType()),
     T.StructField("filename", T.StringType()),
@@ -68,15 +57,6 @@ IMAGES = T.StructType([
     T.StructField("pixels", T.BinaryType()),
 ])
 
-REJECTS = T.StructType([
-    T.StructField("split", T.StringType()),
-    T.StructField("filename", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("stage", T.StringType()),
-    T.StructField("reason", T.StringType()),
-])
-
-
 def probe(videos: DataFrame, already_latest: bool = False) -> DataFrame:
     """One row per landing path (latest upload) with its header fields.
 
