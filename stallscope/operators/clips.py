@@ -98,9 +98,9 @@ def map_clips(
     ``tensor`` is the clip's uint8 array in its ``shape``; the result dict fills the
     ``schema`` fields beyond the ``keep`` columns, which pass through.
     """
-    from ..session import ship_package
+    from ..session import prepare_python_stages
 
-    ship_package(clips.sparkSession)
+    prepare_python_stages(clips.sparkSession)
     names = [f.name for f in schema.fields]
 
     def run(batches: Iterator) -> Iterator:
@@ -196,11 +196,11 @@ def build_clips(probed: DataFrame, kind: str = "mask", size: int | None = None,
     the source ``n_frames``, ``width`` and ``height`` of built clips.
     Each video is handled inside its own row, so pixels are never shuffled.
     """
-    from ..session import ship_package
+    from ..session import prepare_python_stages
 
     if size is None:
         size = MASK_SIZE if kind == "mask" else COLOUR_SIZE
-    ship_package(probed.sparkSession)
+    prepare_python_stages(probed.sparkSession)
     rows = decode_outcome(probed)
     cols = ["split", "filename", "decode_reason", "frames", "height", "width", "content"]
     names = [f.name for f in BUILT.fields]
@@ -279,9 +279,9 @@ def motion_profile(probed: DataFrame, max_frames: int = MAX_FRAMES) -> DataFrame
     for a single frame or an empty mask.  ``mask_pixels`` is the mean mask size.  One row per video,
     computed inside the video's own row.
     """
-    from ..session import ship_package
+    from ..session import prepare_python_stages
 
-    ship_package(probed.sparkSession)
+    prepare_python_stages(probed.sparkSession)
     rows = decode_outcome(probed).where(F.col("decode_reason").isNull())
     cols = ["split", "filename", "frames", "height", "width", "content"]
     names = [f.name for f in MOTION.fields]

@@ -57,6 +57,9 @@ def embed_clips(
     ``values`` holds each clip's flattened model input of ``shape``; the network is
     built once per worker and applied to batches of ``batch_size`` clips.
     """
+    from ..session import prepare_python_stages
+
+    prepare_python_stages(inputs.sparkSession)
     size = int(np.prod(shape))
     udf = predict_batch_udf(
         make_predict_fn,

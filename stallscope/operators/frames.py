@@ -152,9 +152,9 @@ def map_frames(
     ``per_frame`` returns zero or more output rows (dicts keyed by ``schema``'s field
     names).  Only the frame columns cross to Python; the plan stays narrow.
     """
-    from ..session import ship_package
+    from ..session import prepare_python_stages
 
-    ship_package(frames.sparkSession)
+    prepare_python_stages(frames.sparkSession)
     names = [f.name for f in schema.fields]
 
     def run(batches: Iterator) -> Iterator:

@@ -65,6 +65,22 @@ def materialise(df):
     return df.checkpoint(eager=True)
 
 
+# Upper bound, in bytes, of one Arrow batch handed to a Python stage.  Video and clip rows
+# are megabytes each, so a row-count bound alone could hand one worker gigabytes.
+ARROW_BATCH_BYTES = 64 * 1024 * 1024
+ARROW_BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_python_stages(spark: SparkSession) -> None:
+    """Ship this package to Python workers and bound the Arrow batches they receive.
+
+    The byte bound is set only when the session has none of its own.
+    """
+    if spark.conf.get(ARROW_BATCH_KEY, None) is None:
+        spark.conf.set(ARROW_BATCH_KEY, str(ARROW_BATCH_BYTES))
+    ship_package(spark)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per Spark context).
 

@@ -101,9 +101,9 @@ def update_epochs(key: tuple, frames: Iterator, state) -> Iterator:
 
 def epoch_summaries(steps: DataFrame) -> DataFrame:
     """The streaming per-epoch summary of a stream of log lines (update output mode)."""
-    from ..session import ship_package
+    from ..session import prepare_python_stages
 
-    ship_package(steps.sparkSession)
+    prepare_python_stages(steps.sparkSession)
     lines = steps.select(
         "run", "epoch", "phase", "batch", "n",
         F.coalesce(F.col("loss"), F.lit(0.0)).alias("loss"), F.col("loss").isNull().alias("loss_null"),
