@@ -71,13 +71,27 @@ ARROW_BATCH_BYTES = 64 * 1024 * 1024
 ARROW_BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def prepare_python_stages(spark: SparkSession) -> None:
-    """Ship this package to Python workers and bound the Arrow batches they receive.
+# Rows per vectorized Parquet batch when a scan reads video bytes or clip tensors.
+WIDE_READER_ROWS = 64
+READER_BATCH_KEY = "spark.sql.parquet.columnarReaderBatchSize"
+
+
+def bound_wide_rows(spark: SparkSession) -> None:
+    """Keep batches of megabyte-sized rows small, unless the session sets its own bounds.
 
-    The byte bound is set only when the session has none of its own.
+    The vectorized Parquet reader fills 4,096 rows per batch by default and Arrow
+    batches for Python stages are bounded only by row count; with video rows of a few
+    megabytes either would hold gigabytes per task.
     """
+    if spark.conf.get(READER_BATCH_KEY, None) is None:
+        spark.conf.set(READER_BATCH_KEY, str(WIDE_READER_ROWS))
     if spark.conf.get(ARROW_BATCH_KEY, None) is None:
         spark.conf.set(ARROW_BATCH_KEY, str(ARROW_BATCH_BYTES))
+
+
+def prepare_python_stages(spark: SparkSession) -> None:
+    """Ship this package to Python workers and bound the batches they receive."""
+    bound_wide_rows(spark)
     ship_package(spark)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import path_exists, shared_dir
+from ..session import bound_wide_rows, path_exists, shared_dir
 
 STORED = T.StructType([
     T.StructField("filename", T.StringType()),
@@ -64,6 +64,7 @@ def _read(spark: SparkSession, store: str, status: str, cohorts: list[str] | Non
     path = outcomes_path(store)
     if not path_exists(spark, path):
         return None
+    bound_wide_rows(spark)
     df = spark.read.schema(OUTCOMES).parquet(path).where(F.col("status") == status)
     if cohorts is not None:
         df = df.where(F.col("cohort").isin(cohorts))

@@ -107,8 +107,16 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows hold whole files.
+WIDE_TABLES = ("raw_videos",)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read catalogue table ``name`` from ``root`` with its declared schema."""
+    if name in WIDE_TABLES:
+        from ..session import bound_wide_rows
+
+        bound_wide_rows(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
