@@ -125,3 +125,33 @@ def test_snapshot_changes_with_input_contents(spark, tmp_path):
     _, path_a, _ = training.training_folds_snapshot(spark, root, store=store)
     _, path_b, _ = training.training_folds_snapshot(spark, str(data_root() / "odd"), store=store)
     assert path_a != path_b
+
+
+def test_manifest_csv_fills_missing_declared_columns(spark, tmp_path):
+    (tmp_path / "labels.csv").write_text("stalled,filename\n1,1.mp4\n,2.mp4\n")
+    from stallscope.sources.tables import STALL_LABELS, TEST_META
+
+    labels = read_manifest_csv(spark, str(tmp_path / "labels.csv"), STALL_LABELS)
+    assert sorted(map(tuple, labels.select("filename", "stalled").collect())) == [("1.mp4", 1), ("2.mp4", None)]
+    meta = read_manifest_csv(spark, str(tmp_path / "labels.csv"), TEST_META)
+    assert dict(meta.dtypes)["num_frames"] == "int" and meta.where(F.col("url").isNotNull()).count() == 0
+
+
+def test_latest_upload_wins_whatever_the_arrival_order(spark):
+    import datetime as dt
+
+    from stallscope.sources.container import latest_uploads
+    from stallscope.sources.tables import RAW_VIDEOS
+
+    t = dt.datetime(2026, 5, 1)
+    # Made-up uploads: a re-upload, a late arrival with an older time, and a single upload.
+    rows = [
+        ("landing/train/1.mp4", t, 3, b"old"),
+        ("landing/train/1.mp4", t + dt.timedelta(hours=2), 3, b"new"),
+        ("landing/train/2.mp4", t + dt.timedelta(hours=5), 3, b"two"),
+        ("landing/train/3.mp4", t + dt.timedelta(hours=1), 5, b"three"),
+        ("landing/train/2.mp4", t - dt.timedelta(hours=30), 3, b"owt"),
+    ]
+    latest = latest_uploads(spark.createDataFrame(rows, RAW_VIDEOS).repartition(3))
+    got = sorted((r.path, bytes(r.content)) for r in latest.collect())
+    assert got == [("landing/train/1.mp4", b"new"), ("landing/train/2.mp4", b"two"), ("landing/train/3.mp4", b"three")]
