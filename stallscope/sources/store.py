@@ -57,6 +57,7 @@ def store_for(spark: SparkSession, tables_root: str) -> str:
 
 
 def outcomes_path(store: str) -> str:
+    """The outcome table of the store at ``store``."""
     return f"{store}/outcomes"
 
 
