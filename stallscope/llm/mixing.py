@@ -95,7 +95,8 @@ def mix(
     taken = allot(rows, plan).where("taken > 0")
     each = taken.withColumn("__words", F.explode(F.expr(
         "concat(array_repeat(size, int(taken div greatest(size, 1))), filter(array(taken % greatest(size, 1)), x -> x > 0))")))
-    head = F.expr(f"regexp_extract({text_column}, concat('^(?:{_GAP}*+{_WORD}++){{', __words, '}}'), 0)".replace("\\", "\\\\"))
+    words = F.regexp_extract_all(text_column, F.lit(f"{_GAP}*{_WORD}+"), F.lit(0))
+    head = F.array_join(F.slice(words, F.lit(1), F.col("__words").cast("int")), "")
     text = F.when(F.col("__words") == F.col("size"), F.col(text_column)).otherwise(head)
     return each.withColumn(text_column, text).select(*docs.columns)
 

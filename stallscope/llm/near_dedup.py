@@ -206,9 +206,9 @@ def _label(rows: DataFrame, roots: DataFrame, id_column: str) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = 0.8) -> DataFrame:
     """``docs`` with one row of each class: the one with the least id (any one, if that repeats)."""
     classes = duplicate_classes(docs, id_column, text_column, threshold)
-    kept = classes.where(F.col(id_column).eqNullSafe(F.col("class_id"))).groupBy(F.col("class_id")).agg(F.min("node").alias("__node"))
-    rows = docs.withColumn("__node", node_of(text_column)).join(kept, [F.col("__node") == kept["__node"], F.col(id_column).eqNullSafe(F.col("class_id"))], "left_semi")
-    return rows.dropDuplicates([id_column]).drop("__node")
+    kept = classes.where(F.col(id_column).eqNullSafe(F.col("class_id"))).groupBy(F.col("class_id")).agg(F.min("node").alias("__kept")).withColumnRenamed("class_id", "__class")
+    rows = docs.join(kept, (node_of(text_column) == F.col("__kept")) & F.col(id_column).eqNullSafe(F.col("__class")), "left_semi")
+    return rows.dropDuplicates([id_column])
 
 
 def classify_duplicates(spark: SparkSession, folder: str) -> DataFrame:

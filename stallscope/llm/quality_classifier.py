@@ -99,26 +99,44 @@ def fit(rows: DataFrame, towards_pooled: float = 0.1, towards_diagonal: float =
     return Discriminant(np.array([m for m, _ in clouds]), np.array(whiten), np.array(offset))
 
 
+def fit_to_labels(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, Discriminant]:
+    """Saved statistics of every row of ``docs``, and the model of those that ``labels`` covers."""
+    rows = saved(document_statistics(docs, id_column, text_column), "document-statistics")
+    known = labels.select(F.col(id_column).alias("id"), F.col("label").cast("int").alias("label"))
+    return rows, fit(rows.join(known, "id"))
+
+
 def classify(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = 0.3) -> DataFrame:
     """Score every row of ``docs``: the id, ``score`` (probability of label 1) and ``predicted`` (0 or 1).
 
     ``labels`` has the id and ``label``; it may cover any part of ``docs``.  Null and empty texts
     get a score like any other.  Repeated rows stay repeated.
     """
-    rows = saved(document_statistics(docs, id_column, text_column), "document-statistics")
-    known = labels.select(F.col(id_column).alias("id"), F.col("label").cast("int").alias("label"))
-    model = fit(rows.join(known, "id"))
+    rows, model = fit_to_labels(docs, labels, id_column, text_column)
     kind = docs.schema[id_column].dataType.simpleString()
 
     def score(batches):
         for batch in batches:
-            x = batch.column(1).flatten().to_numpy().reshape(-1, len(STATISTICS))
-            p = model.probability(x)
+            p = model.probability(batch.column(1).flatten().to_numpy().reshape(-1, len(STATISTICS)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(p), pa.array((p >= threshold).astype(np.int32))], ["id", "score", "predicted"])
 
     return map_batches(rows, score, f"id {kind}, score double, predicted int").withColumnRenamed("id", id_column)
 
 
+def keep_accepted(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = 0.3) -> DataFrame:
+    """Rows of ``docs`` whose text scores at least ``threshold``, with all their columns; texts are judged in place."""
+    _, model = fit_to_labels(docs, labels, id_column, text_column)
+    place = docs.columns.index(text_column)
+
+    def select(batches):
+        for batch in batches:
+            scores = [model.probability(statistics_of(block)) for block in text_blocks(batch.column(place))]
+            if scores:
+                yield batch.filter(pa.array(np.concatenate(scores) >= threshold))
+
+    return map_batches(docs, select, docs.schema)
+
+
 def classify_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents for quality; a fifth of the labels, marked ``held_out``, is never learned from."""
     held_out = F.coalesce(id_bucket("doc_id", 5) == 0, F.lit(False))
