@@ -6,9 +6,10 @@ soon as it is later than all slots, so a text costs little more than one look at
 signatures agree in a slot with the probability Jaccard similarity of their texts.
 
 Equal texts are one node from the start, however many copies there are.  Nodes that share a band of
-their signatures are candidates.  No bucket is ever expanded into pairs: each node is compared with one
-leader, links are joined into classes, and in further rounds each class sends one delegate to every
-bucket where another class is left, until a round finds no new link.  A link needs an exact
+their signatures are candidates.  No bucket is ever expanded into pairs: its leader is the node that
+shares most bands with others, which is the likeliest original of a group of edited copies, and each
+node is compared with one leader.  Linked nodes become a class; then each class sends one delegate
+to every bucket where another class is left, another one each time, until a round finds no new link.  A link needs an exact
 similarity of the shingle sets of at least the threshold.
 """
 
@@ -96,7 +97,7 @@ def _candidate_filter(members: DataFrame) -> np.ndarray:
 
 
 def _shingle_sets(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """``node`` and its sorted shingle keys, packed, for every node of ``members``."""
+    """``node`` and the upper halves of its sorted shingle keys, packed, for every node of ``members``."""
     shared = texts.sparkSession.sparkContext.broadcast(_candidate_filter(members))
 
     def pack(batches):
@@ -113,49 +114,64 @@ def _shingle_sets(texts: DataFrame, members: DataFrame) -> DataFrame:
             left = batch.filter(pa.array(wanted))
             for block in text_blocks(left.column(1)):
                 text, keys, _ = shingles(block)
-                parts = np.split(keys, np.searchsorted(text, np.arange(1, block.last - block.first)))
+                parts = np.split((keys >> np.uint64(32)).astype(np.uint32), np.searchsorted(text, np.arange(1, block.last - block.first)))
                 yield pa.record_batch([left.column(0).slice(block.first, len(parts)), pa.array([x.tobytes() for x in parts], pa.binary())], ["node", "keys"])
 
     return map_batches(texts, pack, "node long, keys binary").groupBy("node").agg(F.first("keys").alias("keys"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Those ``pairs`` (``a``, ``b``) whose shingle sets have at least the similarity ``threshold``."""
+    """Those ``pairs`` (``root``, ``to``, ``a``, ``b``) where nodes ``a`` and ``b`` have at least the similarity ``threshold``."""
 
     def compare(batches):
         for batch in batches:
             keep = []
             for one, two in zip(batch.column(2), batch.column(3)):
-                one, two = np.frombuffer(one.as_py(), np.uint64), np.frombuffer(two.as_py(), np.uint64)
+                one, two = np.frombuffer(one.as_py(), np.uint32), np.frombuffer(two.as_py(), np.uint32)
                 both = len(np.intersect1d(one, two, assume_unique=True))
                 keep.append(both >= threshold * (len(one) + len(two) - both))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["root", "to"]).filter(pa.array(keep, pa.bool_()))
 
     one, two = sets.select(F.col("node").alias("a"), F.col("keys").alias("keys_a")), sets.select(F.col("node").alias("b"), F.col("keys").alias("keys_b"))
-    both = pairs.join(one, "a").join(two, "b").select("a", "b", "keys_a", "keys_b")
-    return map_batches(both, compare, "a long, b long")
+    both = pairs.join(one, "a").join(two, "b").select("root", "to", "keys_a", "keys_b")
+    return map_batches(both, compare, f"root {_ROOT}, to {_ROOT}")
 
 
-def classes_of(links: DataFrame) -> DataFrame:
-    """Connected components: ``node`` and ``root``, the least node of its class, for every linked node.
+#: A class is named by its leading node; classes are ordered by how many candidates that node has.
+_ROOT = "struct<shared:bigint,node:bigint>"
 
-    Alternates two steps until nothing changes: every node tells its larger neighbours, then its
-    smaller ones, of the least node it knows.  Paths shorten by half each time, so it takes a
-    logarithmic number of steps, each an aggregation and a join on narrow rows.
-    """
-    edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node <> root").distinct()
-    before = None
+
+def _follow(parents: DataFrame) -> DataFrame:
+    """``root`` and ``to``, the end of the path that begins there, for links that all lead upwards."""
+    while True:
+        further = parents.select(F.col("root").alias("via"), F.col("to").alias("end"))
+        parents = saved(parents.join(further, F.col("to") == F.col("via"), "left").select("root", F.coalesce("end", "to").alias("to"), F.col("end").isNotNull().alias("moved")), "paths")
+        if parents.where("moved").isEmpty():
+            return parents.select("root", "to")
+        parents = parents.select("root", "to")
+
+
+def link_classes(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """``node`` and ``root`` of every node of ``members`` (``bucket``, ``node``, ``shared``: candidates of the node)."""
+    roots = members.select("node", F.struct("shared", "node").cast(_ROOT).alias("root")).distinct()
+    turn = 0
     while True:
-        both = edges.union(edges.select("root", "node"))
-        least = both.groupBy("node").agg(F.min("root").alias("least")).withColumn("least", F.least("node", "least"))
-        large = both.join(least, "node").where("root > node").select(F.col("root").alias("node"), F.col("least").alias("root")).distinct()
-        down = large.groupBy("node").agg(F.min("root").alias("least"))
-        small = large.join(down, "node").select(F.explode(F.array(F.struct("node", F.col("least").alias("root")), F.struct(F.col("root").alias("node"), F.col("least").alias("root")))).alias("e"))
-        edges = saved(small.select("e.*").where("node <> root").distinct(), "classes")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges
-        before = state
+        current = members.join(roots, "node")
+        rank = -F.col("shared") if turn < 2 else F.xxhash64("node", "bucket", F.lit(turn))
+        delegates = current.groupBy("bucket", "root").agg(F.min(F.struct(rank, "node"))["node"].alias("a"))
+        leaders = delegates.groupBy("bucket").agg(F.max(F.struct("root", "a")).alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n")
+        facing = delegates.join(leaders, "bucket").where("root <> lead.root")
+        if turn:
+            pairs = facing.select("root", F.col("lead.root").alias("to"), "a", F.col("lead.a").alias("b")).distinct()
+        else:
+            pairs = facing.groupBy("root").agg(F.max("lead").alias("lead"), F.max("a").alias("a")).select("root", F.col("lead.root").alias("to"), "a", F.col("lead.a").alias("b"))
+        links = _verified(saved(pairs, "pairs"), sets, threshold).groupBy("root").agg(F.max("to").alias("to"))
+        links = saved(links, "links")
+        if links.isEmpty():
+            return roots.select("node", F.col("root.node").alias("root"))
+        ends = _follow(links).withColumnRenamed("root", "old")
+        roots = saved(roots.join(ends, F.col("root") == F.col("old"), "left").select("node", F.coalesce("to", "root").alias("root")), "roots")
+        turn += 1
 
 
 def duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = 0.8) -> DataFrame:
@@ -168,23 +184,12 @@ def duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: s
     texts = docs.select(node_of(text_column).alias("node"), F.col(text_column).alias("text"))
     sketches = saved(map_batches(texts, _sketch, "node long, bands array<long>").groupBy("node").agg(F.first("bands").alias("bands")), "signatures")
     spread = sketches.select("node", F.explode("bands").alias("bucket"))
-    shared = spread.groupBy("bucket").agg(F.count("*").alias("members"), F.min(F.struct(F.xxhash64("node"), "node"))["node"].alias("leader")).where("members > 1")
+    shared = spread.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = saved(spread.join(shared, "bucket"), "buckets")
+    candidates = members.groupBy("node").agg(F.sum("members").alias("shared"))
+    members = saved(members.select("bucket", "node").join(candidates, "node"), "members")
     sets = saved(_shingle_sets(texts, members), "shingle-sets")
-    best = members.where("node <> leader").groupBy("node").agg(F.max(F.struct("members", "leader"))["leader"].alias("b"))
-    links = saved(_verified(best.select(F.col("node").alias("a"), "b"), sets, threshold), "links")
-    roots, turn = classes_of(links), 0
-    while True:
-        turn += 1
-        current = members.select("bucket", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        delegates = current.groupBy("bucket", "root").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node"))["node"].alias("a"))
-        leaders = delegates.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("root", F.lit(turn)), "root", "a")).alias("l")).where("n > 1")
-        pairs = delegates.join(leaders, "bucket").where("root <> l.root").select("a", F.col("l.a").alias("b")).distinct()
-        new = saved(_verified(pairs, sets, threshold), "links")
-        if new.isEmpty():
-            break
-        links = links.union(new)
-        roots = classes_of(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(new))
+    roots = link_classes(members, sets, threshold)
     return _label(docs.select(F.col(id_column), node_of(text_column).alias("node")), roots, id_column)
 
 
