@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from ..session import job_dir, ship_package
 
 
+#: Most bytes of text that a Python worker receives at once.
+BATCH_BYTES = 8 << 20
+_BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of the ``documents`` table in ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
@@ -29,8 +34,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
-    """``mapInArrow`` with this package shipped to the Python workers."""
-    ship_package(df.sparkSession)
+    """``mapInArrow`` with this package shipped to the Python workers and batches of bounded size."""
+    spark = df.sparkSession
+    ship_package(spark)
+    if int(spark.conf.get(_BATCH_KEY).rstrip("b")) > BATCH_BYTES:
+        spark.conf.set(_BATCH_KEY, BATCH_BYTES)
     return df.mapInArrow(function, schema)
 
 

@@ -148,7 +148,9 @@ def encode_units(units: DataFrame, table: PieceTable) -> DataFrame:
     pieces = F.broadcast(spark.createDataFrame(table.rows, "piece string, id int, score double"))
     cut = F.expr(f"""flatten(transform(sequence(1, length(unit)), a -> transform(
         sequence(a, least(length(unit), a + {table.longest - 1})), b -> struct(a - 1 AS start, b AS stop, substring(unit, a, b - a + 1) AS part))))""")
-    substrings = units.select("unit").repartition("unit").select("unit", F.explode(cut).alias("edge")).select("unit", "edge.*")
+    # Edges of some thousand units at a time stay small in memory.
+    parts = max(8, units.count() // 4096)
+    substrings = units.select("unit").repartition(parts, "unit").select("unit", F.explode(cut).alias("edge")).select("unit", "edge.*")
     spelled = f"array({table.unknown})" if table.first_byte is None else (
         f"transform(sequence(1, octet_length(part)), i -> {table.first_byte} + cast(conv(substring(hex(part), 2 * i - 1, 2), 16, 10) AS int))")
     edges = substrings.join(pieces, F.col("part") == F.col("piece"), "left").where("piece IS NOT NULL OR stop = start + 1").select(
@@ -206,7 +208,7 @@ def dictionary(rows: pa.Table) -> Dictionary:
     return Dictionary(key[order], (np.cumsum(size) - size)[order], size[order], lists.flatten().to_numpy(zero_copy_only=False).astype(np.int32))
 
 
-def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text", frequent: int = 1 << 19) -> DataFrame:
+def encode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text", frequent: int = 1 << 18) -> DataFrame:
     """Piece ids of every text; one row for each row of ``docs``: the id, ``pieces``, ``n_pieces`` and ``exact``.
 
     ``exact`` says that decoding the pieces gave the text back.  Null and empty texts have no pieces.
