@@ -9,6 +9,7 @@ fold) result as it finishes, so a stopped run redoes only the missing fits.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions.losses import EPS
 from ..session import path_exists, touch, write_text
+from ..sources.snapshot import content_digest
 
 FEATURES = "features"
 # Rows of pooled clip features per partition when fitting.  Each solver iteration is one
@@ -60,6 +62,12 @@ class EpochFit:
     history: DataFrame
 
 
+def rows_digest(df: DataFrame) -> str:
+    """Hex digest of the rows of ``df``, whatever their order; its ``features`` vectors count by value."""
+    values = df.withColumn(FEATURES, vector_to_array(FEATURES))
+    return hashlib.sha256(content_digest(values).encode()).hexdigest()[:24]
+
+
 def _scaler(train: DataFrame) -> PipelineModel:
     scaler = StandardScaler(inputCol=FEATURES, outputCol="scaled", withMean=True, withStd=True)
     return Pipeline(stages=[scaler]).fit(train)
@@ -84,8 +92,8 @@ def fit_epochs(
     """
     train = right_sized(train.select(FEATURES, F.col(label).cast("double").alias("label")))
     val = right_sized(val.select(FEATURES, F.col(label).cast("double").alias("label")))
-    # Saved epochs are reused only for the same training and validation sizes.
-    model_dir = f"{model_dir}/n{train.count()}-{val.count()}"
+    # Saved epochs are reused only for the same features and labels.
+    model_dir = f"{model_dir}/{rows_digest(train)}-{rows_digest(val)}"
     scaler_path = f"{model_dir}/scaler"
     if path_exists(spark, scaler_path):
         scaler = PipelineModel.load(scaler_path)
@@ -165,8 +173,8 @@ def cross_validate(
     ``results_dir/best``.
     """
     data = right_sized(clips.select(FEATURES, F.col(label).cast("double").alias("label"), "fold"))
-    # Recorded fits are reused only for the same clip count.
-    results_dir = f"{results_dir}/n{data.count()}"
+    # Recorded fits are reused only for the same features, labels and folds.
+    results_dir = f"{results_dir}/{rows_digest(data)}"
     res_path = f"{results_dir}/results"
 
     def pair_path(reg: float, fold: int) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.container import CHANNELS, HEADER_BYTES
-from .frames import MAX_FRAMES, decode_outcome
+from .frames import ALL_FRAMES, decode_outcome
 
 CLIPS = T.StructType([
     T.StructField("split", T.StringType()),
@@ -64,7 +64,7 @@ def stack_frames(frames: DataFrame, leading_blank: bool = False) -> DataFrame:
     return grouped.select("split", "filename", shape.alias("shape"), data.alias("data"))
 
 
-def clips_from_videos(probed: DataFrame, max_frames: int = MAX_FRAMES) -> DataFrame:
+def clips_from_videos(probed: DataFrame, max_frames: int = ALL_FRAMES) -> DataFrame:
     """The stacked tensor of every decodable video, read straight from its container row.
 
     Equal to ``stack_frames(decode_frames(probed))`` without the shuffle: the frame
@@ -184,7 +184,7 @@ def inverse_order(order: tuple[int, ...]) -> tuple[int, ...]:
 
 
 def build_clips(probed: DataFrame, kind: str = "mask", size: int | None = None,
-                leading_blank: bool = False, max_frames: int = MAX_FRAMES) -> DataFrame:
+                leading_blank: bool = False, max_frames: int = ALL_FRAMES) -> DataFrame:
     """Fused per-video clip builder: decode, find the outline, crop, segment, resize, stack.
 
     ``kind='mask'``: every frame is cropped with its own outline, segmented into a
@@ -270,7 +270,7 @@ MOTION = T.StructType([
 ])
 
 
-def motion_profile(probed: DataFrame, max_frames: int = MAX_FRAMES) -> DataFrame:
+def motion_profile(probed: DataFrame, max_frames: int = ALL_FRAMES) -> DataFrame:
     """Per decodable video with an outline in frame 0: how much its vessel mask moves.
 
     Every frame is cropped with frame 0's outline and segmented into the bright-region

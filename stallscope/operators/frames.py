@@ -21,6 +21,8 @@ from ..sources.container import CHANNELS, frame_array, landing_columns, latest_u
 
 # Frames decoded per video at most, in file order.
 MAX_FRAMES = 200
+# The container counts frames in 16 bits, so this bound keeps every frame.
+ALL_FRAMES = 2**16 - 1
 
 OUTLINES = T.StructType([
     T.StructField("split", T.StringType()),

@@ -63,7 +63,7 @@ def label_status(labels: DataFrame, catalogue: DataFrame) -> DataFrame:
     names = names.groupBy(NAME_KEY).agg(F.min("__cat").alias("__cat"))
     joined = summary.join(names, NAME_KEY, "left")
     status = (
-        F.when(F.col("has_conflict"), F.lit("conflict"))
+        F.when(F.col("has_conflict") | F.col("n_valued").between(1, F.col("n_lines") - 1), F.lit("conflict"))
         .when(F.col("n_valued") == 0, F.lit("null_label"))
         .when(F.col("__cat").isNull(), F.lit("unknown"))
         .otherwise(F.lit("clean"))

@@ -18,8 +18,6 @@ SAT_RANGE = (120, 255)
 VAL_RANGE = (150, 255)
 # Widening of the outline mask, in pixels, in both x and y (two 3 x 3 dilations).
 WIDEN = 2
-# Interior candidates covering at least this share of the frame are ignored.
-MAX_INTERIOR_SHARE = 5 / 6
 # Bright-region rules: grey strictly above the level, area strictly above the minimum.
 GREY_LEVEL = 90
 MIN_AREA = 50
@@ -119,9 +117,8 @@ class Outline:
 def find_outline(frame: np.ndarray, with_interior: bool = True) -> Outline:
     """Orange outline, its two-pixel widening, bounding box and interior region.
 
-    The interior is the smallest region enclosed by the widened mask (ignoring
-    regions covering at least 5/6 of the frame); there is none unless the widened
-    mask is one 8-connected piece enclosing at least one pixel.  With
+    The interior is everything that the widened mask encloses; there is none unless
+    the widened mask is one 8-connected piece enclosing at least one pixel.  With
     ``with_interior`` false only the mask and box are computed.
     """
     orange = orange_mask(frame)
@@ -138,12 +135,7 @@ def find_outline(frame: np.ndarray, with_interior: bool = True) -> Outline:
     if pieces == 1:
         holes, n = enclosed(wide)
         if n:
-            sizes = np.bincount(holes.ravel(), minlength=n + 1)[1:]
-            limit = MAX_INTERIOR_SHARE * wide.size
-            candidates = [i + 1 for i, s in enumerate(sizes) if 0 < s < limit]
-            if candidates:
-                smallest = min(candidates, key=lambda i: (sizes[i - 1], i))
-                interior = holes == smallest
+            interior = holes > 0
     return Outline(n_orange, wide, box, interior)
 
 

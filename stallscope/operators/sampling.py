@@ -158,17 +158,16 @@ def grouped_folds(
     group: str = "filename",
     pos: str = "pos",
     name: str = "fold",
-    bounds: Sequence[float] | None = None,
 ) -> DataFrame:
     """Folds in which all rows of one ``group`` value share a fold.
 
-    Groups are ranked by their first position and dealt to folds in snake order
-    (0..k-1, then k-1..0, ...).  Repeated groups interleave with single ones in a
-    balanced table, so the deal spreads them evenly, and every fold gets a group when
-    there are at least ``k``.
+    Groups are ranked by size, largest first, and dealt to folds in snake order
+    (0..k-1, then k-1..0, ...), so fold sizes differ by little more than one group's
+    rows, and every fold gets a group when there are at least ``k``.
     """
-    sizes = df.groupBy(group).agg(F.min(pos).alias("__first"))
-    ranked = with_ordinal(sizes, "__first", "__rank", bounds=bounds)
+    # One number orders groups by size, then by first position (which stays below 2**40).
+    order = (F.min(pos) - F.count(F.lit(1)) * F.lit(2**40)).alias("__order")
+    ranked = with_ordinal(df.groupBy(group).agg(order), "__order", "__rank")
     lap = F.floor(F.col("__rank") / k)
     within = F.pmod(F.col("__rank"), F.lit(k))
     snake = F.when(F.pmod(lap, F.lit(2)) == 0, within).otherwise(F.lit(k - 1) - within)

@@ -123,7 +123,7 @@ def write_submission_csv(spark: SparkSession, root: str) -> DataFrame:
     _report_misaligned(aligned, f"{out}/misaligned")
     labels = aligned.select("filename", decide("probs").alias("stalled"))
     write_label_csv(labels, f"{out}/labels_csv", order=catalogue_number("filename"))
-    return labels
+    return labels.orderBy(catalogue_number("filename"))
 
 
 def first_predicted_stalls(spark: SparkSession, root: str, n: int = 50) -> DataFrame:

@@ -21,7 +21,7 @@ from ..operators import frames as V
 from ..operators.assets import pending
 from ..operators.cohort import CAP_PROJECT_ORDER
 from ..operators.sampling import balance_cyclic, cap_per_group, checked_broadcast, slice_rows
-from ..session import job_dir
+from ..session import job_dir, materialise
 from ..sources import store as S
 from ..sources.container import latest_uploads
 from ..sources.tables import read_table
@@ -78,10 +78,16 @@ def ingest(spark: SparkSession, root: str, kept: DataFrame, split: str, cohort:
     types = {f.name: f.dataType for f in S.STORED.fields}
     kept = kept.select(*[F.col(c) if c in kept.columns else F.lit(None).cast(types[c]).alias(c) for c in META_COLUMNS])
     kept = kept.withColumn("cohort", F.lit(cohort))
-    done = S.outcomes(spark, store, cohort)
-    todo = kept.join(done.select("filename"), "filename", "left_anti")
+    # A reject is final only until a newer upload of its file lands.
+    uploads = read_table(spark, root, "raw_videos").groupBy("path").agg(F.max("modification_time").alias("uploaded"))
+    work = kept.withColumn("path", landing_path(split, "filename")).join(uploads, "path", "left").drop("path")
+    done = S.outcomes(spark, store, cohort).select("filename", "status", F.col("uploaded").alias("tried"))
+    newer = F.col("uploaded").isNotNull() & (F.col("tried").isNull() | (F.col("uploaded") > F.col("tried")))
+    todo = materialise(
+        work.join(done, "filename", "left").where(F.col("status").isNull() | ((F.col("status") == "rejected") & newer)).drop("status", "tried")
+    )
     S.append(process(spark, root, todo, split), store)
-    return kept.join(S.outcomes(spark, store, cohort), "filename")
+    return kept.join(S.outcomes(spark, store, cohort).drop("uploaded"), "filename")
 
 
 def cohort_work(spark: SparkSession, root: str, cohort: str, trial: bool = False) -> DataFrame:
@@ -166,7 +172,7 @@ def _stall_or_flowing() -> F.Column:
 def write_training_store(spark: SparkSession, root: str, path: str) -> None:
     """Every decodable catalogue video under ``landing/train/`` as a clip, partitioned by cohort."""
     probed = V.probe(read_table(spark, root, "raw_videos")).where(F.col("split") == "train")
-    clips = C.clips_from_videos(probed, max_frames=2**15)
+    clips = C.clips_from_videos(probed)
     meta = read_table(spark, root, "video_meta").select("filename", "vid_id", "project_id", "num_frames",
                                                         "crowd_score", "tier1")
     # Only the metadata of landed clips is joined, broadcast when its counted size allows.

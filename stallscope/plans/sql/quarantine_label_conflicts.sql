@@ -9,7 +9,7 @@ WITH lines AS (
     FROM video_meta GROUP BY 1
 ), st AS (
     SELECT agg.*, cat.filename AS cat_name,
-           CASE WHEN lo <> hi THEN 'conflict'
+           CASE WHEN lo <> hi OR n_valued BETWEEN 1 AND n_lines - 1 THEN 'conflict'
                 WHEN n_valued = 0 THEN 'null_label'
                 WHEN cat.filename IS NULL THEN 'unknown'
                 ELSE 'clean' END AS status

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
 from ..streaming.landing import landing_state, run_landing_stream
 from ..streaming.logs import run_log_stream, summary_state
 from .common import labelled_catalogue
@@ -32,10 +32,9 @@ def stream_dir(spark: SparkSession, name: str, source: str) -> str:
 
 def landing_videos(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
     """Stream the landing table (or the folder ``source``) and return one row per path seen."""
-    files = None if source else "raw_videos.parquet"
-    source = source or root
-    out = stream_dir(spark, "stream_landing_videos", f"{source}/{files or ''}")
-    run_landing_stream(spark, source, out, files)
+    source = source or table_path(root, "raw_videos")
+    out = stream_dir(spark, "stream_landing_videos", source)
+    run_landing_stream(spark, source, out)
     state = landing_state(spark, out)
     train = read_table(spark, root, "video_meta").select("filename", F.lit("train").alias("split"))
     test = read_table(spark, root, "test_meta").select("filename", F.lit("test").alias("split"))
@@ -65,8 +64,7 @@ def stall_labels_from_landing(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_epoch_summary(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
     """The per-epoch loss summary kept by streaming the training log."""
-    files = None if source else "train_steps.parquet"
-    source = source or root
-    out = stream_dir(spark, "stream_epoch_summary", f"{source}/{files or ''}")
-    run_log_stream(spark, source, out, files)
+    source = source or table_path(root, "train_steps")
+    out = stream_dir(spark, "stream_epoch_summary", source)
+    run_log_stream(spark, source, out)
     return summary_state(spark, out).select(*SUMMARY_COLUMNS)

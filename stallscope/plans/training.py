@@ -138,7 +138,7 @@ def grouped_training_folds(spark: SparkSession, root: str) -> DataFrame:
     """Folds of the balanced table in which every copy of a clip shares one fold."""
     rows, _, _ = training_folds_snapshot(spark, root)
     balanced = rows.select("pos", "filename")
-    return grouped_folds(balanced, 10, bounds=position_bounds(FoldSpec())).select("pos", "filename", "fold")
+    return grouped_folds(balanced, 10).select("pos", "filename", "fold")
 
 
 def exclude_bad_clips(spark: SparkSession, root: str) -> DataFrame:

@@ -58,8 +58,8 @@ def sample_times(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decoded_frames(spark: SparkSession, root: str) -> DataFrame:
-    """Frames of every decodable landing video, at most 200 per video."""
-    return V.decode_frames(probed_videos(spark, root))
+    """Frames of every decodable landing video, every one of them."""
+    return V.decode_frames(probed_videos(spark, root), V.ALL_FRAMES)
 
 
 def extract_frames(spark: SparkSession, root: str) -> DataFrame:

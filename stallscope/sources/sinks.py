@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 def write_label_csv(labels: DataFrame, path: str, order: Column | str) -> None:
     """Write ``labels`` as one CSV file with a header and no index, sorted by ``order``.
 
-    The sort runs in parallel over range partitions; only the final two-column rows
-    are funnelled into the single writer that one label file needs.
+    One label file needs one writer, so the two-column rows are sorted inside it; the
+    sort spills to disk when they outgrow memory.
     """
-    ordered = labels.orderBy(order).coalesce(1)
+    ordered = labels.repartition(1).sortWithinPartitions(order)
     ordered.write.mode("overwrite").option("header", True).option("nullValue", "").csv(path)
 
 

@@ -45,7 +45,8 @@ REJECTED = T.StructType([
 # One row per clip and run: the stored columns, the reject columns and the status.
 OUTCOMES = T.StructType(
     [f for f in STORED.fields if f.name != "cohort"]
-    + [T.StructField("stage", T.StringType()), T.StructField("reason", T.StringType())]
+    + [T.StructField("stage", T.StringType()), T.StructField("reason", T.StringType()),
+       T.StructField("uploaded", T.TimestampType())]
     + [T.StructField("cohort", T.StringType()), T.StructField("status", T.StringType())]
 )
 
@@ -81,7 +82,7 @@ def read_clips(spark: SparkSession, store: str, cohorts: list[str] | None = None
 
 
 def read_rejects(spark: SparkSession, store: str, cohorts: list[str] | None = None) -> DataFrame:
-    """Recorded rejects, pruned to ``cohorts``; empty when none exist."""
+    """Recorded rejects, one row for each attempt, pruned to ``cohorts``; empty when none exist."""
     df = _read(spark, store, "rejected", cohorts)
     if df is None:
         return spark.createDataFrame([], REJECTED)
@@ -89,16 +90,19 @@ def read_rejects(spark: SparkSession, store: str, cohorts: list[str] | None = No
 
 
 def outcomes(spark: SparkSession, store: str, cohort: str) -> DataFrame:
-    """Committed outcome per clip of ``cohort``: filename, status, reason, n_frames.
+    """Newest committed outcome per clip of ``cohort``: filename, status, reason, n_frames, uploaded.
+
+    ``uploaded`` is the upload time of the file that was tried, null for a missing one.
 
     Reads only key columns, never the tensors.
     """
     path = outcomes_path(store)
     if not path_exists(spark, path):
-        return spark.createDataFrame([], "filename string, status string, reason string, n_frames int")
+        return spark.createDataFrame([], "filename string, status string, reason string, n_frames int, uploaded timestamp")
     rows = spark.read.schema(OUTCOMES).parquet(path).where(F.col("cohort") == cohort)
     n_frames = F.when(F.col("status") == "stored", F.col("n_frames")).alias("n_frames")
-    return rows.select("filename", "status", "reason", n_frames)
+    newest = F.max(F.struct(F.col("status") == "stored", "uploaded", "status", "reason", n_frames)).alias("o")
+    return rows.groupBy("filename").agg(newest).select("filename", "o.status", "o.reason", "o.n_frames", "o.uploaded")
 
 
 def append(rows: DataFrame, store: str) -> None:

@@ -1,11 +1,9 @@
-"""The landing folder as a stream: every newly seen path is decoded exactly once.
-
-Two checkpointed queries read the same uploads.  A narrow one keeps the earliest
-upload time of every path in a streaming aggregation (it reads only path and time).
-The other drops repeated paths with ``dropDuplicates`` (Spark's state store remembers
-every path seen, so a re-upload or a restart never decodes a path again) and decodes
-the rest.  Both sinks write under their batch id with ``overwrite``, so a retried batch
-rewrites the same files; no batch rereads earlier output.
+"""The landing folder as a stream: the earliest upload of every path decides its outcome.
+
+Repeats are settled on (path, upload time) alone: each batch compares its uploads with what
+earlier batches recorded, and only the rows that are new or earlier are decoded, where they lie.
+File content is never shuffled.  A batch writes under its id with ``overwrite``, so a retried
+batch rewrites the same files.
 """
 
 from __future__ import annotations
@@ -15,25 +13,38 @@ from pyspark.sql import functions as F
 
 from ..operators import clips as C
 from ..operators import frames as V
+from ..operators.sampling import checked_broadcast
+from ..session import materialise, path_exists
 from ..sources.container import landing_columns
 from ..sources.tables import RAW_VIDEOS
 
 OUTCOME_COLUMNS = ["path", "status", "reason", "n_frames", "width", "height"]
+_OUTCOMES = (
+    "path string, modification_time timestamp, reason string, n_frames int, width int, height int, micro_batch long, status string"
+)
 
 
-def record_seen(seen: DataFrame, batch_id: int, out: str) -> None:
-    """Write the (path, earliest upload) pairs this batch changed."""
-    seen.write.mode("overwrite").parquet(f"{out}/seen/micro_batch={batch_id}")
+def recorded(spark: SparkSession, out: str) -> DataFrame:
+    """Outcome rows of all batches so far, without the clip tensors."""
+    path = f"{out}/outcomes"
+    return spark.read.schema(_OUTCOMES).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], _OUTCOMES)
 
 
 def process_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Decode the uploads of paths new to the stream, one row per path, and write the outcomes.
+    """Decode the uploads that are the earliest of their path so far, and write the outcomes.
 
     Outcomes are written once, partitioned by status: the decoded partition holds the
     clip tensors, the rejected one the reasons.
     """
-    probed = V.probe(batch.select("path", "modification_time", "length", "content"), already_latest=True)
-    built = C.build_clips(probed, "mask")
+    first = batch.groupBy("path").agg(F.min("modification_time").alias("modification_time"))
+    known = recorded(batch.sparkSession, out).where(F.col("micro_batch") < batch_id)
+    known = known.groupBy("path").agg(F.min("modification_time").alias("known"))
+    fresh = materialise(
+        first.join(known, "path", "left").where("known IS NULL OR modification_time < known").drop("known")
+    )
+    keys = checked_broadcast(fresh, fresh.count())
+    chosen = batch.select("path", "modification_time", "length", "content").join(keys, ["path", "modification_time"], "left_semi")
+    built = C.build_clips(V.probe(chosen, already_latest=True), "mask")
     path = F.concat(F.lit("landing/"), F.col("split"), F.lit("/"), F.col("filename"))
     decoded = F.col("status") == "built"
     built.select(
@@ -42,7 +53,7 @@ def process_batch(batch: DataFrame, batch_id: int, out: str) -> None:
         F.when(decoded, F.col("width")).alias("width"),
         F.when(decoded, F.col("height")).alias("height"),
         "shape", "data",
-    ).write.mode("overwrite").partitionBy("status").parquet(f"{out}/outcomes/micro_batch={batch_id}")
+    ).join(keys, "path").write.mode("overwrite").partitionBy("status").parquet(f"{out}/outcomes/micro_batch={batch_id}")
 
 
 def run_landing_stream(
@@ -66,30 +77,19 @@ def run_landing_uploads(stream: DataFrame, out: str) -> None:
     The stream can be the landing table's files or a folder of video files
     (``sources.landing.stream_landing_folder``).
     """
-    seen = stream.select("path", "modification_time").groupBy("path").agg(
-        F.min("modification_time").alias("first_seen")
-    )
-    seen_query = (
-        seen.writeStream.outputMode("update")
-        .foreachBatch(lambda df, i: record_seen(df, i, out))
-        .option("checkpointLocation", f"{out}/checkpoint-seen")
-        .trigger(availableNow=True)
-        .start()
-    )
-    decode_query = (
-        stream.dropDuplicates(["path"])
-        .writeStream.foreachBatch(lambda df, i: process_batch(df, i, out))
+    query = (
+        stream.writeStream.foreachBatch(lambda df, i: process_batch(df, i, out))
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
-    seen_query.awaitTermination()
-    decode_query.awaitTermination()
+    query.awaitTermination()
 
 
 def landing_state(spark: SparkSession, out: str) -> DataFrame:
     """One row per path seen so far: first_seen, split, filename and its decode outcome."""
-    seen = spark.read.parquet(f"{out}/seen").groupBy("path").agg(F.min("first_seen").alias("first_seen"))
-    # Each path reaches decoding once; a retried batch rewrote its own folder.
-    outcome = spark.read.parquet(f"{out}/outcomes").select(*OUTCOME_COLUMNS)
-    return seen.join(outcome, "path", "left").select("path", *landing_columns("path"), "first_seen", *OUTCOME_COLUMNS[1:])
+    earliest = F.min(F.struct("modification_time", *OUTCOME_COLUMNS[1:])).alias("o")
+    seen = recorded(spark, out).groupBy("path").agg(earliest)
+    return seen.select(
+        "path", *landing_columns("path"), F.col("o.modification_time").alias("first_seen"), *[f"o.{c}" for c in OUTCOME_COLUMNS[1:]]
+    )

@@ -67,7 +67,7 @@ def test_grouped_folds_keep_copies_together(spark, odd):
         assert {next(iter(f)) for f in folds_of.values()} == set(range(10))
     sizes = [sum(r.fold == f for r in rows) for f in range(10)]
     biggest_group = max(sum(r.filename == name for r in rows) for name in folds_of)
-    assert max(sizes) - min(sizes) <= biggest_group + len(rows) // 10
+    assert max(sizes) - min(sizes) <= biggest_group
 
 
 def test_holdout_split_is_exact_and_independent_of_partitioning(spark, odd):

@@ -199,10 +199,10 @@ def _brute_regions(frame: np.ndarray) -> list[tuple]:
         return []
     outside = {(x, y) for y in range(h) for x in range(w)} - wide
     holes = [c for c in components(outside, four)
-             if not any(x in (0, w - 1) or y in (0, h - 1) for x, y in c) and len(c) < 5 / 6 * w * h]
+             if not any(x in (0, w - 1) or y in (0, h - 1) for x, y in c)]
     if not holes:
         return []
-    interior = set(min(holes, key=len))
+    interior = set().union(*holes)
     xmin, ymin = min(x for x, _ in wide), min(y for _, y in wide)
     xmax, ymax = max(x for x, _ in wide), max(y for _, y in wide)
     bright = set()

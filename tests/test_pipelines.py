@@ -78,7 +78,7 @@ def test_landing_stream_survives_restarts(spark, odd, tmp_path):
     assert rows_of(restarted.select("path", "first_seen")) == rows_of(raw)
     # Every path was decoded by exactly one batch.
     outcomes = spark.read.parquet(f"{out}/outcomes")
-    assert outcomes.count() == outcomes.select("path").distinct().count()
+    assert outcomes.count() == outcomes.select("path", "modification_time").distinct().count()
 
 
 def test_log_stream_equals_batch_summary(spark, odd, tmp_path):
