@@ -76,7 +76,7 @@ def test_landing_stream_survives_restarts(spark, odd, tmp_path):
     assert rows_of(restarted) == rows_of(landing_state(spark, once))
     raw = read_table(spark, odd, "raw_videos").groupBy("path").agg(F.min("modification_time").alias("first_seen"))
     assert rows_of(restarted.select("path", "first_seen")) == rows_of(raw)
-    # Every path was decoded by exactly one batch.
+    # Every upload was decoded by at most one batch.
     outcomes = spark.read.parquet(f"{out}/outcomes")
     assert outcomes.count() == outcomes.select("path", "modification_time").distinct().count()
 
