@@ -30,9 +30,14 @@ def stream_dir(spark: SparkSession, name: str, source: str) -> str:
     return f"{shared_dir(spark, name)}/{hashlib.md5(source.rstrip('/').encode()).hexdigest()[:16]}"
 
 
+def table_files(root: str, name: str) -> str:
+    """Pattern for table ``name``, be it one file or a folder of them; a stream's plain path must be a folder."""
+    return f"{table_path(root, name)[:-1]}[t]"
+
+
 def landing_videos(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
     """Stream the landing table (or the folder ``source``) and return one row per path seen."""
-    source = source or table_path(root, "raw_videos")
+    source = source or table_files(root, "raw_videos")
     out = stream_dir(spark, "stream_landing_videos", source)
     run_landing_stream(spark, source, out)
     state = landing_state(spark, out)
@@ -64,7 +69,7 @@ def stall_labels_from_landing(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_epoch_summary(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
     """The per-epoch loss summary kept by streaming the training log."""
-    source = source or table_path(root, "train_steps")
+    source = source or table_files(root, "train_steps")
     out = stream_dir(spark, "stream_epoch_summary", source)
     run_log_stream(spark, source, out)
     return summary_state(spark, out).select(*SUMMARY_COLUMNS)
