@@ -8,9 +8,11 @@ signatures agree in a slot with the probability Jaccard similarity of their text
 Equal texts are one node from the start, however many copies there are.  Nodes that share a band of
 their signatures are candidates.  No bucket is ever expanded into pairs: its leader is the node that
 shares most bands with others, which is the likeliest original of a group of edited copies, and each
-node is compared with one leader.  Linked nodes become a class; then each class sends one delegate
-to every bucket where another class is left, another one each time, until a round finds no new link.  A link needs an exact
-similarity of the shingle sets of at least the threshold.
+node is compared with one leader.  Linked nodes become a class; then each class sends one delegate to
+every bucket where another class is left.  Later turns narrow the buckets to texts that share two bands,
+other ones each turn, so that texts with no more than a common passage no longer hide each other, and
+change leaders and delegates.  The search ends after several such turns without a new link.  A link
+needs an exact similarity of the shingle sets of at least the threshold.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from .corpus import map_batches, read_documents, saved
 
 WINDOW = 5
 BANDS, ROWS = 24, 4
+#: Turns over narrowed buckets that must find no new link before the search ends.
+QUIET_TURNS = 2
 #: Bits of the filter that tells which texts are candidates; a fuller one only lets more texts through.
 FILTER_BITS = 1 << 27
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -151,27 +155,51 @@ def _follow(parents: DataFrame) -> DataFrame:
         parents = parents.select("root", "to")
 
 
-def link_classes(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _one_link_each(links: DataFrame) -> DataFrame:
+    """The same classes from one link per root: a root with several ends ties them to the greatest of these."""
+    while True:
+        best = links.groupBy("root").agg(F.max("to").alias("best"), F.count("*").alias("n"))
+        if best.where("n > 1").isEmpty():
+            return best.select("root", F.col("best").alias("to"))
+        tied = F.array(F.struct("root", F.col("best").alias("to")), F.struct(F.col("to").alias("root"), F.col("best").alias("to")))
+        links = saved(links.join(best, "root").select(F.inline(tied)).where("root < to").distinct(), "links")
+
+
+def _narrow_buckets(roots: DataFrame, sketches: DataFrame, turn: int) -> DataFrame:
+    """``bucket``, ``node`` and ``root``, where nodes of one bucket share two bands, other pairs of bands each turn."""
+    step = 1 + turn % (BANDS - 1)
+    pairs = F.array(*(F.xxhash64(F.col("bands")[i], F.col("bands")[(i + step) % BANDS], F.lit(i)) for i in range(BANDS)))
+    return roots.join(sketches, "node").select("node", "root", F.explode(pairs).alias("bucket"))
+
+
+def link_classes(members: DataFrame, sketches: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """``node`` and ``root`` of every node of ``members`` (``bucket``, ``node``, ``shared``: candidates of the node)."""
     roots = members.select("node", F.struct("shared", "node").cast(_ROOT).alias("root")).distinct()
-    turn = 0
-    while True:
-        current = members.join(roots, "node")
-        rank = -F.col("shared") if turn < 2 else F.xxhash64("node", "bucket", F.lit(turn))
+    turn = quiet = 0
+    while quiet < QUIET_TURNS:
+        if turn < 2:
+            current, rank, order = members.join(roots, "node"), -F.col("shared"), F.lit(0)
+        else:
+            current = _narrow_buckets(roots, sketches, turn - 2)
+            rank, order = F.xxhash64("node", "bucket"), F.xxhash64("root", "bucket")
         delegates = current.groupBy("bucket", "root").agg(F.min(F.struct(rank, "node"))["node"].alias("a"))
-        leaders = delegates.groupBy("bucket").agg(F.max(F.struct("root", "a")).alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n")
+        leaders = delegates.groupBy("bucket").agg(F.max(F.struct(order.alias("order"), "root", "a")).alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n")
         facing = delegates.join(leaders, "bucket").where("root <> lead.root")
         if turn:
-            pairs = facing.select("root", F.col("lead.root").alias("to"), "a", F.col("lead.a").alias("b")).distinct()
+            up = F.col("root") < F.col("lead.root")
+            ends = [F.when(up, F.col(x)).otherwise(F.col(y)) for x, y in (("root", "lead.root"), ("lead.root", "root"), ("a", "lead.a"), ("lead.a", "a"))]
+            pairs = facing.select(*(end.alias(name) for end, name in zip(ends, ("root", "to", "a", "b")))).distinct()
         else:
             pairs = facing.groupBy("root").agg(F.max("lead").alias("lead"), F.max("a").alias("a")).select("root", F.col("lead.root").alias("to"), "a", F.col("lead.a").alias("b"))
-        links = _verified(saved(pairs, "pairs"), sets, threshold).groupBy("root").agg(F.max("to").alias("to"))
-        links = saved(links, "links")
+        links = saved(_verified(saved(pairs, "pairs"), sets, threshold).distinct(), "links")
         if links.isEmpty():
-            return roots.select("node", F.col("root.node").alias("root"))
-        ends = _follow(links).withColumnRenamed("root", "old")
-        roots = saved(roots.join(ends, F.col("root") == F.col("old"), "left").select("node", F.coalesce("to", "root").alias("root")), "roots")
+            quiet += turn > 1
+        else:
+            quiet = 0
+            ends = _follow(_one_link_each(links)).withColumnRenamed("root", "old")
+            roots = saved(roots.join(ends, F.col("root") == F.col("old"), "left").select("node", F.coalesce("to", "root").alias("root")), "roots")
         turn += 1
+    return roots.select("node", F.col("root.node").alias("root"))
 
 
 def duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = 0.8) -> DataFrame:
@@ -189,7 +217,7 @@ def duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: s
     candidates = members.groupBy("node").agg(F.sum("members").alias("shared"))
     members = saved(members.select("bucket", "node").join(candidates, "node"), "members")
     sets = saved(_shingle_sets(texts, members), "shingle-sets")
-    roots = link_classes(members, sets, threshold)
+    roots = link_classes(members, sketches, sets, threshold)
     return _label(docs.select(F.col(id_column), node_of(text_column).alias("node")), roots, id_column)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 import re
 from collections import Counter
 
@@ -153,6 +154,28 @@ def test_near_duplicates(docs, nothing):
     assert near_dedup.duplicate_classes(nothing).count() == 0
 
 
+def test_near_duplicate_classes_equal_those_of_all_pairs(spark):
+    """Families of edited copies that all carry one long common passage, and chains of small edits."""
+    chance, common = random.Random(5), [f"common{i}" for i in range(60)]
+    texts = []
+    for family in range(25):
+        own = [f"f{family}w{i}" for i in range(90)]
+        for _ in range(8):
+            texts.append(common + own)
+            own = [*own]
+            own[chance.randrange(90)] = f"new{len(texts)}"
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    least = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            both = len(sets[i] & sets[j])
+            if both >= 0.8 * (len(sets[i]) + len(sets[j]) - both):
+                low, high = sorted((least[i], least[j]))
+                least = [low if x == high else x for x in least]
+    rows = by_id(near_dedup.duplicate_classes(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")))
+    assert [rows[i].class_id for i in range(len(texts))] == least
+
+
 def test_quality_classifier_on_held_out_texts(spark, docs, nothing):
     clean = [" ".join(f"w{(i * 7 + k) % 301}" for k in range(60 + i)) for i in range(60)]
     noisy = [t.replace(" ", "### ") for t in clean]
