@@ -73,3 +73,10 @@ def argmax_hit(label: str | Column, p: str | Column) -> Column:
     label, p = _col(label), _col(p)
     predicted = F.when(F.get(p, 1) > F.get(p, 0), F.lit(1)).otherwise(F.lit(0))
     return (predicted == label).cast("double")
+
+
+def matthews(tp: str, fp: str, fn: str, tn: str) -> Column:
+    """Matthews correlation of the error counts in four columns; 0 when a margin is empty."""
+    a, b, c, d = (F.col(x).cast("double") for x in (tp, fp, fn, tn))
+    root = F.sqrt((a + b) * (a + c) * (d + b) * (d + c))
+    return F.when(root == 0, F.lit(0.0)).otherwise((a * d - b * c) / root)

@@ -9,7 +9,8 @@ video's frames all live in its own row.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.container import CHANNELS, HEADER_BYTES
+from . import pixels as P
 from .frames import ALL_FRAMES, decode_outcome
 
 CLIPS = T.StructType([
@@ -184,7 +186,7 @@ def inverse_order(order: tuple[int, ...]) -> tuple[int, ...]:
 
 
 def build_clips(probed: DataFrame, kind: str = "mask", size: int | None = None,
-                leading_blank: bool = False, max_frames: int = ALL_FRAMES) -> DataFrame:
+                leading_blank: bool = False, max_frames: int = ALL_FRAMES, closed: bool = False) -> DataFrame:
     """Fused per-video clip builder: decode, find the outline, crop, segment, resize, stack.
 
     ``kind='mask'``: every frame is cropped with its own outline, segmented into a
@@ -193,7 +195,8 @@ def build_clips(probed: DataFrame, kind: str = "mask", size: int | None = None,
     is resized to ``size`` (150), giving ``[T, size, size, 3]``.
     One row per probed video: ``status`` built or rejected, with ``reason`` corrupt,
     no_frames or no_outline (a frame, or frame 0 for colour, has no orange pixel), and
-    the source ``n_frames``, ``width`` and ``height`` of built clips.
+    the source ``n_frames``, ``width`` and ``height`` of built clips.  With ``closed`` an
+    outline that encloses nothing counts as none.
     Each video is handled inside its own row, so pixels are never shuffled.
     """
     from ..session import prepare_python_stages
@@ -209,8 +212,6 @@ def build_clips(probed: DataFrame, kind: str = "mask", size: int | None = None,
         import pyarrow as pa
         from pyspark.sql.pandas.types import to_arrow_schema
 
-        from .pixels import crop_roi, find_outline, resize_bilinear, vessel_mask
-
         arrow = to_arrow_schema(BUILT)
         for batch in batches:
             d = batch.to_pydict()
@@ -224,8 +225,7 @@ def build_clips(probed: DataFrame, kind: str = "mask", size: int | None = None,
                     n = min(d["frames"][i], max_frames)
                     video = np.frombuffer(d["content"][i], dtype=np.uint8, count=n * h * w * CHANNELS,
                                           offset=HEADER_BYTES).reshape(n, h, w, CHANNELS)
-                    tensor = _build(video, kind, size, leading_blank, find_outline, crop_roi, vessel_mask,
-                                    resize_bilinear)
+                    tensor = clip_tensor(video, kind, size, leading_blank, closed)
                     if tensor is None:
                         row["reason"] = "no_outline"
                     else:
@@ -238,27 +238,20 @@ def build_clips(probed: DataFrame, kind: str = "mask", size: int | None = None,
     return rows.select(*cols).mapInArrow(run, BUILT)
 
 
-def _build(video, kind, size, leading_blank, find_outline, crop_roi, vessel_mask, resize_bilinear):
+def clip_tensor(
+    video: Sequence[np.ndarray], kind: str, size: int, leading_blank: bool = False, closed: bool = False
+) -> np.ndarray | None:
     """The clip tensor of one decoded video, or None when an outline is missing."""
     frames = []
-    if kind == "colour":
-        o = find_outline(video[0])
-        if o.box is None:
+    outlines = P.outlines(video) if kind == "mask" else repeat(P.find_outline(video[0]))
+    for frame, own in zip(video, outlines):
+        if own.box is None or closed and own.interior is None:
             return None
-        for f in video:
-            frames.append(resize_bilinear(crop_roi(f, o), size, size))
-        channels = CHANNELS
-    else:
-        for f in video:
-            o = find_outline(f)
-            if o.box is None:
-                return None
-            frames.append(resize_bilinear(vessel_mask(crop_roi(f, o)), size, size))
-        channels = 1
+        image = P.crop_roi(frame, own)
+        frames.append(P.resize_bilinear(P.vessel_mask(image) if kind == "mask" else image, size, size))
     if leading_blank:
-        frames.insert(0, np.zeros((size, size) if channels == 1 else (size, size, channels), dtype=np.uint8))
-    return np.stack(frames).reshape(len(frames), size, size, channels)
-
+        frames.insert(0, np.zeros_like(frames[0]))
+    return np.stack(frames).reshape(len(frames), size, size, 1 if kind == "mask" else CHANNELS)
 
 
 MOTION = T.StructType([

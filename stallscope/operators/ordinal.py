@@ -100,3 +100,21 @@ def with_ordinal(
     return out.withColumn(name, (F.col("__offset") + F.col("__rn") - 1).cast("long")).drop(
         _RANGE, "__rn", "__offset"
     )
+
+
+def running_totals(
+    df: DataFrame, order: Sequence[Column], values: Sequence[str], part: Column, by: Sequence[str] = ()
+) -> DataFrame:
+    """``df`` with each of ``values`` replaced by its sum so far in ``order``, this row included.
+
+    ``part`` is a number of few distinct values that never falls along the order.  Totals of whole
+    parts are added up in a small table, so no task sorts more than one part of one group.
+    """
+    rows = df.withColumn("__part", part)
+    sums = rows.groupBy(*by, "__part").agg(*[F.sum(v).alias(f"__{v}") for v in values])
+    before = Window.partitionBy(*by).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = sums.select(*by, "__part", *[F.coalesce(F.sum(f"__{v}").over(before), F.lit(0)).alias(f"__{v}") for v in values])
+    inside = Window.partitionBy(*by, "__part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = rows.withColumns({v: F.sum(v).over(inside) for v in values})
+    joined = within.join(earlier, [*by, "__part"])
+    return joined.select(*[(F.col(c) + F.col(f"__{c}")).alias(c) if c in values else F.col(c) for c in df.columns])

@@ -8,6 +8,7 @@ stored (RGB) channel order.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -121,7 +122,21 @@ def find_outline(frame: np.ndarray, with_interior: bool = True) -> Outline:
     the widened mask is one 8-connected piece enclosing at least one pixel.  With
     ``with_interior`` false only the mask and box are computed.
     """
-    orange = orange_mask(frame)
+    return outline_of(orange_mask(frame), with_interior)
+
+
+def outlines(frames: Iterable[np.ndarray]) -> Iterator[Outline]:
+    """The outline of each frame; neighbours with the same orange pixels share one."""
+    last, outline = None, None
+    for frame in frames:
+        orange = orange_mask(frame)
+        if last is None or not np.array_equal(orange, last):
+            last, outline = orange, outline_of(orange)
+        yield outline
+
+
+def outline_of(orange: np.ndarray, with_interior: bool = True) -> Outline:
+    """The outline that the ``orange`` pixels draw."""
     n_orange = int(orange.sum())
     if n_orange == 0:
         return Outline(0, orange, None, None)

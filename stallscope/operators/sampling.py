@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .ordinal import with_ordinal
+from .ordinal import running_totals, with_ordinal
 
 # Largest side, in rows, that a join may broadcast after its size has been counted.
 BROADCAST_ROWS = 2_000_000
@@ -197,6 +197,21 @@ def holdout_split(
     return ranked.withColumn(name, F.when(F.col("__r") < n_val, "val").otherwise("train")).drop("__h", "__r")
 
 
+def grouped_holdout(df: DataFrame, share: tuple[int, int], seed: int, group: str, n_rows: int, name: str = "split") -> DataFrame:
+    """Mark about ``share`` (a fraction) of the ``n_rows`` rows ``val``, all rows of a ``group`` value alike.
+
+    Groups are held out in a seeded hash order until the share is reached, so the count is over it
+    by less than the rows of one group.
+    """
+    over, under = share
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("__n")).withColumn("__h", hash_order(seed, group))
+    sizes = sizes.withColumn("__own", F.col("__n"))
+    # The top ten bits of the hash cut its order into 1,024 parts.
+    so_far = running_totals(sizes, [F.col("__h"), F.col(group)], ["__n"], F.shiftright("__h", 54))
+    held = (F.col("__n") - F.col("__own")) * under < n_rows * over
+    return df.join(so_far.select(group, F.when(held, "val").otherwise("train").alias(name)), group)
+
+
 def epoch_orders(df: DataFrame, seed: int, epochs: Sequence[int], key: str = "pos", name: str = "order") -> DataFrame:
     """One permutation of ``key`` per epoch, a function of seed, epoch and key only."""
     rows = df.select(key, F.explode(F.array(*[F.lit(int(e)) for e in epochs])).alias("epoch"))

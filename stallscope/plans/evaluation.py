@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ..functions import losses
 from ..functions.keys import catalogue_number
 from ..functions.targets import decide, one_hot
+from ..operators.ordinal import running_totals
 from ..sources.sinks import write_label_csv
 from ..sources.tables import read_table
-from ..session import job_dir
+from ..session import job_dir, materialise
 from .common import labelled_catalogue
 from .logs import best_epochs, rate_at
 
@@ -67,6 +68,27 @@ def accuracy(spark: SparkSession, root: str) -> DataFrame:
     return run_accuracy(validation_rows(spark, root))
 
 
+def threshold_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and possible stall threshold: error counts and Matthews correlation, the best one marked.
+
+    Among equal correlations the highest threshold is the best.
+    """
+    rows = validation_rows(spark, root).select("run", F.get("probs", 1).alias("threshold"), "stalled")
+    per = rows.groupBy("run", "threshold").agg(
+        F.count_if(F.col("stalled") == 1).alias("tp"), F.count_if(F.col("stalled") != 1).alias("fp")
+    )
+    per = materialise(per)
+    part = -F.floor(F.least(F.greatest(F.col("threshold"), F.lit(0.0)), F.lit(1.0)) * 1024)
+    called = running_totals(per, [F.col("threshold").desc()], ["tp", "fp"], part, by=["run"])
+    totals = per.groupBy("run").agg(F.sum("tp").alias("__stalled"), F.sum("fp").alias("__flowing"))
+    counts = called.join(totals, "run").select(
+        "run", "threshold", "tp", "fp", (F.col("__stalled") - F.col("tp")).alias("fn"), (F.col("__flowing") - F.col("fp")).alias("tn")
+    )
+    curve = counts.withColumn("mcc", losses.matthews("tp", "fp", "fn", "tn"))
+    best = curve.groupBy("run").agg(F.max(F.struct("mcc", "threshold"))["threshold"].alias("__best"))
+    return curve.join(best, "run").withColumn("is_best", F.col("threshold") == F.col("__best")).drop("__best")
+
+
 def best_run_report(spark: SparkSession, root: str) -> DataFrame:
     """Per configured run: settings, best validation epoch and loss, its rate, accuracy."""
     configs = read_table(spark, root, "run_configs")

@@ -3,8 +3,8 @@
 An ingest run: select the cohort, drop clips already finished in the store listing,
 cap per project (or take the trial slice), skip clips this store has already committed,
 fetch each remaining clip's latest landing file, build its mask clip, and append the
-outcomes (clip tensors and rejects) to the store in one write.  The result lists every kept clip with its committed outcome, so a
-rerun after a stop decodes only what is missing and never stores a clip twice.
+outcomes (clip tensors and rejects) to the store in one write.  The result lists every
+kept clip with its committed outcome, so a rerun after a stop decodes only what is missing and never stores a clip twice.
 
 Pixels never shuffle: the narrow work list is broadcast (after a size check) against
 the landing scan, and each video is decoded and segmented inside its own row.
@@ -12,6 +12,8 @@ the landing scan, and each video is decoded and segmented inside its own row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +21,15 @@ from ..functions.keys import landing_path
 from ..operators import clips as C
 from ..operators import frames as V
 from ..operators.assets import pending
-from ..operators.cohort import CAP_PROJECT_ORDER
+from ..operators.cohort import CAP_PROJECT_ORDER, select_cohort
+from ..operators.decoders import Decoded, build_decoded_clips
+from ..operators.labels import attach_labels
 from ..operators.sampling import balance_cyclic, cap_per_group, checked_broadcast, slice_rows
 from ..session import job_dir, materialise
 from ..sources import store as S
 from ..sources.container import latest_uploads
-from ..sources.tables import read_table
+from ..sources.settings import read_settings
+from ..sources.tables import STALL_LABELS, VIDEO_META, read_manifest_csv, read_table
 from .common import training_cohorts, vid_bounds
 
 PER_PROJECT_CAP = 3500
@@ -32,15 +37,14 @@ TRIAL_ROWS = 100
 META_COLUMNS = ["filename", "vid_id", "project_id", "num_frames", "crowd_score", "tier1", "stalled"]
 
 
-def fetch_videos(spark: SparkSession, root: str, work: DataFrame, split: str) -> DataFrame:
-    """The latest landing upload of every clip in ``work`` (filename), with ``found``.
+def fetch_videos(videos: DataFrame, work: DataFrame, split: str) -> DataFrame:
+    """The latest upload in the landing table ``videos`` of every clip in ``work`` (filename).
 
     Only the narrow (path, time) listing is aggregated; the work list is broadcast when
     its counted size allows, so file content is read in place and never shuffled.
     Clips without a file come from an anti-join of names only.
     Columns: filename, found, path, modification_time, length, content.
     """
-    videos = read_table(spark, root, "raw_videos")
     wanted = work.select("filename", landing_path(split, "filename").alias("path"))
     side = checked_broadcast(wanted, wanted.count())
     matched = latest_uploads(videos.join(side.select("path"), "path", "left_semi"))
@@ -54,9 +58,9 @@ def fetch_videos(spark: SparkSession, root: str, work: DataFrame, split: str) ->
     return hit.unionByName(missing)
 
 
-def process(spark: SparkSession, root: str, todo: DataFrame, split: str) -> DataFrame:
+def process(videos: DataFrame, todo: DataFrame, split: str) -> DataFrame:
     """Outcome per clip of ``todo`` (with metadata): stored with its mask clip, or rejected."""
-    fetched = fetch_videos(spark, root, todo.select("filename"), split)
+    fetched = fetch_videos(videos, todo.select("filename"), split)
     missing = fetched.where(~F.col("found")).select(
         "filename", F.lit("rejected").alias("status"), F.lit("fetch").alias("stage"), F.lit("missing").alias("reason"),
         F.lit(None).cast("int").alias("n_frames"), F.lit(None).cast("array<int>").alias("shape"),
@@ -73,20 +77,21 @@ def process(spark: SparkSession, root: str, todo: DataFrame, split: str) -> Data
     return missing.unionByName(built).join(meta, "filename")
 
 
-def ingest(spark: SparkSession, root: str, kept: DataFrame, split: str, cohort: str, store: str) -> DataFrame:
+def ingest(videos: DataFrame, kept: DataFrame, split: str, cohort: str, store: str) -> DataFrame:
     """Store every kept clip of ``cohort`` once; return each kept clip's committed outcome."""
+    spark = kept.sparkSession
     types = {f.name: f.dataType for f in S.STORED.fields}
     kept = kept.select(*[F.col(c) if c in kept.columns else F.lit(None).cast(types[c]).alias(c) for c in META_COLUMNS])
     kept = kept.withColumn("cohort", F.lit(cohort))
     # A reject is final only until a newer upload of its file lands.
-    uploads = read_table(spark, root, "raw_videos").groupBy("path").agg(F.max("modification_time").alias("uploaded"))
+    uploads = videos.groupBy("path").agg(F.max("modification_time").alias("uploaded"))
     work = kept.withColumn("path", landing_path(split, "filename")).join(uploads, "path", "left").drop("path")
     done = S.outcomes(spark, store, cohort).select("filename", "status", F.col("uploaded").alias("tried"))
     newer = F.col("uploaded").isNotNull() & (F.col("tried").isNull() | (F.col("uploaded") > F.col("tried")))
     todo = materialise(
         work.join(done, "filename", "left").where(F.col("status").isNull() | ((F.col("status") == "rejected") & newer)).drop("status", "tried")
     )
-    S.append(process(spark, root, todo, split), store)
+    S.append(process(videos, todo, split), store)
     return kept.join(S.outcomes(spark, store, cohort).drop("uploaded"), "filename")
 
 
@@ -109,13 +114,13 @@ def _report(result: DataFrame) -> DataFrame:
 def ingest_flowing_clips(spark: SparkSession, root: str) -> DataFrame:
     """Resumable ingest of the flowing cohort, capped at 3500 clips per project."""
     work = cohort_work(spark, root, "flowing")
-    return _report(ingest(spark, root, work, "train", "flowing", S.store_for(spark, root)))
+    return _report(ingest(read_table(spark, root, "raw_videos"), work, "train", "flowing", S.store_for(spark, root)))
 
 
 def ingest_stalled_clips(spark: SparkSession, root: str) -> DataFrame:
     """Resumable ingest of the stalled cohort, capped at 3500 clips per project."""
     work = cohort_work(spark, root, "stall")
-    return _report(ingest(spark, root, work, "train", "stall", S.store_for(spark, root)))
+    return _report(ingest(read_table(spark, root, "raw_videos"), work, "train", "stall", S.store_for(spark, root)))
 
 
 def ingest_trial_clips(spark: SparkSession, root: str) -> DataFrame:
@@ -125,7 +130,7 @@ def ingest_trial_clips(spark: SparkSession, root: str) -> DataFrame:
     """
     work = cohort_work(spark, root, "flowing", trial=True)
     store = S.store_for(spark, root) + "-trial"
-    return _report(ingest(spark, root, work, "train", "flowing", store))
+    return _report(ingest(read_table(spark, root, "raw_videos"), work, "train", "flowing", store))
 
 
 def ingest_test_clips(spark: SparkSession, root: str) -> DataFrame:
@@ -133,10 +138,41 @@ def ingest_test_clips(spark: SparkSession, root: str) -> DataFrame:
     test = read_table(spark, root, "test_meta").select("filename", "project_id", "num_frames")
     listing = read_table(spark, root, "finished_clips").select("path")
     work = pending(test, listing, "test")
-    result = ingest(spark, root, work, "test", "test", S.store_for(spark, root))
+    result = ingest(read_table(spark, root, "raw_videos"), work, "test", "test", S.store_for(spark, root))
     return result.select("filename", "project_id", "status", "reason", "n_frames")
 
 
+def ingest_from_settings(
+    settings: str, catalogue: str, labels: str, listing: DataFrame, videos: DataFrame, store: str, cohort: str = "flowing"
+) -> DataFrame:
+    """Resumable ingest of the cohort that a settings file defines, from CSV files of clips and labels.
+
+    ``listing`` names tensors that other stores hold already and ``videos`` is the landing
+    table.  The per-project cap applies unless the settings give a row limit.
+    """
+    spark = videos.sparkSession
+    spec, limit = read_settings(spark, settings, cohort)
+    clips = attach_labels(read_manifest_csv(spark, catalogue, VIDEO_META), read_manifest_csv(spark, labels, STALL_LABELS))
+    remaining = materialise(pending(select_cohort(clips, spec), listing, cohort))
+    if limit:
+        kept = slice_rows(remaining, *limit, "vid_id").drop("pos")
+    else:
+        kept = cap_per_group(remaining, "project_id", PER_PROJECT_CAP, "vid_id", groups=CAP_PROJECT_ORDER)
+    done = ingest(videos, kept, "train", cohort, store)
+    return done.select("vid_id", "filename", "project_id", "status", "reason", "n_frames")
+
+
+def ingest_user_videos(videos: DataFrame, decode: Callable[[bytes], Decoded], store: str) -> DataFrame:
+    """Clips of the latest uploads in ``videos``, whose files only ``decode`` can read.
+
+    Stored clips and rejects go to the new table ``store``, partitioned by status, in one write.
+    """
+    rows = build_decoded_clips(latest_uploads(videos), decode)
+    rows.write.option("compression", "zstd").partitionBy("status").parquet(store)
+    back = videos.sparkSession.read.schema(rows.schema).parquet(store)
+    return back.select("path", "status", "reason", "width", "height", "n_frames", "mean_pixel")
+
+
 def reject_summary(spark: SparkSession, root: str) -> DataFrame:
     """Clips per ingest cohort and outcome (stored or the reject reason)."""
     parts = [
@@ -153,7 +189,7 @@ def fetch_cohort_videos(spark: SparkSession, root: str) -> DataFrame:
     """Video bytes of every tier1 clip of the hot project A; clips without a file are rejects."""
     meta = read_table(spark, root, "video_meta").select("filename", "vid_id", "project_id", "tier1")
     work = meta.where(F.col("tier1") & (F.col("project_id") == "A")).select("filename", "vid_id")
-    fetched = fetch_videos(spark, root, work.select("filename"), "train")
+    fetched = fetch_videos(read_table(spark, root, "raw_videos"), work.select("filename"), "train")
     out = job_dir(spark, "fetch_cohort_videos")
     keys = checked_broadcast(work, work.count())
     result = fetched.join(keys, "filename").select("filename", "vid_id", "found", "length", "content")

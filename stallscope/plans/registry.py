@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import assets, catalogue, evaluation, ingest, logs, models, streams, training, videos
+from . import assets, catalogue, evaluation, ingest, landed, logs, models, streams, training, videos
 
 QUERIES = {
     "build_training_folds": training.build_training_folds,
@@ -43,6 +43,7 @@ QUERIES = {
     "ingest_progress": assets.ingest_progress,
     "orphan_assets": assets.orphan_assets,
     "build_holdout_split": assets.build_holdout_split,
+    "leak_free_holdout": assets.leak_free_holdout,
     "resolve_training_log": logs.resolve_training_log,
     "epoch_summary": logs.epoch_summary,
     "running_loss": logs.running_loss,
@@ -53,6 +54,7 @@ QUERIES = {
     "categorical_cross_entropy": evaluation.categorical_cross_entropy,
     "focal_loss": evaluation.focal_loss,
     "accuracy": evaluation.accuracy,
+    "threshold_curve": evaluation.threshold_curve,
     "best_run_report": evaluation.best_run_report,
     "decide_labels": evaluation.decide_labels,
     "align_predictions": evaluation.align_predictions,
@@ -93,6 +95,10 @@ QUERIES = {
     "cross_validate_classifier": models.cross_validate_classifier,
     "score_and_submit": models.score_and_submit,
     "embed_clips": models.embed_clips,
+    "train_from_videos": landed.train_from_videos,
+    "score_landed_test_videos": landed.score_landed_test_videos,
+    "label_motion_disagreement": landed.label_motion_disagreement,
+    "colour_model_inputs": landed.colour_model_inputs,
     "stream_landing_videos": streams.stream_landing_videos,
     "stall_labels_from_landing": streams.stall_labels_from_landing,
     "stream_epoch_summary": streams.stream_epoch_summary,

@@ -93,6 +93,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "stall_labels": STALL_LABELS,
     "test_meta": TEST_META,
     "raw_videos": RAW_VIDEOS,
+    "bulk_videos": RAW_VIDEOS,
     "finished_clips": FINISHED_CLIPS,
     "frame_features": FRAME_FEATURES,
     "train_steps": TRAIN_STEPS,
@@ -108,7 +109,7 @@ def table_path(root: str, name: str) -> str:
 
 
 # Tables whose rows hold whole files.
-WIDE_TABLES = ("raw_videos",)
+WIDE_TABLES = ("raw_videos", "bulk_videos")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -124,9 +125,10 @@ def read_manifest_csv(spark: SparkSession, path: str, schema: T.StructType) -> D
     """Read a metadata, label or template CSV with a header.
 
     Columns are bound by name, not position: the header is read as text, then every
-    declared column is cast; unknown columns pass through as strings.
+    declared column is cast; unknown columns pass through as strings.  Quoted text keeps its
+    commas, doubled quotes, line breaks and outer white space.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
     from pyspark.sql import functions as F
 
     cols = []

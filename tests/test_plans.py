@@ -58,10 +58,10 @@ def test_video_jobs_never_move_wide_columns(spark, no_adaptive, odd, name):
 
 def test_ingest_fetch_and_decode_keep_bytes_in_place(spark, no_adaptive, odd):
     work = ingest.cohort_work(spark, odd, "flowing")
-    fetched = ingest.fetch_videos(spark, odd, work.select("filename"), "train")
+    fetched = ingest.fetch_videos(read_table(spark, odd, "raw_videos"), work.select("filename"), "train")
     assert wide_exchanges(fetched) == []
     todo = work.select(*[c for c in ingest.META_COLUMNS if c in work.columns])
-    assert wide_exchanges(ingest.process(spark, odd, todo, "train")) == []
+    assert wide_exchanges(ingest.process(read_table(spark, odd, "raw_videos"), todo, "train")) == []
 
 
 def test_generic_stacking_shuffles_frames_once_on_the_clip_key(spark, no_adaptive, odd):
