@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.cohort import CAP_PROJECT_ORDER, FLOWING, STALLED
+from ..operators.cohort import CAP_PROJECT_ORDER, FLOWING, STALLED, exclude_keys
 from ..operators.ordinal import with_ordinal
 from ..operators.sampling import (
     assign_folds,
@@ -80,8 +80,7 @@ def position_bounds(spec: FoldSpec, n_ranges: int = 8) -> list[float]:
 
 def compute_training_folds(spark: SparkSession, root: str, spec: FoldSpec = FoldSpec()) -> DataFrame:
     """The balanced table without bad clips, renumbered and cut into contiguous folds."""
-    bad = read_table(spark, root, "bad_clips").select("filename").distinct()
-    kept = balanced_before_exclusion(spark, root, spec).join(F.broadcast(bad), "filename", "left_anti")
+    kept = exclude_keys(balanced_before_exclusion(spark, root, spec), read_table(spark, root, "bad_clips"))
     numbered = materialise(renumber(kept, "pos_in", "pos", bounds=position_bounds(spec)))
     n_rows = numbered.count()
     folded = assign_folds(numbered, spec.k_folds, "pos", n_rows=n_rows)

@@ -1,123 +1,23 @@
 """The shipped training log as a stream, with the per-epoch summary kept up to date.
 
-A stateful operator (``applyInPandasWithState``) is keyed by (run, epoch).  Its state
-holds, per (phase, batch), the line with the latest ``logged_at`` (on a tie the larger
-loss, NaN largest, then n and seconds: the same order as the batch log resolution),
-so exact repeats, lines shipped late and epochs logged again after a resume are all
-absorbed.  Each micro-batch emits the refreshed summary of only the epochs it touched,
-computed from that state; the sink writes them keyed by the batch id with
-``overwrite``, so a retried batch is idempotent.  The state of one epoch is bounded by
-its batch count, and no micro-batch rereads earlier output.
+The stream aggregates like the batch job: per (run, phase, epoch, batch) Spark's state store
+holds the line with the latest ``logged_at``, so exact repeats, lines shipped late and epochs
+logged again after a resume are all absorbed.  Each micro-batch writes only the lines that it
+changed, under its own id, so a retried one is idempotent.  A line only ever gives way to a later
+one, so the same aggregate over all written lines gives the current ones.
 """
 
 from __future__ import annotations
 
-import json
-import math
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.history import epoch_summary, resolve_log
 from ..sources.tables import TRAIN_STEPS
 
-PHASES = ("train", "val")
-
-SUMMARY = T.StructType(
-    [T.StructField("run", T.StringType()), T.StructField("epoch", T.IntegerType())]
-    + [
-        field
-        for p in PHASES
-        for field in (
-            T.StructField(f"{p}_loss", T.DoubleType()),
-            T.StructField(f"{p}_weighted_loss", T.DoubleType()),
-            T.StructField(f"{p}_seconds", T.DoubleType()),
-            T.StructField(f"{p}_batches", T.LongType()),
-        )
-    ]
-)
-STATE = T.StructType([T.StructField("lines", T.StringType())])
-
-
-def _order(value: float | None) -> tuple:
-    """Sort key of a nullable double: NULL first, NaN last."""
-    if value is None:
-        return (0, 0.0)
-    if math.isnan(value):
-        return (2, 0.0)
-    return (1, value)
-
-
-def _line_key(line: list) -> tuple:
-    logged_at, loss, n, seconds = line
-    return (logged_at, _order(loss), n, _order(seconds))
-
-
-def _avg(values: list) -> float | None:
-    present = [v for v in values if v is not None]
-    return sum(present) / len(present) if present else None
-
-
-def _sum(values: list) -> float | None:
-    present = [v for v in values if v is not None]
-    return float(sum(present)) if present else None
-
-
-def summarise(lines: dict) -> dict:
-    """Epoch summary from the latest line per ``phase|batch`` (SQL NULL and NaN rules)."""
-    row = {}
-    for p in PHASES:
-        mine = [v for k, v in lines.items() if k.split("|", 1)[0] == p]
-        losses = [v[1] for v in mine]
-        weighted = [v[2] * v[1] if v[1] is not None else None for v in mine]
-        sizes = _sum([v[2] for v in mine])
-        top = _sum(weighted)
-        row[f"{p}_loss"] = _avg(losses)
-        row[f"{p}_weighted_loss"] = top / sizes if top is not None and sizes else None
-        row[f"{p}_seconds"] = _sum([v[3] for v in mine])
-        row[f"{p}_batches"] = len(mine)
-    return row
-
-
-def update_epochs(key: tuple, frames: Iterator, state) -> Iterator:
-    """Fold new log lines of one (run, epoch) into its state and emit its summary."""
-    import pandas as pd
-
-    run, epoch = key
-    lines = json.loads(state.get[0]) if state.exists else {}
-    for pdf in frames:
-        for r in pdf.itertuples(index=False):
-            loss = None if r.loss_null else float(r.loss)
-            seconds = None if r.seconds_null else float(r.seconds)
-            line = [int(r.logged_us), loss, int(r.n), seconds]
-            k = f"{r.phase}|{int(r.batch)}"
-            if k not in lines or _line_key(line) > _line_key(lines[k]):
-                lines[k] = line
-    state.update((json.dumps(lines),))
-    row = {"run": run, "epoch": int(epoch), **summarise(lines)}
-    yield pd.DataFrame([row], columns=[f.name for f in SUMMARY.fields])
-
-
-def epoch_summaries(steps: DataFrame) -> DataFrame:
-    """The streaming per-epoch summary of a stream of log lines (update output mode)."""
-    from ..session import prepare_python_stages
-
-    prepare_python_stages(steps.sparkSession)
-    lines = steps.select(
-        "run", "epoch", "phase", "batch", "n",
-        F.coalesce(F.col("loss"), F.lit(0.0)).alias("loss"), F.col("loss").isNull().alias("loss_null"),
-        F.coalesce(F.col("seconds"), F.lit(0.0)).alias("seconds"), F.col("seconds").isNull().alias("seconds_null"),
-        F.unix_micros("logged_at").alias("logged_us"),
-    )
-    return lines.groupBy("run", "epoch").applyInPandasWithState(
-        update_epochs, SUMMARY, STATE, outputMode="update", timeoutConf="NoTimeout"
-    )
-
 
-def process_batch(summaries: DataFrame, batch_id: int, out: str) -> None:
-    """Write the summaries refreshed in this batch under the batch id (idempotent on retry)."""
-    summaries.write.mode("overwrite").parquet(f"{out}/summary/micro_batch={batch_id}")
+def process_batch(lines: DataFrame, batch_id: int, out: str) -> None:
+    """Write the lines changed in this batch under the batch id (idempotent on retry)."""
+    lines.write.mode("overwrite").parquet(f"{out}/lines/micro_batch={batch_id}")
 
 
 def run_log_stream(
@@ -133,7 +33,7 @@ def run_log_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
-        epoch_summaries(reader.parquet(source))
+        resolve_log(reader.parquet(source))
         .writeStream.outputMode("update")
         .foreachBatch(lambda df, i: process_batch(df, i, out))
         .option("checkpointLocation", f"{out}/checkpoint")
@@ -144,7 +44,5 @@ def run_log_stream(
 
 
 def summary_state(spark: SparkSession, out: str) -> DataFrame:
-    """The current summary: the latest refreshed row of every (run, epoch)."""
-    rows = spark.read.parquet(f"{out}/summary")
-    w = Window.partitionBy("run", "epoch").orderBy(F.col("micro_batch").desc())
-    return rows.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r", "micro_batch")
+    """The current summary of every (run, epoch)."""
+    return epoch_summary(resolve_log(spark.read.parquet(f"{out}/lines")))
