@@ -6,13 +6,14 @@ soon as it is later than all slots, so a text costs little more than one look at
 signatures agree in a slot with the probability Jaccard similarity of their texts.
 
 Equal texts are one node from the start, however many copies there are.  Nodes that share a band of
-their signatures are candidates.  No bucket is ever expanded into pairs: its leader is the node that
+their signatures are candidates.  Most links are found without looking at pairs: the leader of a bucket is the node that
 shares most bands with others, which is the likeliest original of a group of edited copies, and each
 node is compared with one leader.  Linked nodes become a class; then each class sends one delegate to
 every bucket where another class is left.  Later turns narrow the buckets to texts that share two bands,
 other ones each turn, so that texts with no more than a common passage no longer hide each other, and
-change leaders and delegates.  The search ends after several such turns without a new link.  A link
-needs an exact similarity of the shingle sets of at least the threshold.
+change leaders and delegates.  After several such turns without a new link, buckets that still hold several
+classes are cut into blocks, and every two candidates of different classes are compared there, so no link
+between candidates is missed.  A link needs an exact similarity of the shingle sets of at least the threshold.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ from .corpus import map_batches, read_documents, saved
 
 WINDOW = 5
 BANDS, ROWS = 24, 4
-#: Turns over narrowed buckets that must find no new link before the search ends.
+#: Turns over narrowed buckets that must find no new link before the remaining pairs are compared.
 QUIET_TURNS = 2
+#: Texts of a bucket, on average, that one side of a block holds.
+BLOCK = 256
 #: Bits of the filter that tells which texts are candidates; a fuller one only lets more texts through.
 FILTER_BITS = 1 << 27
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -172,6 +175,84 @@ def _narrow_buckets(roots: DataFrame, sketches: DataFrame, turn: int) -> DataFra
     return roots.join(sketches, "node").select("node", "root", F.explode(pairs).alias("bucket"))
 
 
+def _blocks(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``cell``, ``node`` and ``root``, where every two candidates of different classes share a cell.
+
+    The largest class of a bucket is never set against itself, so a few texts outside it cost one more
+    look at each of its texts.  Buckets of two texts are left out, as leader and delegate they have met.
+    """
+    current = members.select("bucket", "node").join(roots, "node")
+    sizes = current.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
+    mixed = sizes.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("total"), F.bit_xor("nodes").alias("nodes"))
+    mixed = mixed.where("total > main.n AND total > 2").groupBy("nodes", "total", "main").agg(F.min("bucket").alias("bucket")).drop("nodes")
+    own, zero = F.col("root") == F.col("main.root"), F.lit(0).cast("long")
+    mains, others = F.ceil(F.col("main.n") / BLOCK), F.ceil((F.col("total") - F.col("main.n")) / BLOCK)
+    at = F.pmod(F.xxhash64("node"), F.when(own, mains).otherwise(others))
+    across = F.transform(
+        F.sequence(zero, F.when(own, others).otherwise(mains) - 1),
+        lambda other: F.xxhash64("bucket", F.lit("across"), F.when(own, at).otherwise(other), F.when(own, other).otherwise(at)),
+    )
+    among = F.transform(F.sequence(zero, others - 1), lambda other: F.xxhash64("bucket", F.lit("among"), F.least(at, other), F.greatest(at, other)))
+    cells = F.when(F.col("total") <= BLOCK, F.array("bucket")).when(own, across).otherwise(F.concat(across, among))
+    return current.join(mixed, "bucket").select("node", "root", F.explode(cells).alias("cell"))
+
+
+def block_links(label: np.ndarray, keys: list[np.ndarray], threshold: float) -> list[tuple[int, int]]:
+    """Pairs of places that tie together all classes (``label``) with a pair of similar shingle sets."""
+    size = np.array([len(x) for x in keys])
+    owner = np.repeat(np.arange(len(keys)), size)
+    _, column, times = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+    shared = times[column] > 1
+    owner, column = owner[shared], column[shared]
+    first = np.searchsorted(owner, np.arange(len(keys) + 1))
+    links, label = [], label.copy()
+    for i in np.flatnonzero(label != np.bincount(label).argmax()):
+        mark = np.zeros(len(times), bool)
+        mark[column[first[i] : first[i + 1]]] = True
+        both = np.bincount(owner[mark[column]], minlength=len(keys))
+        for j in np.flatnonzero((both >= threshold * (size + size[i] - both)) & (label != label[i])):
+            if label[j] != label[i]:
+                links.append((i, j))
+                label[label == label[j]] = label[i]
+    return links
+
+
+def _remaining_links(members: DataFrame, roots: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links (``root``, ``to``) between all classes that have a similar pair of candidates."""
+
+    def links_of(parts):
+        root = pa.concat_arrays([part.column(1) for part in parts])
+        label = np.unique(root.field("node").to_numpy(), return_inverse=True)[1]
+        keys = [np.frombuffer(x, np.uint32) for part in parts for x in part.column(2).to_pylist()]
+        links = np.array(block_links(label, keys, threshold), np.int64).reshape(-1, 2)
+        if len(links):
+            yield pa.RecordBatch.from_arrays([root.take(pa.array(links[:, i])) for i in (0, 1)], ["root", "to"])
+
+    def compare(batches):
+        held, last = [], None
+        for batch in batches:
+            cell = batch.column(0).to_numpy()
+            starts = np.flatnonzero(np.diff(cell, prepend=cell[:1] - 1))
+            for start, end in zip(starts, [*starts[1:], len(cell)]):
+                if held and cell[start] != last:
+                    yield from links_of(held)
+                    held = []
+                held.append(batch.slice(start, end - start))
+                last = cell[start]
+        if held:
+            yield from links_of(held)
+
+    filled = saved(_blocks(members, roots), "blocks").join(sets, "node").select("cell", "root", "keys")
+    found = map_batches(filled.repartition("cell").sortWithinPartitions("cell"), compare, f"root {_ROOT}, to {_ROOT}")
+    return found.select(F.least("root", "to").alias("root"), F.greatest("root", "to").alias("to")).distinct()
+
+
+def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` after the classes at both ends of each link became one."""
+    ends = _follow(_one_link_each(links)).withColumnRenamed("root", "old")
+    return saved(roots.join(ends, F.col("root") == F.col("old"), "left").select("node", F.coalesce("to", "root").alias("root")), "roots")
+
+
 def link_classes(members: DataFrame, sketches: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """``node`` and ``root`` of every node of ``members`` (``bucket``, ``node``, ``shared``: candidates of the node)."""
     roots = members.select("node", F.struct("shared", "node").cast(_ROOT).alias("root")).distinct()
@@ -196,9 +277,11 @@ def link_classes(members: DataFrame, sketches: DataFrame, sets: DataFrame, thres
             quiet += turn > 1
         else:
             quiet = 0
-            ends = _follow(_one_link_each(links)).withColumnRenamed("root", "old")
-            roots = saved(roots.join(ends, F.col("root") == F.col("old"), "left").select("node", F.coalesce("to", "root").alias("root")), "roots")
+            roots = _merged(roots, links)
         turn += 1
+    links = saved(_remaining_links(members, roots, sets, threshold), "links")
+    if not links.isEmpty():
+        roots = _merged(roots, links)
     return roots.select("node", F.col("root.node").alias("root"))
 
 

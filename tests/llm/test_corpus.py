@@ -176,6 +176,16 @@ def test_near_duplicate_classes_equal_those_of_all_pairs(spark):
     assert [rows[i].class_id for i in range(len(texts))] == least
 
 
+def test_candidates_that_never_lead_are_compared(spark):
+    """Texts 1 and 2 are alike but share one band only, in a bucket that an unlike text leads."""
+    keys = {1: range(100), 2: range(5, 105), 3: range(500, 600)}
+    members = spark.createDataFrame([(7, node, 3) for node in keys], "bucket long, node long, shared long")
+    sketches = spark.createDataFrame([(node, [7, *range(node * 100, node * 100 + near_dedup.BANDS - 1)]) for node in keys], "node long, bands array<long>")
+    sets = spark.createDataFrame([(node, bytearray(b"".join(k.to_bytes(4, "little") for k in ks))) for node, ks in keys.items()], "node long, keys binary")
+    roots = {r.node: r.root for r in near_dedup.link_classes(members, sketches, sets, 0.8).collect()}
+    assert roots[1] == roots[2] != roots[3]
+
+
 def test_quality_classifier_on_held_out_texts(spark, docs, nothing):
     clean = [" ".join(f"w{(i * 7 + k) % 301}" for k in range(60 + i)) for i in range(60)]
     noisy = [t.replace(" ", "### ") for t in clean]
