@@ -285,13 +285,8 @@ def link_classes(members: DataFrame, sketches: DataFrame, sets: DataFrame, thres
     return roots.select("node", F.col("root.node").alias("root"))
 
 
-def duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = 0.8) -> DataFrame:
-    """The class of every row of ``docs``: ``node``, the id, ``class_id`` (least id of the class) and ``class_size`` (rows).
-
-    Texts of one class are linked by steps of at least ``threshold`` similarity; a text without near
-    duplicates is alone in its class.  Null texts count as empty, and all empty texts are copies of
-    each other.  A class of null ids has a null ``class_id``.
-    """
+def _class_roots(docs: DataFrame, text_column: str, threshold: float) -> DataFrame:
+    """``node`` and ``root`` of every text of ``docs`` that has candidates."""
     texts = docs.select(node_of(text_column).alias("node"), F.col(text_column).alias("text"))
     sketches = saved(map_batches(texts, _sketch, "node long, bands array<long>").groupBy("node").agg(F.first("bands").alias("bands")), "signatures")
     spread = sketches.select("node", F.explode("bands").alias("bucket"))
@@ -300,14 +295,29 @@ def duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: s
     candidates = members.groupBy("node").agg(F.sum("members").alias("shared"))
     members = saved(members.select("bucket", "node").join(candidates, "node"), "members")
     sets = saved(_shingle_sets(texts, members), "shingle-sets")
-    roots = link_classes(members, sketches, sets, threshold)
+    return link_classes(members, sketches, sets, threshold)
+
+
+def duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = 0.8) -> DataFrame:
+    """The class of every row of ``docs``: ``node``, the id, ``class_id`` (least id of the class) and ``class_size`` (rows).
+
+    Texts of one class are linked by steps of at least ``threshold`` similarity; a text without near
+    duplicates is alone in its class.  Null texts count as empty, and all empty texts are copies of
+    each other.  A class of null ids has a null ``class_id``.
+    """
+    roots = _class_roots(docs, text_column, threshold)
     return _label(docs.select(F.col(id_column), node_of(text_column).alias("node")), roots, id_column)
 
 
+def _nodes(rows: DataFrame, roots: DataFrame, id_column: str) -> DataFrame:
+    """Every distinct text of ``rows``: ``node``, ``least`` id, number ``n`` of rows, and ``root`` of its class."""
+    nodes = rows.groupBy("node").agg(F.min(id_column).alias("least"), F.count("*").alias("n"))
+    return saved(nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "nodes")
+
+
 def _label(rows: DataFrame, roots: DataFrame, id_column: str) -> DataFrame:
     """Join every row to its class; texts with over a thousandth of all rows are looked up, not shuffled."""
-    nodes = rows.groupBy("node").agg(F.min(id_column).alias("least"), F.count("*").alias("n")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    nodes = saved(nodes, "nodes")
+    nodes = _nodes(rows, roots, id_column)
     sums = nodes.groupBy("root").agg(F.min("least").alias("class_id"), F.sum("n").alias("class_size"))
     labelled = saved(nodes.join(sums, "root").select("node", "n", "class_id", "class_size"), "node-classes")
     total = labelled.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
@@ -320,11 +330,16 @@ def _label(rows: DataFrame, roots: DataFrame, id_column: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = 0.8) -> DataFrame:
-    """``docs`` with one row of each class: the one with the least id (any one, if that repeats)."""
-    classes = duplicate_classes(docs, id_column, text_column, threshold)
-    kept = classes.where(F.col(id_column).eqNullSafe(F.col("class_id"))).groupBy(F.col("class_id")).agg(F.min("node").alias("__kept")).withColumnRenamed("class_id", "__class")
-    rows = docs.join(kept, (node_of(text_column) == F.col("__kept")) & F.col(id_column).eqNullSafe(F.col("__class")), "left_semi")
-    return rows.dropDuplicates([id_column])
+    """``docs`` with one row of each class: the one with the least id, if any has one.
+
+    Ids may be null or repeat; texts that are no near duplicates stay apart all the same.
+    """
+    node = node_of(text_column)
+    nodes = _nodes(docs.select(F.col(id_column), node.alias("node")), _class_roots(docs, text_column, threshold), id_column)
+    first = nodes.groupBy("root").agg(F.min(F.struct(F.col("least").isNull().alias("unnamed"), "least", "node")).alias("first"))
+    kept = first.select(F.xxhash64("first.node", "first.least").alias("__kept"))
+    rows = docs.withColumn("__row", F.xxhash64(node, F.col(id_column))).join(kept, F.col("__row") == F.col("__kept"), "left_semi")
+    return rows.dropDuplicates(["__row"]).drop("__row")
 
 
 def classify_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -154,6 +154,13 @@ def test_near_duplicates(docs, nothing):
     assert near_dedup.duplicate_classes(nothing).count() == 0
 
 
+def test_texts_with_null_or_repeated_ids_are_kept(spark):
+    texts = [" ".join(f"t{i}w{k}" for k in range(30)) for i in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (5, texts[3]), (6, texts[4]), (None, texts[4]), (7, texts[5])]
+    left = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in left) == texts and {r.doc_id for r in left if r.text == texts[4]} == {6}
+
+
 def test_near_duplicate_classes_equal_those_of_all_pairs(spark):
     """Families of edited copies that all carry one long common passage, and chains of small edits."""
     chance, common = random.Random(5), [f"common{i}" for i in range(60)]
