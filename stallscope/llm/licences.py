@@ -1,7 +1,8 @@
 """Licence scan: notice phrases and identifier tags, with licence expressions evaluated.
 
 An Aho-Corasick automaton runs once over the words of a text and finds every notice phrase and every
-identifier tag.  The expression behind a tag, such as ``(MIT OR Apache-2.0) AND GPL-2.0-only WITH
+identifier tag.  Of phrases that give a label only, the longest counts, so "CC BY-NC" is not also "CC BY".
+The expression behind a tag, such as ``(MIT OR Apache-2.0) AND GPL-2.0-only WITH
 Classpath-exception-2.0``, is turned into postfix order by the shunting-yard method and evaluated:
 ``or`` leaves the choice of the freer side, ``and`` binds to the stricter one, ``with`` softens.
 """
@@ -22,7 +23,29 @@ NOTICES = {"mit license": "mit", "apache license": "apache", "general public lic
 #: Further phrases that give a label only.
 MENTIONS = {
     "lesser general public license": "lgpl", "affero general public license": "agpl", "mozilla public license": "mpl", "bsd license": "bsd",
-    "eclipse public license": "epl", "creative commons attribution": "cc-by", "all rights reserved": "reserved",
+    "eclipse public license": "epl", "isc license": "isc", "all rights reserved": "reserved",
+    "creative commons zero": "cc0", "cc0": "cc0", "unlicense": "unlicense", "gnu gpl": "gpl", "gpl": "gpl", "gplv2": "gpl", "gplv3": "gpl",
+    "lgpl": "lgpl", "lgplv2": "lgpl", "lgplv3": "lgpl", "agpl": "agpl", "agplv3": "agpl",
+    "bsd 2 clause": "bsd", "bsd 3 clause": "bsd", "apache 2 0": "apache", "mpl 2 0": "mpl", "epl 1 0": "epl", "epl 2 0": "epl",
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "redistribution and use in source and binary forms": "bsd",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+}
+#: Short names that are common words or names too count only where a licence is granted.
+MENTIONS |= {f"{grant} {name}": name for grant in ("licensed under", "licensed under the", "released under", "released under the") for name in ("mit", "bsd", "isc", "apache", "mpl", "epl")}
+#: Creative Commons licences by their short and full names.
+MENTIONS |= {
+    f"{name}{terms}": f"cc-by{label}"
+    for name, variants in {
+        "cc by": {"": "", " sa": "-sa", " nd": "-nd", " nc": "-nc", " nc sa": "-nc-sa", " nc nd": "-nc-nd"},
+        "creative commons attribution": {
+            "": "", " sharealike": "-sa", " share alike": "-sa", " noderivatives": "-nd", " noderivs": "-nd",
+            " noncommercial": "-nc", " non commercial": "-nc", " noncommercial sharealike": "-nc-sa", " non commercial share alike": "-nc-sa",
+            " noncommercial noderivatives": "-nc-nd", " noncommercial noderivs": "-nc-nd",
+        },
+    }.items()
+    for terms, label in variants.items()
 }
 TAG = "spdx license identifier"
 #: How freely a text may be reused under each label, from 0 to 1.
@@ -35,6 +58,8 @@ STRENGTH = {"or": 1, "and": 2, "with": 3}
 
 _WORD_BYTES = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 _TAGGED = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)", re.I)
+_OPERAND = rb"[( \t]*[a-z0-9][a-z0-9.+:-]*[) \t]*"
+_EXPRESSION = re.compile(rb"(spdx-license-identifier:)" + _OPERAND + rb"(?:(?<=[) \t])(?:or|and|with)\b" + _OPERAND + rb")*", re.I)
 _TOKEN = re.compile(r"\s*([()]|[a-z0-9][a-z0-9.+:-]*)", re.I)
 
 
@@ -104,24 +129,39 @@ def automaton() -> ahocorasick.Automaton:
     return found
 
 
+def _line(raw: bytes) -> str:
+    """The words of a text between single spaces."""
+    return f" {b' '.join(raw.translate(_WORD_BYTES).split()).decode('latin-1')} "
+
+
+def mentions(line: str, phrases: ahocorasick.Automaton) -> list[str]:
+    """Phrases of ``MENTIONS`` in ``line`` that are no part of a longer one."""
+    found: list[tuple[int, int, str]] = []
+    for end, phrase in phrases.iter(line):
+        start = end - len(phrase)
+        if phrase in MENTIONS and not (found and found[-1][1] == end):
+            while found and found[-1][0] >= start:
+                found.pop()
+            found.append((start, end, phrase))
+    return [phrase for _, _, phrase in found]
+
+
 def scan_text(raw: bytes, phrases: ahocorasick.Automaton) -> tuple:
     """Word count, places of notices, first and last of them, their labels, all labels, and the score of one text."""
-    words = raw.translate(_WORD_BYTES).split()
-    line = f" {b' '.join(words).decode('latin-1')} "
+    line = _line(raw)
     places, base, terms = [], set(), []
     for end, phrase in phrases.iter(line):
         if phrase in NOTICES:
             places.append(line.count(" ", 0, end - len(phrase)) - 1)
             base.add(NOTICES[phrase])
-        if phrase == TAG:
-            continue
-        label = NOTICES.get(phrase) or MENTIONS[phrase]
-        terms.append(Terms(frozenset([label]), FREEDOM[label]))
-    if f" {TAG} " in line:
+    tagged = f" {TAG} " in line
+    named = mentions(_line(_EXPRESSION.sub(rb"\1 ", raw)) if tagged else line, phrases)
+    terms += [Terms(frozenset([label]), FREEDOM.get(label, UNKNOWN)) for label in base | {MENTIONS[phrase] for phrase in named}]
+    if tagged:
         terms += filter(None, map(evaluate, _TAGGED.findall(raw.decode())))
     labels = frozenset().union(*(t.labels for t in terms))
     join = lambda x: ",".join(sorted(x))
-    return len(words), len(places), min(places, default=None), max(places, default=None), join(base), join(labels), min((t.freedom for t in terms), default=0.0)
+    return line.count(" ") - 1 if line.strip() else 0, len(places), min(places, default=None), max(places, default=None), join(base), join(labels), min((t.freedom for t in terms), default=0.0)
 
 
 def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -95,6 +95,15 @@ def test_licences(docs):
     assert licences.evaluate("and ) (") is None and licences.postfix("a or b and c") == ["a", "b", "c", "and", "or"]
 
 
+def test_licence_short_names_and_full_texts():
+    found = lambda text: licences.scan_text(text.encode(), licences.automaton())[-2:]
+    assert found("Licensed under CC BY-NC 4.0.") == ("cc-by-nc", 0.1)
+    assert found("Text: CC BY-SA 3.0, data: CC0.") == ("cc-by-sa,cc0", 0.5)
+    assert found("Permission is hereby granted, free of charge, to any person obtaining a copy") == ("mit", 1.0)
+    assert found("# SPDX-License-Identifier: (MIT OR GPL-2.0-only)\ncode") == ("gpl,mit", 1.0)
+    assert found("we met at MIT") == ("", 0.0)
+
+
 def test_mixing_meets_targets(spark, docs, nothing):
     assert mixing.water_fill([10, 100, 0], [5, 2, 1], 120, 2) == [20, 100, 0]
     mixed = mixing.mix(docs)
