@@ -4,7 +4,7 @@ A text of n characters gets n + 1 hashes, one for each prefix, modulo two primes
 texts are equal when a subtraction and a multiplication say so, whatever their length, and
 halving on that test finds how far two texts agree from a given place.  The fingerprint of a
 text is its length and its last prefix hash; the likeness of two texts is the share of the longer
-one that their common start and common end cover.
+one that their common start, their common end and all other common spans cover.
 
 Each document is compared with its successor in descending id order and with an edited text
 that ends in the successor's beginning.  The successor comes from a range partitioning: ranges of
@@ -28,6 +28,8 @@ from .sharding import place_between
 
 PRIMES = np.array([[2**31 - 1], [2**31 - 19]])
 BASES = np.array([[1_000_003_919], [1_700_000_351]])
+#: Least length of a common span that is neither start nor end of both texts.
+SPAN = 16
 _powers = np.ones((2, 1), np.int64)
 
 
@@ -93,11 +95,44 @@ def common_extension(a: Prefixes, b: Prefixes, from_end: bool = False, most: int
     return low
 
 
+def span_keys(a: Prefixes, places: np.ndarray, end: int, k: int) -> np.ndarray:
+    """Hashes by prime ``k`` of the ``SPAN`` characters from each place; comparable between texts of at most ``end`` characters."""
+    p = int(PRIMES[k, 0])
+    return (a.hashes[k, places + SPAN] - a.hashes[k, places]) % p * powers(end)[k, end - places] % p
+
+
+def covered(a: Prefixes, keys: np.ndarray, b: Prefixes, others: np.ndarray, start: int, end: int) -> int:
+    """Characters of ``a`` in its first ``start``, its last ``end``, or a span of ``SPAN`` characters that ``b`` has.
+
+    ``keys`` and ``others`` are the hashes of all spans by the first prime; their low bits tell which need the second.
+    """
+    longest = max(a.length, b.length)
+    places = np.arange(max(0, start - SPAN + 1), max(0, start - SPAN + 1, min(len(keys), a.length - end)))
+    near = np.zeros(1 << 16, bool)
+    near[keys[places] & 0xFFFF] = True
+    there = np.flatnonzero(near[others & 0xFFFF])
+    near = np.zeros(1 << 16, bool)
+    near[others[there] & 0xFFFF] = True
+    places = places[near[keys[places] & 0xFFFF]]
+    hits = places[np.isin(keys[places] << 31 | span_keys(a, places, longest, 1), others[there] << 31 | span_keys(b, there, longest, 1))]
+    edges = np.bincount(hits, minlength=a.length + 1) - np.bincount(hits + SPAN, minlength=a.length + 1)
+    inside = np.cumsum(edges)[: a.length] > 0
+    inside[:start] = inside[a.length - end :] = True
+    return int(np.count_nonzero(inside))
+
+
 def likeness(a: Prefixes, b: Prefixes) -> float:
-    """Share of the longer text that the common start and the common end cover; 1 for two empty texts."""
+    """Share of the longer text that spans common to both cover; 1 for two empty texts.
+
+    Where a span repeats in one text only, the text with fewer covered characters counts.
+    """
     longest, shortest = max(a.length, b.length), min(a.length, b.length)
     start = common_extension(a, b)
-    return (start + common_extension(a, b, True, shortest - start)) / longest if longest else 1.0
+    end = common_extension(a, b, True, shortest - start)
+    if start + end == shortest:
+        return shortest / longest if longest else 1.0
+    one, two = (span_keys(x, np.arange(max(0, x.length - SPAN + 1)), longest, 0) for x in (a, b))
+    return min(covered(a, one, b, two, start, end), covered(b, two, a, one, start, end)) / longest
 
 
 def with_successors(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:

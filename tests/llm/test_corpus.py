@@ -144,6 +144,15 @@ def test_fingerprints(docs, nothing):
     assert span_hashes.fingerprint(nothing).count() == 0
 
 
+def test_likeness_counts_spans_between_edits():
+    one = [f"word{i}" for i in range(100)]
+    two = [*one]
+    two[1], two[50], two[98] = "first", "middle", "last"
+    a, b, c = (span_hashes.prefixes(" ".join(x)) for x in (one, two, [f"{i}other" for i in range(100)]))
+    assert span_hashes.likeness(a, a) == 1 and 0.9 < span_hashes.likeness(a, b) < 1 and span_hashes.likeness(a, c) < 0.1
+    assert span_hashes.likeness(span_hashes.prefixes("x" * 30 + "y"), span_hashes.prefixes("z" + "x" * 300)) < 0.2
+
+
 def test_quality_rules(docs, nothing):
     rows = by_id(quality_rules.apply_rules(docs))
     for i, text in enumerate(TEXTS):
