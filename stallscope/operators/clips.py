@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 from itertools import repeat
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,7 @@ BUILT = T.StructType([
     T.StructField("n_frames", T.IntegerType()),
     T.StructField("width", T.IntegerType()),
     T.StructField("height", T.IntegerType()),
+    T.StructField("mean_pixel", T.DoubleType()),
     T.StructField("shape", T.ArrayType(T.IntegerType())),
     T.StructField("data", T.BinaryType()),
 ])
@@ -73,11 +74,15 @@ def clips_from_videos(probed: DataFrame, max_frames: int = ALL_FRAMES) -> DataFr
     bytes are already contiguous after the 12-byte header.
     """
     rows = decode_outcome(probed).where(F.col("decode_reason").isNull())
-    n = F.least(F.col("frames"), F.lit(max_frames))
+    data, shape = frame_tensor(F.least(F.col("frames"), F.lit(max_frames)))
+    return rows.select("split", "filename", shape.alias("shape"), data.alias("data"))
+
+
+def frame_tensor(n: Column) -> tuple[Column, Column]:
+    """Data and shape of the first ``n`` frames of a container row."""
     frame_bytes = F.col("height") * F.col("width") * F.lit(CHANNELS)
     data = F.substring(F.col("content"), F.lit(HEADER_BYTES + 1), n * frame_bytes)
-    shape = F.array(n.cast("int"), F.col("height"), F.col("width"), F.lit(CHANNELS))
-    return rows.select("split", "filename", shape.alias("shape"), data.alias("data"))
+    return data, F.array(n.cast("int"), F.col("height"), F.col("width"), F.lit(CHANNELS))
 
 
 def fit_length(clips: DataFrame, n: int) -> DataFrame:
@@ -186,7 +191,8 @@ def inverse_order(order: tuple[int, ...]) -> tuple[int, ...]:
 
 
 def build_clips(probed: DataFrame, kind: str = "mask", size: int | None = None,
-                leading_blank: bool = False, max_frames: int = ALL_FRAMES, closed: bool = False) -> DataFrame:
+                leading_blank: bool = False, max_frames: int = ALL_FRAMES, closed: bool = False,
+                keep: Sequence[str] = ()) -> DataFrame:
     """Fused per-video clip builder: decode, find the outline, crop, segment, resize, stack.
 
     ``kind='mask'``: every frame is cropped with its own outline, segmented into a
@@ -195,8 +201,8 @@ def build_clips(probed: DataFrame, kind: str = "mask", size: int | None = None,
     is resized to ``size`` (150), giving ``[T, size, size, 3]``.
     One row per probed video: ``status`` built or rejected, with ``reason`` corrupt,
     no_frames or no_outline (a frame, or frame 0 for colour, has no orange pixel), and
-    the source ``n_frames``, ``width`` and ``height`` of built clips.  With ``closed`` an
-    outline that encloses nothing counts as none.
+    the source ``n_frames``, ``width``, ``height`` and mean byte of built clips.  With
+    ``closed`` an outline that encloses nothing counts as none.  Columns named in ``keep`` pass through.
     Each video is handled inside its own row, so pixels are never shuffled.
     """
     from ..session import prepare_python_stages
@@ -205,8 +211,9 @@ def build_clips(probed: DataFrame, kind: str = "mask", size: int | None = None,
         size = MASK_SIZE if kind == "mask" else COLOUR_SIZE
     prepare_python_stages(probed.sparkSession)
     rows = decode_outcome(probed)
-    cols = ["split", "filename", "decode_reason", "frames", "height", "width", "content"]
+    cols = ["split", "filename", "decode_reason", "frames", "height", "width", "content", *keep]
     names = [f.name for f in BUILT.fields]
+    schema = T.StructType([*BUILT.fields, *[rows.schema[c] for c in keep]])
 
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
@@ -214,12 +221,12 @@ def build_clips(probed: DataFrame, kind: str = "mask", size: int | None = None,
 
         arrow = to_arrow_schema(BUILT)
         for batch in batches:
-            d = batch.to_pydict()
+            d = batch.select(cols[:7]).to_pydict()
             out = {k: [] for k in names}
             for i in range(batch.num_rows):
                 row = {"split": d["split"][i], "filename": d["filename"][i], "status": "rejected",
                        "reason": d["decode_reason"][i], "n_frames": None, "width": None, "height": None,
-                       "shape": None, "data": None}
+                       "mean_pixel": None, "shape": None, "data": None}
                 if row["reason"] is None:
                     h, w = d["height"][i], d["width"][i]
                     n = min(d["frames"][i], max_frames)
@@ -230,12 +237,13 @@ def build_clips(probed: DataFrame, kind: str = "mask", size: int | None = None,
                         row["reason"] = "no_outline"
                     else:
                         row.update(status="built", n_frames=int(d["frames"][i]), width=int(w), height=int(h),
-                                   shape=list(tensor.shape), data=tensor.tobytes())
+                                   mean_pixel=float(video.mean()), shape=list(tensor.shape), data=tensor.tobytes())
                 for k in names:
                     out[k].append(row[k])
-            yield pa.RecordBatch.from_pydict(out, schema=arrow)
+            built = pa.RecordBatch.from_pydict(out, schema=arrow)
+            yield pa.RecordBatch.from_arrays([*built.columns, *[batch.column(c) for c in keep]], schema.names)
 
-    return rows.select(*cols).mapInArrow(run, BUILT)
+    return rows.select(*cols).mapInArrow(run, schema)
 
 
 def clip_tensor(

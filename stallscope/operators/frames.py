@@ -9,7 +9,7 @@ frame crosses to Python once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -59,13 +59,13 @@ IMAGES = T.StructType([
     T.StructField("pixels", T.BinaryType()),
 ])
 
-def probe(videos: DataFrame, already_latest: bool = False) -> DataFrame:
+def probe(videos: DataFrame, already_latest: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """One row per landing path (latest upload) with its header fields.
 
     Columns: path, split, filename, modification_time, readable, reason, width,
     height, frames, fps, duration_sec, content.  Fields are NULL for unreadable files;
     ``duration_sec`` is NULL when the frame rate is 0.  ``already_latest`` skips the
-    latest-upload step for rows that hold one upload per path.
+    latest-upload step for rows that hold one upload per path.  Columns named in ``keep`` pass through.
     """
     latest = videos if already_latest else latest_uploads(videos)
     h = with_header(latest)
@@ -83,6 +83,7 @@ def probe(videos: DataFrame, already_latest: bool = False) -> DataFrame:
         fps.alias("fps"),
         F.when(ok & (fps > 0), F.col("frames") / fps).alias("duration_sec"),
         "content",
+        *keep,
     )
 
 

@@ -20,6 +20,7 @@ from ..operators.motion import mask_changes, motion_features
 from ..operators.sampling import checked_broadcast
 from ..session import job_dir, materialise, path_exists, shared_dir, touch
 from ..sources import store as S
+from ..sources.landing import LandedTable
 from ..sources.snapshot import snapshot_key
 from ..sources.tables import read_table
 from .common import labelled_catalogue
@@ -63,7 +64,7 @@ def train_from_videos(spark: SparkSession, root: str) -> DataFrame:
     The model is saved for these labels and uploads; a rerun loads it and decodes nothing again.
     """
     clips = materialise(labelled_landed(spark, root, "bulk_videos"))
-    ingest(read_table(spark, root, "bulk_videos"), clips, "train", "train", _landed_store(spark, root))
+    ingest(LandedTable(read_table(spark, root, "bulk_videos")), clips, "train", "train", _landed_store(spark, root))
     rows = _stored_features(spark, root, "train").join(clips.select("filename", "vid_id", "stalled"), "filename")
     rows = materialise(rows)
     path, part = _model_path(spark, root, clips), F.pmod("vid_id", F.lit(10))
@@ -83,7 +84,7 @@ def score_landed_test_videos(spark: SparkSession, root: str) -> DataFrame:
     videos = read_table(spark, root, "bulk_videos")
     test = read_table(spark, root, "test_meta").select("filename", "project_id", "num_frames")
     landed = test.withColumn("path", landing_path("test", "filename")).join(videos.select("path"), "path", "left_semi").drop("path")
-    outcomes = ingest(videos, materialise(landed), "test", "test", _landed_store(spark, root))
+    outcomes = ingest(LandedTable(videos), materialise(landed), "test", "test", _landed_store(spark, root))
     scored = M.score(PipelineModel.load(f"{path}/model"), _stored_features(spark, root, "test")).select("filename", "p_stalled")
     status = F.when(F.col("status") == "stored", "scored").otherwise(F.col("status")).alias("status")
     called = F.when(F.col("p_stalled").isNotNull(), (F.col("p_stalled") > 0.5).cast("int")).alias("stalled")

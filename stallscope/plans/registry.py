@@ -84,6 +84,7 @@ QUERIES = {
     "ingest_test_clips": ingest.ingest_test_clips,
     "ingest_trial_clips": ingest.ingest_trial_clips,
     "reject_summary": ingest.reject_summary,
+    "update_clip_store": ingest.update_clip_store,
     "fetch_cohort_videos": ingest.fetch_cohort_videos,
     "clip_store_roundtrip": ingest.clip_store_roundtrip,
     "load_balanced_samples": ingest.load_balanced_samples,

@@ -134,12 +134,12 @@ def relayout_clips(spark: SparkSession, root: str) -> DataFrame:
 
 def build_colour_clips(spark: SparkSession, root: str) -> DataFrame:
     """Colour clip per video: crop with frame 0's outline, resize to 150, stack."""
-    return C.build_clips(probed_videos(spark, root), "colour")
+    return C.build_clips(probed_videos(spark, root), "colour").drop("mean_pixel")
 
 
 def build_mask_clips(spark: SparkSession, root: str) -> DataFrame:
     """Mask clip per video: per-frame crop, vessel mask, resize to 224, one-channel stack."""
-    return C.build_clips(probed_videos(spark, root), "mask")
+    return C.build_clips(probed_videos(spark, root), "mask").drop("mean_pixel")
 
 
 def model_inputs(clips: DataFrame, labels: DataFrame, preset: str) -> DataFrame:

@@ -1,14 +1,15 @@
-"""The clip store: one Parquet table of ingest outcomes, partitioned by cohort and status.
+"""The clip store: one table of ingest outcomes, partitioned by cohort and status, bucketed by clip.
 
-``<store>/outcomes/cohort=<c>/status=stored``    the clip tensors: filename, vid_id,
-    project_id, num_frames, crowd_score, tier1, stalled, n_frames, shape, data
-``<store>/outcomes/cohort=<c>/status=rejected``  the rejects: filename, stage, reason
+A row is a stored clip with its tensor and metadata, or a reject with its stage and reason, made from
+one upload.  A clip may have several rows, of several uploads; the latest upload counts, at equal
+times that of the later delivery, and ``read_clips`` and ``outcomes`` show it alone.  So a newer
+upload replaces a stored clip, also by a reject, and nothing that was written is changed or removed.
 
-Each ingest run writes its outcomes once (tensors are never staged and copied), and
-readers prune to the partition they need.  Only committed output counts as done:
-Spark's file committer publishes a write's files when the job finishes, so a stopped
-ingest leaves nothing half-visible and a rerun redoes exactly the clips without a
-committed row.
+Buckets are cut by clip name.  Spark joins and groups the table by name without moving a tensor,
+however many clips there are: only the other side of a join is shuffled.
+
+Each ingest run writes its outcomes once.  Spark's file committer publishes them when the job
+finishes, so a stopped ingest leaves nothing half-visible and a rerun redoes exactly what is missing.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import bound_wide_rows, path_exists, shared_dir
+from ..session import bound_wide_rows, path_exists, shared_dir, write_text
 
 STORED = T.StructType([
     T.StructField("filename", T.StringType()),
@@ -42,11 +43,17 @@ REJECTED = T.StructType([
     T.StructField("cohort", T.StringType()),
 ])
 
+COUNTED = ("stored", "missing", "corrupt", "no_frames", "no_outline")
+RUNS = T.StructType([T.StructField("finished_at", T.TimestampType()), *[T.StructField(outcome, T.LongType()) for outcome in COUNTED]])
+
+#: Clips of one bucket, about, and the most and fewest buckets of a store; its first run sets their number.
+CLIPS_PER_BUCKET, BUCKETS = 1_000, (8, 10_000)
+
 # One row per clip and run: the stored columns, the reject columns and the status.
 OUTCOMES = T.StructType(
     [f for f in STORED.fields if f.name != "cohort"]
     + [T.StructField("stage", T.StringType()), T.StructField("reason", T.StringType()),
-       T.StructField("uploaded", T.TimestampType())]
+       T.StructField("mean_pixel", T.DoubleType()), T.StructField("uploaded", T.TimestampType()), T.StructField("delivery", T.IntegerType())]
     + [T.StructField("cohort", T.StringType()), T.StructField("status", T.StringType())]
 )
 
@@ -57,56 +64,102 @@ def store_for(spark: SparkSession, tables_root: str) -> str:
     return f"{shared_dir(spark, 'clip_store')}/{tag}"
 
 
-def outcomes_path(store: str) -> str:
-    """The outcome table of the store at ``store``."""
-    return f"{store}/outcomes"
+def _table(spark: SparkSession, store: str, clips: int | None = None) -> str | None:
+    """The name under which the session's catalogue knows the store; None for a store that does not exist.
 
-
-def _read(spark: SparkSession, store: str, status: str, cohorts: list[str] | None) -> DataFrame | None:
-    path = outcomes_path(store)
-    if not path_exists(spark, path):
+    With ``clips``, the number of clips that the first run brings, a missing store is created.
+    """
+    note, name = f"{store}/buckets", "clips_" + hashlib.md5(store.encode()).hexdigest()
+    if not path_exists(spark, note):
+        if clips is None:
+            return None
+        write_text(spark, note, str(min(max(clips // CLIPS_PER_BUCKET, BUCKETS[0]), BUCKETS[1])))
+    if not spark.catalog.tableExists(name):
+        buckets = int(spark.read.text(note).first()[0])
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in OUTCOMES.fields)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet OPTIONS (compression 'zstd') PARTITIONED BY (cohort, status) "
+            f"CLUSTERED BY (filename) INTO {buckets} BUCKETS LOCATION '{store}/outcomes'"
+        )
+    # Other sessions may have written meanwhile.
+    if path_exists(spark, f"{store}/outcomes"):
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+    spark.catalog.refreshTable(name)
+    return name
+
+
+def _rows(spark: SparkSession, store: str, cohorts: list[str] | None) -> DataFrame | None:
+    table = _table(spark, store)
+    if table is None:
         return None
     bound_wide_rows(spark)
-    df = spark.read.schema(OUTCOMES).parquet(path).where(F.col("status") == status)
-    if cohorts is not None:
-        df = df.where(F.col("cohort").isin(cohorts))
-    return df
+    rows = spark.table(table)
+    return rows if cohorts is None else rows.where(F.col("cohort").isin(cohorts))
+
+
+_VERSION = ("uploaded", "delivery")
+
+
+def outcomes(spark: SparkSession, store: str, cohort: str) -> DataFrame:
+    """The outcome that counts for every clip of ``cohort``: filename, status, reason, n_frames, mean_pixel, uploaded, delivery.
+
+    ``uploaded`` is the time of the upload that was tried, null for a missing one.  Reads no tensors
+    and shuffles nothing.
+    """
+    rows = _rows(spark, store, [cohort])
+    fields = ("status", "reason", "n_frames", "mean_pixel")
+    if rows is None:
+        types = {f.name: f for f in OUTCOMES.fields}
+        return spark.createDataFrame([], T.StructType([types[c] for c in ("filename", *fields, *_VERSION)]))
+    newest = F.max(F.struct(*_VERSION, *fields)).alias("o")
+    return rows.groupBy("filename").agg(newest).select("filename", *[f"o.{c}" for c in (*fields, *_VERSION)])
 
 
 def read_clips(spark: SparkSession, store: str, cohorts: list[str] | None = None) -> DataFrame:
-    """Stored clips, pruned to ``cohorts`` by partition; empty when nothing is stored."""
-    df = _read(spark, store, "stored", cohorts)
-    if df is None:
+    """Stored clips, one version of each, pruned to ``cohorts`` by partition; empty when nothing is stored."""
+    rows = _rows(spark, store, cohorts)
+    if rows is None:
         return spark.createDataFrame([], STORED)
-    return df.select(*[f.name for f in STORED.fields])
+    version = F.struct(*_VERSION)
+    newest = rows.groupBy(F.col("filename").alias("__name"), F.col("cohort").alias("__cohort")).agg(F.max(version).alias("__newest"))
+    # Only the name is an equality key, so both sides are joined bucket by bucket as they lie.
+    same = (F.col("filename") == F.col("__name")) & ~(F.col("cohort") < F.col("__cohort")) & ~(F.col("cohort") > F.col("__cohort"))
+    clips = rows.where(F.col("status") == "stored").join(newest.hint("shuffle_hash"), same & ~(version < F.col("__newest")))
+    return clips.select(*[f.name for f in STORED.fields])
 
 
 def read_rejects(spark: SparkSession, store: str, cohorts: list[str] | None = None) -> DataFrame:
     """Recorded rejects, one row for each attempt, pruned to ``cohorts``; empty when none exist."""
-    df = _read(spark, store, "rejected", cohorts)
-    if df is None:
+    rows = _rows(spark, store, cohorts)
+    if rows is None:
         return spark.createDataFrame([], REJECTED)
-    return df.select(*[f.name for f in REJECTED.fields])
+    return rows.where(F.col("status") == "rejected").select(*[f.name for f in REJECTED.fields])
 
 
-def outcomes(spark: SparkSession, store: str, cohort: str) -> DataFrame:
-    """Newest committed outcome per clip of ``cohort``: filename, status, reason, n_frames, uploaded.
+def with_clips(index: DataFrame, clips: DataFrame) -> DataFrame:
+    """``clips`` of a store joined to the rows of ``index`` by cohort and filename; only the index is shuffled."""
+    keys = index.withColumnsRenamed({"filename": "__name", "cohort": "__cohort"})
+    same = (F.col("filename") == F.col("__name")) & ~(F.col("cohort") < F.col("__cohort")) & ~(F.col("cohort") > F.col("__cohort"))
+    return clips.join(keys.hint("shuffle_hash"), same).drop("__name", "__cohort")
+
 
-    ``uploaded`` is the upload time of the file that was tried, null for a missing one.
+def append(rows: DataFrame, store: str, clips: int) -> None:
+    """Append one run's outcomes of ``clips`` clips (stored clips and rejects) in a single write."""
+    table = _table(rows.sparkSession, store, clips)
+    rows.select(*[f.name for f in OUTCOMES.fields]).write.mode("append").insertInto(table)
 
-    Reads only key columns, never the tensors.
+
+def record_run(handled: DataFrame, store: str) -> None:
+    """Note how many clips a run handled (status, reason) by outcome.
+
+    They are counted from narrow columns of what was written, not with a Spark observation: after one,
+    the session can no longer apply MLlib models that it has fitted (Spark 4.1).
     """
-    path = outcomes_path(store)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "filename string, status string, reason string, n_frames int, uploaded timestamp")
-    rows = spark.read.schema(OUTCOMES).parquet(path).where(F.col("cohort") == cohort)
-    n_frames = F.when(F.col("status") == "stored", F.col("n_frames")).alias("n_frames")
-    newest = F.max(F.struct(F.col("status") == "stored", "uploaded", "status", "reason", n_frames)).alias("o")
-    return rows.groupBy("filename").agg(newest).select("filename", "o.status", "o.reason", "o.n_frames", "o.uploaded")
-
-
-def append(rows: DataFrame, store: str) -> None:
-    """Append one run's outcomes (stored clips and rejects) in a single write."""
-    rows.select(*[f.name for f in OUTCOMES.fields]).write.mode("append").option("compression", "zstd").partitionBy(
-        "cohort", "status"
-    ).parquet(outcomes_path(store))
+    counts = [F.count_if(F.coalesce("reason", "status") == outcome).alias(outcome) for outcome in COUNTED]
+    row = handled.agg(*counts).select(F.current_timestamp().alias("finished_at"), *COUNTED)
+    row.write.mode("append").parquet(f"{store}/runs")
+
+
+def runs(spark: SparkSession, store: str) -> DataFrame:
+    """Clips by outcome for each run that added any."""
+    return spark.read.schema(RUNS).parquet(f"{store}/runs")

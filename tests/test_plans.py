@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from stallscope.functions.keys import landing_path
 from stallscope.plans import ingest, videos
 from stallscope.plans.registry import QUERIES
+from stallscope.sources.landing import LandedTable
 from stallscope.sources.tables import read_table
 
 # Float tensors by name; every binary-typed value (file bytes, frames, byte tensors and
@@ -58,11 +60,20 @@ def test_video_jobs_never_move_wide_columns(spark, no_adaptive, odd, name):
 
 
 def test_ingest_fetch_and_decode_keep_bytes_in_place(spark, no_adaptive, odd):
-    work = ingest.cohort_work(spark, odd, "flowing")
-    fetched = ingest.fetch_videos(read_table(spark, odd, "raw_videos"), work.select("filename"), "train")
-    assert wide_exchanges(fetched) == []
-    todo = work.select(*[c for c in ingest.META_COLUMNS if c in work.columns])
-    assert wide_exchanges(ingest.process(read_table(spark, odd, "raw_videos"), todo, "train")) == []
+    landing = LandedTable(read_table(spark, odd, "raw_videos"))
+    work = ingest.cohort_work(spark, odd, "flowing").withColumn("path", landing_path("train", "filename"))
+    assert wide_exchanges(ingest.fetch_videos(landing, work.select("filename"), "train")) == []
+    assert wide_exchanges(ingest.process(landing, ingest.with_uploads(landing, work))) == []
+
+
+@pytest.mark.parametrize("name", ["load_balanced_samples", "clip_store_roundtrip"])
+def test_stored_tensors_stay_in_place_in_joins_of_any_size(spark, no_adaptive, odd, name):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert wide_exchanges(QUERIES[name](spark, odd)) == []
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
 def test_generic_stacking_shuffles_frames_once_on_the_clip_key(spark, no_adaptive, odd):

@@ -12,6 +12,7 @@ from stallscope.operators import pixels as P
 from stallscope.operators.labels import label_status
 from stallscope.plans import ingest as I
 from stallscope.sources import store as S
+from stallscope.sources.landing import LandedFiles, LandedTable, read_file
 from stallscope.sources.tables import RAW_VIDEOS
 from stallscope.streaming.landing import landing_state, process_batch
 
@@ -55,18 +56,61 @@ def test_the_earliest_upload_decides_in_any_order(spark, tmp_path):
     assert all(s == states[0] for s in states) and states[0][0].status == "decoded"
 
 
+def ingest_each(spark, store, kept, deliveries, split="train"):
+    """Outcomes after each delivery, where every delivery holds the uploads of all before it."""
+    for n in range(len(deliveries)):
+        videos = uploads(spark, *[row for rows in deliveries[: n + 1] for row in rows])
+        yield {r.filename: (r.status, r.reason, r.n_frames) for r in I.ingest(LandedTable(videos), kept, split, "flowing", store).collect()}
+
+
 def test_rejected_clips_are_tried_again_after_a_new_upload(spark, tmp_path):
-    root, store = str(tmp_path / "tables"), str(tmp_path / "store")
+    store = str(tmp_path / "store")
     kept = spark.createDataFrame([("1.mp4", 1), ("2.mp4", 2)], "filename string, vid_id long")
-    for files, expected in (
-        ([("landing/train/1.mp4", 0, b"no video")], {"1.mp4": "rejected", "2.mp4": "rejected"}),
-        ([("landing/train/1.mp4", 1, video(3)), ("landing/train/2.mp4", 1, video(3))], {"1.mp4": "stored", "2.mp4": "stored"}),
-    ):
-        uploads(spark, *files).write.mode("append").parquet(f"{root}/raw_videos.parquet")
-        assert {r.filename: r.status for r in I.ingest(spark, root, kept, "train", "flowing", store).collect()} == expected
+    first = [("landing/train/1.mp4", 0, b"no video")]
+    second = [("landing/train/1.mp4", 1, video(3)), ("landing/train/2.mp4", 1, video(3))]
+    before, after = ingest_each(spark, store, kept, [first, second])
+    assert before == {"1.mp4": ("rejected", "corrupt", None), "2.mp4": ("rejected", "missing", None)}
+    assert after == {"1.mp4": ("stored", None, 3), "2.mp4": ("stored", None, 3)}
     assert S.read_clips(spark, store).count() == 2
 
 
+def test_newer_uploads_replace_stored_clips(spark, tmp_path):
+    store, path = str(tmp_path / "store"), "landing/train/1.mp4"
+    kept = spark.createDataFrame([("1.mp4", 1)], "filename string, vid_id long")
+    states = ingest_each(spark, store, kept, [[(path, 1, video(3))], [(path, 2, video(5))], [(path, 0, video(4))], [(path, 3, b"no video")]])
+    for expected, frames in ((("stored", None, 3), [3]), (("stored", None, 5), [5]), (("stored", None, 5), [5]), (("rejected", "corrupt", None), [])):
+        assert next(states) == {"1.mp4": expected}
+        assert [r.shape[0] for r in S.read_clips(spark, store).collect()] == frames
+    # The third delivery held an older upload only, so nothing was decoded for it.
+    assert sorted((r.stored, r.corrupt) for r in S.runs(spark, store).collect()) == [(0, 1), (1, 0), (1, 0)]
+
+
+def test_equal_uploads_of_a_later_delivery_count(spark, tmp_path):
+    store, path = str(tmp_path / "store"), "landing/test/1.mp4"
+    for delivery, frames in ((1, 3), (2, 4), (2, 4)):
+        rows = I.update_store(LandedTable(uploads(spark, (path, 0, video(frames)))), store, delivery).collect()
+        assert [(r.filename, r.delivery, r.n_frames) for r in rows] == [(path, delivery, frames)]
+    assert S.runs(spark, store).count() == 2
+
+
+def test_only_listed_files_are_opened(spark, tmp_path):
+    folder, opened = tmp_path / "landing" / "train", tmp_path / "opened"
+    folder.mkdir(parents=True)
+    opened.mkdir()
+    for n in range(40):
+        (folder / f"{n}.mp4").write_bytes(video(2))
+
+    def read_one(file):
+        (opened / file.rpartition("/")[2]).touch()
+        return None if file.endswith("/7.mp4") else read_file(file)
+
+    kept = spark.createDataFrame([(f"{n}.mp4",) for n in (5, 6, 7, 99)], "filename string")
+    landing = LandedFiles(spark, str(tmp_path / "landing"), read_one=read_one)
+    rows = I.ingest(landing, kept, "train", "flowing", str(tmp_path / "store")).collect()
+    assert {r.filename: r.reason for r in rows} == {"5.mp4": None, "6.mp4": None, "7.mp4": "missing", "99.mp4": "missing"}
+    assert sorted(f.name for f in opened.iterdir()) == ["5.mp4", "6.mp4", "7.mp4"]
+
+
 def test_a_missing_label_line_next_to_a_value_is_a_conflict(spark):
     labels = spark.createDataFrame([("1.mp4", 1), ("1.mp4", None), ("2.mp4", 0), ("2.mp4", 0)], "filename string, stalled int")
     names = spark.createDataFrame([("1.mp4",), ("2.mp4",)], "filename string")
