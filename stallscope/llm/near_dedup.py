@@ -8,12 +8,12 @@ signatures agree in a slot with the probability Jaccard similarity of their text
 Equal texts are one node from the start, however many copies there are.  Nodes that share a band of
 their signatures are candidates.  Most links are found without looking at pairs: the leader of a bucket is the node that
 shares most bands with others, which is the likeliest original of a group of edited copies, and each
-node is compared with one leader.  Linked nodes become a class; then each class sends one delegate to
-every bucket where another class is left.  Later turns narrow the buckets to texts that share two bands,
-other ones each turn, so that texts with no more than a common passage no longer hide each other, and
-change leaders and delegates.  After several such turns without a new link, buckets that still hold several
-classes are cut into blocks, and every two candidates of different classes are compared there, so no link
-between candidates is missed.  A link needs an exact similarity of the shingle sets of at least the threshold.
+node is compared with one leader.  Linked nodes become a class.
+
+Nodes that still share a band with another class are then gathered by their rarest shingles.  Of two texts
+with similarity t, each has one of the other's shingles among its rarest 1 - t and one more, so every link
+that is left lies in such a group, while texts with no more than a common passage do not meet.  Each group is
+compared in blocks.  A link needs an exact similarity of the shingle sets of at least the threshold.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ from .corpus import map_batches, read_documents, saved
 
 WINDOW = 5
 BANDS, ROWS = 24, 4
-#: Turns over narrowed buckets that must find no new link before the remaining pairs are compared.
-QUIET_TURNS = 2
 #: Texts of a bucket, on average, that one side of a block holds.
 BLOCK = 256
 #: Bits of the filter that tells which texts are candidates; a fuller one only lets more texts through.
@@ -168,23 +166,37 @@ def _one_link_each(links: DataFrame) -> DataFrame:
         links = saved(links.join(best, "root").select(F.inline(tied)).where("root < to").distinct(), "links")
 
 
-def _narrow_buckets(roots: DataFrame, sketches: DataFrame, turn: int) -> DataFrame:
-    """``bucket``, ``node`` and ``root``, where nodes of one bucket share two bands, other pairs of bands each turn."""
-    step = 1 + turn % (BANDS - 1)
-    pairs = F.array(*(F.xxhash64(F.col("bands")[i], F.col("bands")[(i + step) % BANDS], F.lit(i)) for i in range(BANDS)))
-    return roots.join(sketches, "node").select("node", "root", F.explode(pairs).alias("bucket"))
+def _rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
+    """``bucket``, a shingle, and ``node`` for the shingles of each node (``node``, ``keys``) of which similar nodes share one.
+
+    These are its rarest ones; shingles that no other node has are left out.
+    """
+
+    def unpack(batches):
+        for batch in batches:
+            keys = [np.frombuffer(k.as_py(), np.uint32) for k in batch.column(1)]
+            node = np.repeat(batch.column(0).to_numpy(), [len(k) for k in keys])
+            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(np.concatenate(keys or [[]]).astype(np.int64))], ["node", "key"])
+
+    each = map_batches(sets.select("node", "keys"), unpack, "node long, key long")
+    often = each.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "key"))).alias("keys")
+    nodes = each.join(often, "key", "left").groupBy("node").agg(ranked)
+    needed = F.size("keys") - F.ceil(threshold * F.size("keys") - 1e-9).cast("int") + 1
+    first = F.filter(F.slice("keys", 1, needed), lambda k: k["n"] > 1)
+    return nodes.select(F.explode(F.transform(first, lambda k: k["key"])).alias("bucket"), "node")
 
 
 def _blocks(members: DataFrame, roots: DataFrame) -> DataFrame:
     """``cell``, ``node`` and ``root``, where every two candidates of different classes share a cell.
 
     The largest class of a bucket is never set against itself, so a few texts outside it cost one more
-    look at each of its texts.  Buckets of two texts are left out, as leader and delegate they have met.
+    look at each of its texts.
     """
     current = members.select("bucket", "node").join(roots, "node")
     sizes = current.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
     mixed = sizes.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("total"), F.bit_xor("nodes").alias("nodes"))
-    mixed = mixed.where("total > main.n AND total > 2").groupBy("nodes", "total", "main").agg(F.min("bucket").alias("bucket")).drop("nodes")
+    mixed = mixed.where("total > main.n").groupBy("nodes", "total", "main").agg(F.min("bucket").alias("bucket")).drop("nodes")
     own, zero = F.col("root") == F.col("main.root"), F.lit(0).cast("long")
     mains, others = F.ceil(F.col("main.n") / BLOCK), F.ceil((F.col("total") - F.col("main.n")) / BLOCK)
     at = F.pmod(F.xxhash64("node"), F.when(own, mains).otherwise(others))
@@ -219,6 +231,10 @@ def block_links(label: np.ndarray, keys: list[np.ndarray], threshold: float) ->
 
 def _remaining_links(members: DataFrame, roots: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Links (``root``, ``to``) between all classes that have a similar pair of candidates."""
+    mixed = members.join(roots, "node").groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
+    open_nodes = members.join(mixed, "bucket", "left_semi").select("node").distinct()
+    left = saved(sets.join(open_nodes, "node", "left_semi"), "open-sets")
+    members = saved(_rare_shingles(left, threshold), "rare-shingles")
 
     def links_of(parts):
         root = pa.concat_arrays([part.column(1) for part in parts])
@@ -242,7 +258,7 @@ def _remaining_links(members: DataFrame, roots: DataFrame, sets: DataFrame, thre
         if held:
             yield from links_of(held)
 
-    filled = saved(_blocks(members, roots), "blocks").join(sets, "node").select("cell", "root", "keys")
+    filled = saved(_blocks(members, roots), "blocks").join(left, "node").select("cell", "root", "keys")
     found = map_batches(filled.repartition("cell").sortWithinPartitions("cell"), compare, f"root {_ROOT}, to {_ROOT}")
     return found.select(F.least("root", "to").alias("root"), F.greatest("root", "to").alias("to")).distinct()
 
@@ -253,32 +269,15 @@ def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
     return saved(roots.join(ends, F.col("root") == F.col("old"), "left").select("node", F.coalesce("to", "root").alias("root")), "roots")
 
 
-def link_classes(members: DataFrame, sketches: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def link_classes(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """``node`` and ``root`` of every node of ``members`` (``bucket``, ``node``, ``shared``: candidates of the node)."""
-    roots = members.select("node", F.struct("shared", "node").cast(_ROOT).alias("root")).distinct()
-    turn = quiet = 0
-    while quiet < QUIET_TURNS:
-        if turn < 2:
-            current, rank, order = members.join(roots, "node"), -F.col("shared"), F.lit(0)
-        else:
-            current = _narrow_buckets(roots, sketches, turn - 2)
-            rank, order = F.xxhash64("node", "bucket"), F.xxhash64("root", "bucket")
-        delegates = current.groupBy("bucket", "root").agg(F.min(F.struct(rank, "node"))["node"].alias("a"))
-        leaders = delegates.groupBy("bucket").agg(F.max(F.struct(order.alias("order"), "root", "a")).alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n")
-        facing = delegates.join(leaders, "bucket").where("root <> lead.root")
-        if turn:
-            up = F.col("root") < F.col("lead.root")
-            ends = [F.when(up, F.col(x)).otherwise(F.col(y)) for x, y in (("root", "lead.root"), ("lead.root", "root"), ("a", "lead.a"), ("lead.a", "a"))]
-            pairs = facing.select(*(end.alias(name) for end, name in zip(ends, ("root", "to", "a", "b")))).distinct()
-        else:
-            pairs = facing.groupBy("root").agg(F.max("lead").alias("lead"), F.max("a").alias("a")).select("root", F.col("lead.root").alias("to"), "a", F.col("lead.a").alias("b"))
-        links = saved(_verified(saved(pairs, "pairs"), sets, threshold).distinct(), "links")
-        if links.isEmpty():
-            quiet += turn > 1
-        else:
-            quiet = 0
-            roots = _merged(roots, links)
-        turn += 1
+    ranked = members.select("bucket", "node", F.struct("shared", "node").cast(_ROOT).alias("root"))
+    roots = ranked.select("node", "root").distinct()
+    leaders = ranked.groupBy("bucket").agg(F.max("root").alias("to"))
+    pairs = ranked.join(leaders, "bucket").groupBy("node", "root").agg(F.max("to").alias("to")).where("root <> to")
+    links = saved(_verified(pairs.select("root", "to", F.col("node").alias("a"), F.col("to.node").alias("b")), sets, threshold), "links")
+    if not links.isEmpty():
+        roots = _merged(roots, links)
     links = saved(_remaining_links(members, roots, sets, threshold), "links")
     if not links.isEmpty():
         roots = _merged(roots, links)
@@ -295,7 +294,7 @@ def _class_roots(docs: DataFrame, text_column: str, threshold: float) -> DataFra
     candidates = members.groupBy("node").agg(F.sum("members").alias("shared"))
     members = saved(members.select("bucket", "node").join(candidates, "node"), "members")
     sets = saved(_shingle_sets(texts, members), "shingle-sets")
-    return link_classes(members, sketches, sets, threshold)
+    return link_classes(members, sets, threshold)
 
 
 def duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = 0.8) -> DataFrame:

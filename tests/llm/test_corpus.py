@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from stallscope.llm import (
@@ -205,9 +206,8 @@ def test_candidates_that_never_lead_are_compared(spark):
     """Texts 1 and 2 are alike but share one band only, in a bucket that an unlike text leads."""
     keys = {1: range(100), 2: range(5, 105), 3: range(500, 600)}
     members = spark.createDataFrame([(7, node, 3) for node in keys], "bucket long, node long, shared long")
-    sketches = spark.createDataFrame([(node, [7, *range(node * 100, node * 100 + near_dedup.BANDS - 1)]) for node in keys], "node long, bands array<long>")
     sets = spark.createDataFrame([(node, bytearray(b"".join(k.to_bytes(4, "little") for k in ks))) for node, ks in keys.items()], "node long, keys binary")
-    roots = {r.node: r.root for r in near_dedup.link_classes(members, sketches, sets, 0.8).collect()}
+    roots = {r.node: r.root for r in near_dedup.link_classes(members, sets, 0.8).collect()}
     assert roots[1] == roots[2] != roots[3]
 
 
@@ -220,3 +220,14 @@ def test_quality_classifier_on_held_out_texts(spark, docs, nothing):
     assert sum(r.predicted == (r.doc_id < 60) for r in held_out) >= 0.95 * len(held_out)
     assert all(0 <= r.score <= 1 for r in quality_classifier.classify(docs, labels).collect())
     assert quality_classifier.keep_accepted(nothing, labels).count() == 0
+
+
+def test_texts_with_only_a_common_passage_do_not_meet(spark):
+    """The number of texts to compare grows with the texts that share a passage, not with its square."""
+    passage, met = list(range(10**6, 10**6 + 60)), []
+    for n in (500, 2000):
+        keys = {i: sorted([*passage, *range(i * 200, i * 200 + 140)]) for i in range(1, n + 1)}
+        sets = spark.createDataFrame([(i, np.array(k, np.uint32).tobytes()) for i, k in keys.items()], "node long, keys binary")
+        roots = sets.selectExpr("node", "named_struct('shared', 1L, 'node', node) AS root")
+        met.append(near_dedup._blocks(near_dedup._rare_shingles(sets, 0.8), roots).count())
+    assert met[1] <= 5 * met[0] + 20
