@@ -82,20 +82,26 @@ def fit_epochs(
     iters_per_epoch: int = 8,
     label: str = "stalled",
     seed: int = 42,
+    start: PipelineModel | None = None,
 ) -> EpochFit:
     """Softmax regression fitted epoch by epoch, keeping the epoch with the lowest validation loss.
 
     ``train`` and ``val`` carry ``features`` and the 0/1 ``label``.  Each epoch runs
     ``iters_per_epoch`` solver iterations from the previous epoch's weights.  Epoch
     models go to ``model_dir/epoch=<n>``, losses to ``model_dir/history``; epochs
-    already saved there are loaded instead of refitted.
+    already saved there are loaded instead of refitted.  With ``start``, a model fitted here before, the
+    first epoch goes on from its weights and scaling, and ``start`` itself is kept if no epoch does better.
     """
     train = right_sized(train.select(FEATURES, F.col(label).cast("double").alias("label")))
     val = right_sized(val.select(FEATURES, F.col(label).cast("double").alias("label")))
     # Saved epochs are reused only for the same features and labels.
     model_dir = f"{model_dir}/{rows_digest(train)}-{rows_digest(val)}"
+    if start is not None:
+        model_dir += "-" + hashlib.sha256(start.stages[-1].weights.toArray().tobytes()).hexdigest()[:16]
     scaler_path = f"{model_dir}/scaler"
-    if path_exists(spark, scaler_path):
+    if start is not None:
+        scaler = PipelineModel(stages=start.stages[:-1])
+    elif path_exists(spark, scaler_path):
         scaler = PipelineModel.load(scaler_path)
     else:
         scaler = _scaler(train)
@@ -104,6 +110,12 @@ def fit_epochs(
     history = []
     weights = None
     best = (float("inf"), -1, None)
+    if start is not None:
+        model = PipelineModel(stages=start.stages[-1:])
+        weights, losses = model.stages[0].weights, _losses(model, strain, sval)
+        history.append((-1, *losses))
+        best = (losses[1] if losses[1] == losses[1] else losses[0], -1, model)
+        epochs = 0 if train.isEmpty() else epochs
     for epoch in range(epochs):
         path = f"{model_dir}/epoch={epoch}"
         if path_exists(spark, f"{path}/_DONE"):

@@ -152,6 +152,28 @@ def fold_split(df: DataFrame, fold: int, k: int, column: str = "fold") -> tuple[
     return df.where(F.col(column) != fold), df.where(F.col(column) == fold)
 
 
+def share_out(sizes: dict[int, int], k: int) -> dict[int, list[int]]:
+    """How many groups of each size every one of ``k`` bins gets, so that bins hold about equally many rows.
+
+    ``sizes`` counts the groups of each size.  Larger groups go first, each to the bin that is emptiest then.
+    """
+    load, shares = [0] * k, {}
+    for size in sorted(sizes, reverse=True):
+        n, low, high = sizes[size], min(load), max(load) + size * sizes[size]
+        # Many groups of one size fill the bins up to a common level; the last few are dealt singly.
+        while low < high:
+            level = (low + high + 1) // 2
+            low, high = (level, high) if sum(max(0, level - x) // size for x in load) <= n else (low, level - 1)
+        share = [max(0, low - x) // size for x in load]
+        load = [x + size * got for x, got in zip(load, share)]
+        for _ in range(n - sum(share)):
+            least = load.index(min(load))
+            load[least] += size
+            share[least] += 1
+        shares[size] = share
+    return shares
+
+
 def grouped_folds(
     df: DataFrame,
     k: int,
@@ -159,20 +181,18 @@ def grouped_folds(
     pos: str = "pos",
     name: str = "fold",
 ) -> DataFrame:
-    """Folds in which all rows of one ``group`` value share a fold.
+    """Folds in which all rows of one ``group`` value share a fold, as even as the groups allow.
 
-    Groups are ranked by size, largest first, and dealt to folds in snake order
-    (0..k-1, then k-1..0, ...), so fold sizes differ by little more than one group's
-    rows, and every fold gets a group when there are at least ``k``.
+    Only the number of groups of each size comes to the driver.  Groups of one size are numbered by
+    first position, and each fold takes a range of them.
     """
-    # One number orders groups by size, then by first position (which stays below 2**40).
-    order = (F.min(pos) - F.count(F.lit(1)) * F.lit(2**40)).alias("__order")
-    ranked = with_ordinal(df.groupBy(group).agg(order), "__order", "__rank")
-    lap = F.floor(F.col("__rank") / k)
-    within = F.pmod(F.col("__rank"), F.lit(k))
-    snake = F.when(F.pmod(lap, F.lit(2)) == 0, within).otherwise(F.lit(k - 1) - within)
-    folds = ranked.select(group, snake.cast("int").alias(name))
-    return df.join(folds, group, "left")
+    groups = df.groupBy(group).agg(F.count(F.lit(1)).alias("__size"), F.min(pos).alias("__first"))
+    shares = share_out({r[0]: r[1] for r in groups.groupBy("__size").count().collect()}, k)
+    ends = [(size, [sum(share[: i + 1]) for i in range(k)]) for size, share in shares.items()]
+    table = F.broadcast(df.sparkSession.createDataFrame(ends, "__size long, __ends array<long>"))
+    ranked = with_ordinal(groups, "__first", "__rank", partition_by=["__size"]).join(table, "__size")
+    fold = F.size(F.filter("__ends", lambda end: end <= F.col("__rank")))
+    return df.join(ranked.select(group, fold.cast("int").alias(name)), group, "left")
 
 
 def hash_order(seed: int, *cols: str, tag: str | None = None) -> Column:

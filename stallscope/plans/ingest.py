@@ -16,13 +16,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.keys import landing_path
 from ..operators import clips as C
 from ..operators import frames as V
 from ..operators.assets import pending
 from ..operators.cohort import CAP_PROJECT_ORDER, select_cohort
-from ..operators.decoders import Decoded, build_decoded_clips
+from ..operators.decoders import Decoded, build_decoded_clips, sample_decoded
 from ..operators.labels import attach_labels
 from ..operators.sampling import balance_cyclic, cap_per_group, checked_broadcast, slice_rows
 from ..session import job_dir, materialise
@@ -218,6 +219,18 @@ def ingest_user_videos(videos: DataFrame, decode: Callable[[bytes], Decoded], st
     return back.select("path", "status", "reason", "width", "height", "n_frames", "mean_pixel")
 
 
+def sample_user_videos(videos: DataFrame, decode: Callable[[bytes], Decoded], step: int, out: str) -> DataFrame:
+    """Evenly spaced frames of the latest uploads in ``videos``, one for every ``step`` frames, with their mean byte.
+
+    Samples and rejects go to the new table ``out`` in one write; the samples are returned.
+    """
+    mean = [T.StructField("mean_pixel", T.DoubleType())]
+    rows = sample_decoded(latest_uploads(videos), decode, step, lambda frame: {"mean_pixel": float(frame.mean())}, mean)
+    rows.withColumn("rejected", F.col("reason").isNotNull()).write.partitionBy("rejected").parquet(out)
+    back = videos.sparkSession.read.parquet(out).where(~F.col("rejected"))
+    return back.select("path", "sample", "frame_idx", "t_sec", "mean_pixel")
+
+
 def reject_summary(spark: SparkSession, root: str) -> DataFrame:
     """Clips per ingest cohort and outcome (stored or the reject reason)."""
     parts = [

@@ -42,6 +42,7 @@ QUERIES = {
     "pending_clips": assets.pending_clips,
     "ingest_progress": assets.ingest_progress,
     "orphan_assets": assets.orphan_assets,
+    "audit_clip_store": assets.audit_clip_store,
     "build_holdout_split": assets.build_holdout_split,
     "leak_free_holdout": assets.leak_free_holdout,
     "resolve_training_log": logs.resolve_training_log,
@@ -94,6 +95,9 @@ QUERIES = {
     "score_with_fixed_weights": models.score_with_fixed_weights,
     "train_stall_classifier": models.train_stall_classifier,
     "cross_validate_classifier": models.cross_validate_classifier,
+    "finetune_on_reviewed_clips": models.finetune_on_reviewed_clips,
+    "train_test_shift": models.train_test_shift,
+    "similar_labelled_clips": models.similar_labelled_clips,
     "score_and_submit": models.score_and_submit,
     "embed_clips": models.embed_clips,
     "train_from_videos": landed.train_from_videos,

@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from conftest import data_root, rows_of
+from stallscope.operators.sampling import share_out
 from stallscope.plans import catalogue, training
 from stallscope.sources.sinks import write_label_csv
 from stallscope.sources.tables import VIDEO_META, read_manifest_csv, read_table
@@ -65,9 +66,20 @@ def test_grouped_folds_keep_copies_together(spark, odd):
     assert all(len(f) == 1 for f in folds_of.values())
     if len(folds_of) >= 10:
         assert {next(iter(f)) for f in folds_of.values()} == set(range(10))
+
+
+def test_grouped_folds_are_as_even_as_groups_allow(spark, tiny):
+    rows = training.grouped_training_folds(spark, tiny).collect()
     sizes = [sum(r.fold == f for r in rows) for f in range(10)]
-    biggest_group = max(sum(r.filename == name for r in rows) for name in folds_of)
-    assert max(sizes) - min(sizes) <= biggest_group
+    assert max(sizes) - min(sizes) <= 1
+
+
+def test_groups_are_shared_out_evenly():
+    for sizes, k, loads in (({1: 1003}, 10, (100, 101)), ({40: 1, 1: 60}, 3, (30, 40)), ({5: 7, 2: 10, 1: 3}, 4, (14, 15)), ({3: 2}, 4, (0, 3)), ({}, 3, (0, 0))):
+        shares = share_out(sizes, k)
+        assert all(sum(shares[size]) == n for size, n in sizes.items())
+        filled = [sum(size * share[i] for size, share in shares.items()) for i in range(k)]
+        assert (min(filled), max(filled)) == loads
 
 
 def test_holdout_split_is_exact_and_independent_of_partitioning(spark, odd):

@@ -13,7 +13,7 @@ from conftest import rows_of
 from stallscope.functions.losses import matthews
 from stallscope.operators import clips as C
 from stallscope.operators import motion, pixels
-from stallscope.operators.decoders import Decoded
+from stallscope.operators.decoders import Decoded, frame_samples
 from stallscope.operators.ordinal import running_totals
 from stallscope.operators.sampling import grouped_holdout
 from stallscope.plans import ingest, landed
@@ -87,6 +87,22 @@ def test_videos_in_a_users_format(spark, tmp_path):
     assert bytes(stored.data) == C.clip_tensor(MOVING, "mask", 224).tobytes()
 
 
+def test_samples_span_a_long_video_and_frames_pass_one_by_one():
+    alive = []
+
+    def frames(n):
+        for i in range(n):
+            alive.append(i)
+            yield np.full((2, 2, 3), i % 256, np.uint8)
+
+    rows = frame_samples(Decoded(2, 2, 10.0, frames(1000), 1000), 100, lambda f: {"mean": float(f.mean()), "alive": len(alive)})
+    assert [(r["frame_idx"], r["t_sec"]) for r in rows] == [(min(i * 1000 // 9, 999), pytest.approx(i * 100 / 9)) for i in range(10)]
+    assert all(r["mean"] == r["frame_idx"] % 256 and r["alive"] == r["frame_idx"] + 1 for r in rows)
+    assert [r["frame_idx"] for r in frame_samples(Decoded(2, 2, 0, frames(15), 15), 10, lambda f: {})] == [0]
+    with pytest.raises(ValueError):
+        frame_samples(Decoded(2, 2, 10.0, frames(9), 20), 10, lambda f: {})
+
+
 def test_settings_select_the_cohort():
     text = "dataset:\n  filter:\n    limit: {flag: %s, min: 5, max: 9}\n    tier1: [True]\n    stalled:\n    crowd_score: [0.5, 1.0]\n"
     spec, limit = parse_settings(text % "False", "mine")
