@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import re
+import secrets
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import path_exists, shared_dir, write_text
 from .corpus import map_batches, read_documents
 
 ROUNDS = 8
@@ -99,15 +101,25 @@ def _phone(match: re.Match, key: bytes) -> str:
     return _inner(match, change)
 
 
+#: The least and greatest part of a network address by its number of digits.
+_PARTS = {1: (0, 9), 2: (10, 99), 3: (100, 255)}
+
+
 def _address(match: re.Match, key: bytes) -> str | None:
     """Network addresses keep their number of digits in each part, so that texts keep their length."""
     parts = match[0].split(".")
     if any(int(p) > 255 or p != str(int(p)) for p in parts):
         return None
-    lengths = [len(p) for p in parts]
-    valid = lambda n: all(len(str(n >> s & 255)) == k for s, k in zip((24, 16, 8, 0), lengths))
-    value = permute(int.from_bytes(bytes(map(int, parts)), "big"), 1 << 32, key, valid)
-    return ".".join(map(str, value.to_bytes(4, "big")))
+    value, size = 0, 1
+    for part in parts:
+        first, last = _PARTS[len(part)]
+        value, size = value * (last - first + 1) + int(part) - first, size * (last - first + 1)
+    value, new = permute(value, size, key), []
+    for part in reversed(parts):
+        first, last = _PARTS[len(part)]
+        value, place = divmod(value, last - first + 1)
+        new.append(str(first + place))
+    return ".".join(reversed(new))
 
 
 def iban_rest(text: str) -> int:
@@ -163,13 +175,13 @@ KINDS = (
     Kind("secret", re.compile(r"[=:]|AKIA|ghp_"), re.compile(
         r"""(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)(?P<value>[0-9A-Z]{16})(?![0-9A-Z]))"""
         r"""|(?i:password|passwd|secret|token|api[_-]?key|access[_-]?key)["']?[ \t]*[=:][ \t]*["']?(?P<other>[^\s"'<>,;]{6,})"""), _characters),
-    Kind("email", re.compile("@"), re.compile(r"(?<![\w.+-])(?P<value>[A-Za-z0-9._%+-]+)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"), _characters),
+    Kind("email", re.compile("@"), re.compile(r"(?<![\w.%+-])(?P<value>[A-Za-z0-9._%+-]+)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"), _characters),
     Kind("account", _DIGIT, re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}(?![A-Za-z0-9])"), _account),
     Kind("card", _DIGIT, re.compile(r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}(?![ -]?[0-9])"), _card),
     Kind("phone", _DIGIT, re.compile(
         r"(?<![\w])(?:\+[0-9]{1,3}[ .-]?)?(?P<local>\([0-9]{3}\)[ .-]?[0-9]{3}[ .-]?[0-9]{4}|(?<![0-9][.-])[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4})(?![0-9])"
         r"|\+[0-9]{1,3}[ .-]?(?P<other>[0-9](?:[ .-]?[0-9]){6,11})(?![0-9])"), _phone),
-    Kind("address", _DIGIT, re.compile(r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])"), _address),
+    Kind("address", re.compile(r"[0-9]\.[0-9]"), re.compile(r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])"), _address),
     Kind("social", _DIGIT, re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"), _social),
     Kind("date", _DIGIT, re.compile(r"(?<![0-9./-])([0-9]{4}|[0-9]{2})([-/.])([0-9]{2})\2((?<=[0-9]{4}.[0-9]{2}.)[0-9]{2}|[0-9]{4})(?![0-9]|[./-][0-9])"), _date),
 )
@@ -225,11 +237,17 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text", count_col
 
 
 def pseudonymise_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with pseudonyms, under the key in ``spark.stallscope.pseudonymKey``."""
+    """All documents with pseudonyms, under the session's key."""
     docs = read_documents(spark, folder).select("doc_id", "text")
     return pseudonymise(docs, pseudonym_key(spark), count_column="n_replaced")
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The session's key for pseudonyms; without one, pseudonyms hide nothing from readers of this code."""
-    return spark.conf.get("spark.stallscope.pseudonymKey", "no key set")
+    """The key in ``spark.stallscope.pseudonymKey``; without one, a random key that is kept in the shared job folder."""
+    key = spark.conf.get("spark.stallscope.pseudonymKey", None)
+    if key:
+        return key
+    path = f"{shared_dir(spark, 'pseudonym-key')}/key"
+    if not path_exists(spark, path):
+        write_text(spark, path, secrets.token_hex(32))
+    return spark.read.text(path).first()[0]

@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -231,3 +232,23 @@ def test_texts_with_only_a_common_passage_do_not_meet(spark):
         roots = sets.selectExpr("node", "named_struct('shared', 1L, 'node', node) AS root")
         met.append(near_dedup._blocks(near_dedup._rare_shingles(sets, 0.8), roots).count())
     assert met[1] <= 5 * met[0] + 20
+
+
+def test_short_addresses_have_one_pseudonym_everywhere():
+    alone, n = pseudonyms.pseudonymise_text("dns 8.8.8.8", b"k")
+    within, m = pseudonyms.pseudonymise_text("dns 8.8.8.8 in 2020", b"k")
+    assert n == m == 1 and alone != "dns 8.8.8.8" and within == alone + " in 2020"
+    parts = [(a, b) for a in range(10) for b in range(100, 256)]
+    new = {pseudonyms.pseudonymise_text(f"{a}.0.10.{b}", b"k")[0] for a, b in parts}
+    assert len(new) == len(parts) and all([len(p) for p in x.split(".")] == [1, 1, 2, 3] and int(x.split(".")[3]) < 256 for x in new)
+
+
+def test_percent_encoded_text_takes_linear_time():
+    start = time.process_time()
+    text = "%C3%A4" * 170_000 + " eve@example.com"
+    assert pseudonyms.pseudonymise_text(text, b"k")[1] == 1
+    assert time.process_time() - start < 5
+
+
+def test_a_missing_key_is_made_up_once(spark):
+    assert pseudonyms.pseudonym_key(spark) == pseudonyms.pseudonym_key(spark) and len(pseudonyms.pseudonym_key(spark)) == 64
