@@ -263,3 +263,24 @@ def resize_images(images: DataFrame, size: int, antialias: bool = False) -> Data
 
     return map_frames(images, per_frame, IMAGES)
 
+
+def resized_masks(frames: DataFrame, sizes: dict[str, tuple[int, bool]]) -> DataFrame:
+    """Vessel masks of cropped frames in several sizes, each named ``variant`` (size, anti-aliased).
+
+    Equal to ``resize_images(segment_frames(crop_frames(frames)), ...)`` for each size, but every frame is
+    decoded, cropped and segmented once and crosses to Python once.
+    """
+
+    def per_frame(row: dict, image: np.ndarray) -> list[dict]:
+        from .pixels import crop_roi, find_outline, resize_antialiased, resize_bilinear, vessel_mask
+
+        outline = find_outline(image)
+        if outline.box is None:
+            return []
+        mask = vessel_mask(crop_roi(image, outline))[..., None]
+        return [
+            {**_image_row(row, (resize_antialiased if smooth else resize_bilinear)(mask, size, size)), "variant": name}
+            for name, (size, smooth) in sizes.items()
+        ]
+
+    return map_frames(frames, per_frame, T.StructType([*IMAGES.fields, T.StructField("variant", T.StringType())]))

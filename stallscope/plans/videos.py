@@ -57,9 +57,9 @@ def sample_times(spark: SparkSession, root: str) -> DataFrame:
     return V.sample_grid(probed_videos(spark, root))
 
 
-def decoded_frames(spark: SparkSession, root: str) -> DataFrame:
-    """Frames of every decodable landing video, every one of them."""
-    return V.decode_frames(probed_videos(spark, root), V.ALL_FRAMES)
+def decoded_frames(spark: SparkSession, root: str, most: int = V.ALL_FRAMES) -> DataFrame:
+    """The first ``most`` frames of every decodable landing video, by default all of them."""
+    return V.decode_frames(probed_videos(spark, root), most)
 
 
 def extract_frames(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +73,7 @@ def extract_frames(spark: SparkSession, root: str) -> DataFrame:
 
 def detect_outline(spark: SparkSession, root: str) -> DataFrame:
     """Per frame: orange pixels, the two-pixel widened mask and its bounding box."""
-    outlines = V.detect_outlines(decoded_frames(spark, root))
+    outlines = V.detect_outlines(decoded_frames(spark, root, V.MAX_FRAMES))
     return outlines.select("filename", "frame_idx", "has_outline", "n_orange", "n_widened", "xmin", "ymin", "xmax", "ymax")
 
 
@@ -89,27 +89,25 @@ def segment_vessels(spark: SparkSession, root: str) -> DataFrame:
 
 def vessel_regions(spark: SparkSession, root: str) -> DataFrame:
     """Box and area of every kept bright region inside each frame's outline, largest first."""
-    regions = V.vessel_regions(decoded_frames(spark, root))
+    regions = V.vessel_regions(decoded_frames(spark, root, V.MAX_FRAMES))
     return regions.select("filename", "frame_idx", "region_idx", "xmin", "ymin", "xmax", "ymax", "area")
 
 
 def resize_frames(spark: SparkSession, root: str) -> DataFrame:
     """Vessel masks resized bilinearly to 224, and with anti-aliasing to 56, tagged ``variant``."""
-    masks = V.segment_frames(V.crop_frames(decoded_frames(spark, root)))
-    big = V.resize_images(masks, C.MASK_SIZE).withColumn("variant", F.lit(f"bilinear{C.MASK_SIZE}"))
-    small = V.resize_images(masks, MASK60_SIZE, antialias=True).withColumn("variant", F.lit(f"antialias{MASK60_SIZE}"))
-    cols = ["split", "filename", "frame_idx", "variant", "height", "width", "channels", "pixels"]
-    return big.select(*cols).unionByName(small.select(*cols))
+    sizes = {f"bilinear{C.MASK_SIZE}": (C.MASK_SIZE, False), f"antialias{MASK60_SIZE}": (MASK60_SIZE, True)}
+    masks = V.resized_masks(decoded_frames(spark, root), sizes)
+    return masks.select("split", "filename", "frame_idx", "variant", "height", "width", "channels", "pixels")
 
 
 def stack_clips(spark: SparkSession, root: str) -> DataFrame:
     """One tensor per clip, stacked from its decoded frame rows in frame order."""
-    return C.stack_frames(decoded_frames(spark, root))
+    return C.stack_frames(decoded_frames(spark, root, V.MAX_FRAMES))
 
 
 def decoded_clips(spark: SparkSession, root: str) -> DataFrame:
-    """The stacked tensor of every decodable video, read straight from its own row."""
-    return C.clips_from_videos(probed_videos(spark, root))
+    """The clips of ``stack_clips``, read straight from each video's own row."""
+    return C.clips_from_videos(probed_videos(spark, root), V.MAX_FRAMES)
 
 
 def clip_pixel_stats(spark: SparkSession, root: str) -> DataFrame:

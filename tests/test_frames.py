@@ -12,6 +12,7 @@ from conftest import rows_of
 from stallscope.operators import clips as C
 from stallscope.operators import frames as V
 from stallscope.operators import pixels as P
+from stallscope.plans import videos
 from stallscope.sources.container import encode
 from stallscope.sources.tables import RAW_VIDEOS, read_table
 
@@ -273,3 +274,12 @@ def test_colour80_inputs_are_fitted_channel_first_and_scaled(spark):
     clip = np.stack(frames).astype(np.float32) / np.float32(255.0)
     assert np.array_equal(values[:, :2], np.transpose(clip, (3, 0, 1, 2)))
     assert not values[:, 2:].any()
+
+
+def test_masks_in_several_sizes_equal_the_single_steps(spark, odd):
+    frames = videos.decoded_frames(spark, odd)
+    masks = V.segment_frames(V.crop_frames(frames))
+    for name, size, smooth in (("big", 96, False), ("small", 24, True)):
+        one = V.resize_images(masks, size, antialias=smooth)
+        both = V.resized_masks(frames, {"big": (96, False), "small": (24, True)}).where(F.col("variant") == name)
+        assert rows_of(both.drop("variant")) == rows_of(one)

@@ -11,6 +11,7 @@ from stallscope.operators import frames as V
 from stallscope.operators import pixels as P
 from stallscope.operators.labels import label_status
 from stallscope.plans import ingest as I
+from stallscope.plans import videos
 from stallscope.sources import store as S
 from stallscope.sources.landing import LandedFiles, LandedTable, read_file
 from stallscope.sources.tables import RAW_VIDEOS
@@ -39,6 +40,15 @@ def test_every_frame_of_a_long_clip_counts(spark):
     assert rows["2.mp4"].reason == "no_outline"
 
 
+def test_stacked_clips_hold_the_first_frames_and_ingest_all(spark, tmp_path):
+    uploads(spark, ("landing/train/1.mp4", 0, video(250))).write.parquet(f"{tmp_path}/raw_videos.parquet")
+    for job in (videos.stack_clips, videos.relayout_clips):
+        assert 200 in job(spark, str(tmp_path)).first().shape
+    kept = spark.createDataFrame([("1.mp4", 1)], "filename string, vid_id long")
+    landing = LandedTable(spark.read.parquet(f"{tmp_path}/raw_videos.parquet"))
+    assert I.ingest(landing, kept, "train", "flowing", f"{tmp_path}/store").first().n_frames == 250
+
+
 def test_an_outline_near_the_border_keeps_its_interior():
     frame = np.zeros((224, 224, 3), np.uint8)
     frame[4, 4:220] = frame[219, 4:220] = frame[4:220, 4] = frame[4:220, 219] = (255, 128, 0)
