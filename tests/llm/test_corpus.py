@@ -252,3 +252,42 @@ def test_percent_encoded_text_takes_linear_time():
 
 def test_a_missing_key_is_made_up_once(spark):
     assert pseudonyms.pseudonym_key(spark) == pseudonyms.pseudonym_key(spark) and len(pseudonyms.pseudonym_key(spark)) == 64
+
+
+def test_words_outside_the_classes_learn_their_neighbours(spark):
+    """Made-up texts of fixed word pairs: a model of all words foresees held-out texts far better than plain counts."""
+    chance = random.Random(3)
+    texts = [" ".join(f"left{k} right{k}" for k in (chance.randrange(60) for _ in range(80))) for _ in range(60)]
+    both = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = lm_scoring.score_texts(both.where("doc_id >= 50"), both.where("doc_id < 50"), classes=40).collect()
+    assert len(rows) == 10 and sum(r.score for r in rows) > 0.85 * sum(r.base_score for r in rows)
+
+
+def test_probabilities_of_all_next_tokens_add_up_to_one(spark):
+    """After a frequent word, a rarer one and an unknown one: all known tokens and one unknown share one probability."""
+    chance = random.Random(4)
+    texts = spark.createDataFrame([(" ".join(chance.choices([f"w{i}" for i in range(30)], range(1, 31), k=40)),) for _ in range(40)], "text string")
+    counts = lm_scoring.token_counts(texts).orderBy("key").toPandas()
+    keys, n, classes = counts["key"].to_numpy(), counts["n"].to_numpy(), 12
+    rank = np.empty(len(n), int)
+    rank[np.argsort(np.where(keys == lm_scoring.END, -(10**6), -n), kind="stable")] = range(len(n))
+    known = lm_scoring.Frequent(keys, n, np.minimum(rank, classes - 1))
+    follows = lm_scoring.follow_counts(texts, known, classes)
+    model, rest = lm_scoring.train(follows), n[rank >= classes - 1]
+    others = rest.sum() + 0.5 * (len(rest) + 1)
+    words = lm_scoring.train_words(texts, known, model, follows, others, 5)
+    for context in (keys[rank == 3][0], keys[rank == 20][0], 12345):
+        tokens = np.array([x for key in (*keys, 54321) for x in (context, key)])
+        logs = lm_scoring.token_logs(tokens, known, model, words, model.log10_table())[0][1::2]
+        logs[-1] += math.log10(0.5 / others)
+        assert (10**logs).sum() == pytest.approx(1, abs=0.005)
+
+
+def test_words_stay_whole_between_batches():
+    import pyarrow as pa
+
+    rows = sorted((role, word, cls, 1 + cls) for role in (0, 1) for word in range(9) for cls in range(word % 4 + 1))
+    batches = [pa.record_batch([pa.array(c) for c in zip(*rows[i : i + 5])], list("abcd")) for i in range(0, len(rows), 5)]
+    parts = list(lm_scoring.whole_words(iter(batches), 2))
+    assert [(role, *x) for role, *columns in parts for x in zip(*columns)] == rows
+    assert len({(role, w) for role, word, *_ in parts for w in set(word)}) == sum(len(set(word)) for _, word, *_ in parts) == 18
