@@ -149,10 +149,11 @@ def mentions(line: str, phrases: ahocorasick.Automaton) -> list[str]:
 def scan_text(raw: bytes, phrases: ahocorasick.Automaton) -> tuple:
     """Word count, places of notices, first and last of them, their labels, all labels, and the score of one text."""
     line = _line(raw)
-    places, base, terms = [], set(), []
+    places, base, terms, at, spaces = [], set(), [], 0, 0
     for end, phrase in phrases.iter(line):
         if phrase in NOTICES:
-            places.append(line.count(" ", 0, end - len(phrase)) - 1)
+            spaces, at = spaces + line.count(" ", at, end), end
+            places.append(spaces - 1 - phrase.count(" "))
             base.add(NOTICES[phrase])
     tagged = f" {TAG} " in line
     named = mentions(_line(_EXPRESSION.sub(rb"\1 ", raw)) if tagged else line, phrases)

@@ -88,17 +88,18 @@ def mix(
 
     Sources are ordered by name, null last, and take ``weights`` in turn; the mix has ``amount``
     times all words.  A document taken in part keeps its first words.  Texts without words are
-    worth nothing to the mix and leave it.  An empty table stays empty.
+    worth nothing to the mix and leave it.  An empty table stays empty.  Further columns may have any name.
     """
-    rows = measure(docs.withColumn("__source", F.col(source_column)), id_column, text_column, seed)
+    inputs = docs.select(F.struct("*").alias("__row"), F.col(id_column).alias("__id"), F.col(text_column).alias("__text"), F.col(source_column).alias("__source"))
+    rows = measure(inputs, "__id", "__text", seed)
     plan = plan_sources(saved(rows.select("__source", "size", "__draw"), "mix-sizes"), weights, amount, most)
     taken = allot(rows, plan).where("taken > 0")
     each = taken.withColumn("__words", F.explode(F.expr(
         "concat(array_repeat(size, int(taken div greatest(size, 1))), filter(array(taken % greatest(size, 1)), x -> x > 0))")))
-    words = F.regexp_extract_all(text_column, F.lit(f"{_GAP}*{_WORD}+"), F.lit(0))
+    words = F.regexp_extract_all("__text", F.lit(f"{_GAP}*{_WORD}+"), F.lit(0))
     head = F.array_join(F.slice(words, F.lit(1), F.col("__words").cast("int")), "")
-    text = F.when(F.col("__words") == F.col("size"), F.col(text_column)).otherwise(head)
-    return each.withColumn(text_column, text).select(*docs.columns)
+    text = F.when(F.col("__words") == F.col("size"), F.col("__text")).otherwise(head)
+    return each.select(*((text if name == text_column else F.col("__row").getField(name)).alias(name) for name in docs.columns))
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

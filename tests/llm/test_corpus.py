@@ -291,3 +291,18 @@ def test_words_stay_whole_between_batches():
     parts = list(lm_scoring.whole_words(iter(batches), 2))
     assert [(role, *x) for role, *columns in parts for x in zip(*columns)] == rows
     assert len({(role, w) for role, word, *_ in parts for w in set(word)}) == sum(len(set(word)) for _, word, *_ in parts) == 18
+
+
+def test_mixing_leaves_columns_of_any_name_alone(spark):
+    """The names are those that the mix uses for its own columns."""
+    rows = spark.createDataFrame([(i, f"some words {i}", "s", 7, 8, 9) for i in range(6)], "doc_id long, text string, source string, size int, whole int, target int")
+    mixed = mixing.mix(rows)
+    assert mixed.columns == rows.columns and {(r.size, r.whole, r.target) for r in mixed.collect()} == {(7, 8, 9)}
+    assert sum(len(words(r.text)) for r in mixed.collect()) == 27
+
+
+def test_many_notices_take_linear_time():
+    line, phrases = "the mit license or general public license " * 30_000, licences.automaton()
+    start = time.process_time()
+    found = licences.scan_text(line.encode(), phrases)
+    assert found[:4] == (210_000, 60_000, 1, 209_997) and time.process_time() - start < 5
