@@ -176,15 +176,12 @@ def resize_clips(clips: DataFrame, size: int, antialias: bool = False) -> DataFr
     """Every frame of every clip resized to ``size x size`` (anti-aliased for reductions)."""
 
     def resize(t: np.ndarray, row: dict) -> dict:
-        from .pixels import resize_antialiased, resize_bilinear
-
-        fn = resize_antialiased if antialias else resize_bilinear
-        out = np.stack([fn(f, size, size) for f in t]) if len(t) else np.zeros((0, size, size, t.shape[3]), np.uint8)
-        out = out.reshape(len(t), size, size, t.shape[3])
+        out = P.resize_clip(t, size, antialias)
         return {"shape": list(out.shape), "data": out.tobytes()}
 
     return map_clips(clips, resize, CLIPS, ["split", "filename"])
 
+
 def inverse_order(order: tuple[int, ...]) -> tuple[int, ...]:
     """The axis order that undoes ``order``."""
     return tuple(int(i) for i in np.argsort(order))

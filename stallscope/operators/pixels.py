@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 
@@ -306,3 +307,28 @@ def resize_antialiased(image: np.ndarray, width: int, height: int) -> np.ndarray
     top = img[y0][:, x0] * (1 - fx) + img[y0][:, x1] * fx
     bottom = img[y1][:, x0] * (1 - fx) + img[y1][:, x1] * fx
     return np.clip(np.rint(top * (1 - fy) + bottom * fy), 0, 255).astype(np.uint8)
+
+
+@lru_cache(maxsize=256)
+def resize_weights(src: int, dst: int, antialias: bool) -> np.ndarray:
+    """The matrix that resizes one axis from ``src`` to ``dst`` pixels."""
+    lines = np.eye(src)
+    if antialias:
+        lines = _blur_axis(lines, max(0.0, (src / dst - 1) / 2), 0)
+    i0, i1, frac = _axis_weights(src, dst)
+    return lines[i0] * (1 - frac)[:, None] + lines[i1] * frac[:, None]
+
+
+def resize_clip(clip: np.ndarray, size: int, antialias: bool = False, at_once: int = 64) -> np.ndarray:
+    """All frames of ``[T, H, W, C]`` resized to ``size x size``, by two matrix products for ``at_once`` frames.
+
+    Equal to resizing frame by frame, but for values that lie half-way between two bytes.
+    """
+    t, h, w, c = clip.shape
+    out = np.zeros((t, size, size, c), np.uint8)
+    if clip.size:
+        down, across = resize_weights(h, size, antialias), resize_weights(w, size, antialias).T
+        for start in range(0, t, at_once):
+            planes = np.moveaxis(clip[start : start + at_once], 3, 1).astype(np.float64)
+            out[start : start + at_once] = np.moveaxis(np.clip(np.rint(down @ planes @ across), 0, 255), 1, 3)
+    return out

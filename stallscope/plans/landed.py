@@ -6,6 +6,9 @@ stored clips alone.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +19,11 @@ from ..functions.targets import one_hot
 from ..operators import classifier as M
 from ..operators import clips as C
 from ..operators import frames as V
+from ..operators import pixels as P
+from ..operators.batches import make_samples, shuffle_into_batches, write_batches
+from ..operators.cohort import exclude_keys
 from ..operators.motion import mask_changes, motion_features
-from ..operators.sampling import checked_broadcast
+from ..operators.sampling import balance_cyclic, checked_broadcast
 from ..session import job_dir, materialise, path_exists, shared_dir, touch
 from ..sources import store as S
 from ..sources.landing import LandedTable
@@ -27,6 +33,7 @@ from .common import labelled_catalogue
 from .ingest import ingest
 
 COLOUR_FRAMES = 80
+SAMPLE_FRAMES, SAMPLE_SIZE, BATCH_SIZE = 60, 56, 16
 
 COLOUR_INPUTS = T.StructType(
     [T.StructField("filename", T.StringType()), T.StructField("shape", T.ArrayType(T.IntegerType())), T.StructField("n_real", T.IntegerType())]
@@ -45,6 +52,13 @@ def _landed_store(spark: SparkSession, root: str) -> str:
     return S.store_for(spark, root) + "-landed"
 
 
+def _store_labelled(spark: SparkSession, root: str) -> DataFrame:
+    """The labelled landed clips, after those not stored yet went to the store."""
+    clips = materialise(labelled_landed(spark, root, "bulk_videos"))
+    ingest(LandedTable(read_table(spark, root, "bulk_videos")), clips, "train", "train", _landed_store(spark, root))
+    return clips
+
+
 def _model_path(spark: SparkSession, root: str, clips: DataFrame) -> str:
     """Where the model of these labels and uploads is saved."""
     uploads = read_table(spark, root, "bulk_videos").where(F.col("path").startswith("landing/train/"))
@@ -63,8 +77,7 @@ def train_from_videos(spark: SparkSession, root: str) -> DataFrame:
     Clips with vid_id mod 10 = 0 are held out, those with 1 choose the epoch, all others train.
     The model is saved for these labels and uploads; a rerun loads it and decodes nothing again.
     """
-    clips = materialise(labelled_landed(spark, root, "bulk_videos"))
-    ingest(LandedTable(read_table(spark, root, "bulk_videos")), clips, "train", "train", _landed_store(spark, root))
+    clips = _store_labelled(spark, root)
     rows = _stored_features(spark, root, "train").join(clips.select("filename", "vid_id", "stalled"), "filename")
     rows = materialise(rows)
     path, part = _model_path(spark, root, clips), F.pmod("vid_id", F.lit(10))
@@ -93,6 +106,35 @@ def score_landed_test_videos(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def mask_sample(clip: np.ndarray) -> np.ndarray:
+    """Stored mask frames as a network reads them: small squares of floats in [0, 1]."""
+    return P.resize_clip(clip, SAMPLE_SIZE, antialias=True) / np.float32(255)
+
+
+def export_training_batches(
+    spark: SparkSession, root: str, prepare: Callable[[np.ndarray], np.ndarray] = mask_sample, epoch: int = 0, seed: int = 42
+) -> DataFrame:
+    """Write one epoch's balanced, shuffled batches of samples and targets, and return what each sample is.
+
+    Flowing clips take the even positions and stalled ones, repeated in turn, the odd ones; noted bad
+    clips then leave.  Every tenth vid_id is for validation.  ``prepare`` makes the sample from the
+    frames of a stored clip; each epoch has an order of its own.
+    """
+    store = _landed_store(spark, root)
+    clips = _store_labelled(spark, root).select("filename", "vid_id", "stalled")
+    stored = S.outcomes(spark, store, "train").where(F.col("status") == "stored")
+    clips = materialise(clips.join(stored, "filename", "left_semi"))
+    flowing, stalled = (clips.where(F.col("stalled") == label) for label in (0, 1))
+    rows = exclude_keys(balance_cyclic(flowing, stalled, ["vid_id", "filename"]), read_table(spark, root, "bad_clips"))
+    split = F.when(F.pmod("vid_id", F.lit(10)) == 0, "val").otherwise("train")
+    rows = rows.select("pos", "vid_id", "filename", split.alias("split"), one_hot("stalled", 2, 0.0).alias("target"), F.lit("train").alias("cohort"))
+    places = shuffle_into_batches(materialise(rows), BATCH_SIZE, seed, epoch)
+    out = f"{job_dir(spark, 'export_training_batches')}/epoch={epoch}"
+    write_batches(make_samples(places, S.read_clips(spark, store, ["train"]), prepare, SAMPLE_FRAMES), out)
+    samples = spark.read.parquet(out)
+    return samples.select("pos", "vid_id", "filename", "split", "batch", "slot", "target", "n_real", F.col("mean").alias("vessel_share"))
+
+
 def label_motion_disagreement(spark: SparkSession, root: str) -> DataFrame:
     """Clips to label again: called stalled though their vessels move, or flowing though they stay still."""
     labels = materialise(labelled_landed(spark, root, "bulk_videos").select("vid_id", "filename", "project_id", "stalled"))

@@ -102,6 +102,7 @@ QUERIES = {
     "embed_clips": models.embed_clips,
     "train_from_videos": landed.train_from_videos,
     "score_landed_test_videos": landed.score_landed_test_videos,
+    "export_training_batches": landed.export_training_batches,
     "label_motion_disagreement": landed.label_motion_disagreement,
     "colour_model_inputs": landed.colour_model_inputs,
     "stream_landing_videos": streams.stream_landing_videos,
