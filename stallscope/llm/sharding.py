@@ -10,9 +10,11 @@ text with a third of all rows still spreads over several shards.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.ordinal import range_bounds, with_ordinal
+from ..session import default_partitions
 from .corpus import read_documents, saved
 
 #: Low bits of the key, which tell equal texts apart.
@@ -81,26 +83,23 @@ def find_splitters(rows: DataFrame, shards: int, probes: int = 32, fine: float =
     return sorted(min(key, (1 << KEY_BITS) - 1) for key in found.values())
 
 
-def shard(docs: DataFrame, shards: int = 8, id_column: str = "doc_id", text_column: str = "text", slot_rows: int = 250_000) -> DataFrame:
+def shard(docs: DataFrame, shards: int = 8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Add ``size`` (UTF-8 bytes of the text and one more), ``shard`` and ``slot`` to every row of ``docs``.
 
-    Slots number the rows of a shard from 0 without gaps.  Null texts have size 1, null ids and
-    repeated rows are placed like any others, and an empty table stays empty.  ``docs`` must not
-    have columns of the three new names.  Numbering works on about ``slot_rows`` rows at a time.
+    Slots number the rows of a shard from 0 without gaps, in key order, so equal texts follow each
+    other.  Null texts have size 1, null ids and repeated rows are placed like any others, very long
+    texts count by their size, and an empty table stays empty.  ``docs`` must not have columns of
+    the three new names.
     """
     size = F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long") + 1
     rows = saved(docs.select(sort_key(id_column, text_column).alias("key"), size.alias("size")), "shard-keys")
     splitters = find_splitters(rows, shards)
-    pieces = max(1, -(-rows.count() // (shards * slot_rows)))
-    where = lambda key: (place_between(key, splitters).alias("shard"), F.pmod(F.xxhash64(key), F.lit(pieces)).alias("__piece"))
-    counts = rows.select(*where(F.col("key"))).groupBy("shard", "__piece").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("shard").orderBy("__piece").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("shard", "__piece", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("__start"))
     keyed = docs.withColumn("__key", sort_key(id_column, text_column)).withColumn("size", size)
-    placed = keyed.select("*", *where(F.col("__key")))
-    order = Window.partitionBy("shard", "__piece").orderBy("__key", id_column)
-    numbered = placed.withColumn("__row", F.row_number().over(order)).join(starts, ["shard", "__piece"])
-    return numbered.select(*docs.columns, "size", "shard", (F.col("__start") + F.col("__row") - 1).cast("long").alias("slot"))
+    placed = keyed.withColumn("shard", place_between(F.col("__key"), splitters))
+    # Ranges of the key, which a text with very many rows spans by the ids' bits, are numbered apart.
+    ranges = range_bounds(rows, "key", default_partitions(docs.sparkSession))
+    numbered = with_ordinal(placed, ["__key", id_column], "slot", partition_by=["shard"], bounds=ranges)
+    return numbered.select(*docs.columns, "size", "shard", "slot")
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..operators.ordinal import range_bounds
 from ..session import default_partitions
-from .corpus import map_batches, read_documents
+from .corpus import map_batches, read_documents, saved
 from .sharding import place_between
 
 PRIMES = np.array([[2**31 - 1], [2**31 - 19]])
@@ -135,25 +135,32 @@ def likeness(a: Prefixes, b: Prefixes) -> float:
     return min(covered(a, one, b, two, start, end), covered(b, two, a, one, start, end)) / longest
 
 
-def with_successors(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+def with_successors(docs: DataFrame, id_column: str, text_column: str, piece_bytes: int = 1 << 26) -> DataFrame:
     """``piece``, ``guest``, ``id``, ``text``, sorted so that each row's successor in descending id order follows it.
 
     A guest row only serves as successor of the row before it.  The last document of all is
-    followed by the first; null ids come last.
+    followed by the first; null ids come last, in order of their texts' checksums.  Pieces hold about
+    ``piece_bytes`` of text, however many documents there are.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    place = F.coalesce(F.col("id").cast("long"), F.lit(-(2**63)))
-    pieces = 2 * default_partitions(docs.sparkSession)
-    borders = [int(x) for x in range_bounds(docs.select(id_column), id_column, pieces)]
-    piece = F.when(F.col("id").isNull(), -1).otherwise(place_between(place, borders))
-    tops = sorted(rows.select(piece.alias("piece"), place.alias("at")).groupBy("piece").agg(F.max("at")).collect(), reverse=True)
-    follower = [(top[1], tops[i - 1][0]) for i, top in enumerate(tops)]
-    guests = F.broadcast(docs.sparkSession.createDataFrame(follower, "__at long, __for int"))
-    sent = rows.withColumn("at", place).withColumn("piece", piece).join(guests, F.col("at") == F.col("__at"), "left")
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    rows = rows.withColumn("at", F.coalesce(F.col("id").cast("long"), F.lit(2**32 - 1) - checksum))
+    narrow = saved(rows.select("id", "at", F.octet_length("text").alias("size")), "fingerprint-places")
+    total = narrow.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    pieces = max(2 * default_partitions(docs.sparkSession), -(-total // piece_bytes))
+    borders = [int(x) for x in range_bounds(narrow, "id", pieces, 0.1 / pieces)]
+    # Null ids have pieces of their own, below 0, cut by the leading bits of the checksum.
+    bits = min(pieces.bit_length(), 30)
+    among_null = F.shiftright("at", 32 - bits) - (1 << bits)
+    piece = F.when(F.col("id").isNull(), among_null).otherwise(place_between(F.col("at"), borders)).cast("int").alias("piece")
+    tops = sorted(narrow.groupBy(piece).agg(F.max("at")).collect(), reverse=True)
+    follower = [(*top, tops[i - 1][0]) for i, top in enumerate(tops)]
+    guests = F.broadcast(docs.sparkSession.createDataFrame(follower, "__piece int, __at long, __for int"))
+    sent = rows.select("*", piece).join(guests, (F.col("piece") == F.col("__piece")) & (F.col("at") == F.col("__at")), "left")
     own, guest = F.struct(F.col("piece"), F.lit(False).alias("guest")), F.struct(F.col("__for").alias("piece"), F.lit(True).alias("guest"))
     to = F.explode(F.when(F.col("__for").isNull(), F.array(own)).otherwise(F.array(own, guest)))
     spread = sent.select("id", "text", "at", to.alias("to")).select("to.piece", "to.guest", "id", "text", "at")
-    ordered = spread.repartition(pieces, "piece").sortWithinPartitions("piece", "guest", F.desc("at"), F.crc32(F.col("text").cast("binary")))
+    ordered = spread.repartition(pieces, "piece").sortWithinPartitions("piece", "guest", F.desc("at"), checksum)
     return ordered.select("piece", "guest", "id", "text")
 
 
@@ -162,7 +169,7 @@ def fingerprint(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     The edited text has its last third replaced by as many first characters of the next document, or
     all if that is shorter.  Ids are numbers; documents of one id follow each other.  Null texts count as
-    empty; a single document follows itself.
+    empty; a single document follows itself; an empty table gives no rows.
     """
     kind = docs.schema[id_column].dataType.simpleString()
     names = ["id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]

@@ -7,6 +7,7 @@ import math
 import random
 import re
 import time
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -73,6 +74,8 @@ def test_shards_are_even_and_slots_gapless(spark, docs, nothing):
     assert len(rows) == 4000 and max(sizes.values()) < 1.07 * min(sizes.values())
     for s in range(8):
         assert sorted(r.slot for r in rows if r.shard == s) == list(range(sum(r.shard == s for r in rows)))
+        copies = [r.slot for r in rows if r.shard == s and r.text == "copy of a text"]
+        assert not copies or max(copies) - min(copies) == len(copies) - 1
     assert sharding.shard(docs, 2).count() == len(TEXTS) and sharding.shard(nothing).count() == 0
 
 
@@ -146,6 +149,22 @@ def test_fingerprints(docs, nothing):
     assert span_hashes.fingerprint(nothing).count() == 0
 
 
+def test_fingerprints_of_null_ids(spark):
+    """Rows without ids follow the others and each other, over many pieces."""
+    texts = {i: f"text {i} " * (i % 7) for i in range(300)}
+    rows = spark.createDataFrame([(i if i < 100 else None, text) for i, text in texts.items()], "doc_id long, text string")
+    checksum = lambda i: zlib.crc32(texts[i].encode())
+    order = [*range(99, -1, -1), *sorted(range(100, 300), key=checksum)]
+    expected = []
+    for i, after in zip(order, order[1:] + order[:1]):
+        cut = len(texts[i]) // 3
+        expected.append((i if i < 100 else -1, hashlib.sha256((texts[i][: len(texts[i]) - cut] + texts[after][:cut]).encode()).hexdigest()))
+    got = [(-1 if r.doc_id is None else r.doc_id, r.edited_sha256) for r in span_hashes.fingerprint(rows).collect()]
+    assert sorted(got) == sorted(expected)
+    pieces = span_hashes.with_successors(rows, "doc_id", "text", 1 << 8).where("id IS NULL AND NOT guest").select("piece").distinct().count()
+    assert pieces > 10
+
+
 def test_likeness_counts_spans_between_edits():
     one = [f"word{i}" for i in range(100)]
     two = [*one]
