@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from stallscope.operators import clips as C
 from stallscope.operators import frames as V
 from stallscope.operators.rows import RESULT_BYTES
+from stallscope.session import prepare_python_stages
 from stallscope.sources.container import encode
 from stallscope.sources.tables import RAW_VIDEOS
 
@@ -57,3 +58,10 @@ def test_results_leave_in_small_batches(videos, monkeypatch, job):
     # The last result of a batch may go over the bound.
     assert max(b.nbytes for b in out) < RESULT_BYTES + 2**21
     assert len(out) > 1
+
+
+def test_python_stages_get_small_batches(spark):
+    """A chain of several Python stages holds a batch in each of them."""
+    session = spark.newSession()
+    prepare_python_stages(session)
+    assert int(session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")) <= 8 * 2**20
