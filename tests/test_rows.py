@@ -36,6 +36,7 @@ def _clips(videos: DataFrame) -> DataFrame:
 # What each job does to landed files, and the rows that come out.
 STAGES = {
     "prepare_model_inputs": (lambda v: C.scale_pixels(C.fit_length(C.resize_clips(_clips(v), 56, antialias=True), 60)), N),
+    "train_from_videos": (lambda v: C.build_clips(V.probe(v), "mask"), N),
 }
 
 
