@@ -7,10 +7,12 @@ from datetime import datetime
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stallscope.operators import clips as C
 from stallscope.operators import frames as V
 from stallscope.operators.rows import RESULT_BYTES
+from stallscope.plans.ingest import mask_clips
 from stallscope.session import prepare_python_stages
 from stallscope.sources.container import encode
 from stallscope.sources.tables import RAW_VIDEOS
@@ -37,6 +39,7 @@ def _clips(videos: DataFrame) -> DataFrame:
 STAGES = {
     "prepare_model_inputs": (lambda v: C.scale_pixels(C.fit_length(C.resize_clips(_clips(v), 56, antialias=True), 60)), N),
     "train_from_videos": (lambda v: C.build_clips(V.probe(v), "mask"), N),
+    "update_clip_store": (lambda v: mask_clips(v.withColumn("clip", F.struct("path", "modification_time"))), N),
 }
 
 
