@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..operators import clips as C
 from ..operators import frames as V
 from ..operators.sampling import checked_broadcast
-from ..session import materialise, path_exists
+from ..session import materialise, path_exists, prepare_python_stages
 from ..sources.container import landing_columns
 from ..sources.tables import RAW_VIDEOS
 
@@ -77,6 +77,8 @@ def run_landing_uploads(stream: DataFrame, out: str) -> None:
     The stream can be the landing table's files or a folder of video files
     (``sources.landing.stream_landing_folder``).
     """
+    # The query plans its reads with the settings of its start.
+    prepare_python_stages(stream.sparkSession)
     query = (
         stream.writeStream.foreachBatch(lambda df, i: process_batch(df, i, out))
         .option("checkpointLocation", f"{out}/checkpoint")
