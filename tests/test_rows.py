@@ -31,6 +31,10 @@ def videos(spark):
     return spark.createDataFrame([(f"landing/train/{i}.mp4", datetime(2020, 1, 1), len(content), content) for i in range(N)], RAW_VIDEOS)
 
 
+def _frames(videos: DataFrame) -> DataFrame:
+    return V.decode_frames(V.probe(videos))
+
+
 def _clips(videos: DataFrame) -> DataFrame:
     return C.clips_from_videos(V.probe(videos))
 
@@ -40,6 +44,7 @@ STAGES = {
     "prepare_model_inputs": (lambda v: C.scale_pixels(C.fit_length(C.resize_clips(_clips(v), 56, antialias=True), 60)), N),
     "train_from_videos": (lambda v: C.build_clips(V.probe(v), "mask"), N),
     "update_clip_store": (lambda v: mask_clips(v.withColumn("clip", F.struct("path", "modification_time"))), N),
+    "segment_vessels": (lambda v: V.segment_frames(V.crop_frames(_frames(v))), N * 8),
 }
 
 
