@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from .clips import MASK_SIZE, clip_tensor
+from .rows import map_rows
 
 
 class Decoded(NamedTuple):
@@ -61,21 +62,7 @@ def _outcome(content: bytes, decode: Callable[[bytes], Decoded], size: int) -> d
 
 def _map_files(videos: DataFrame, rows_of: Callable[[bytes], Iterable[dict]], schema: T.StructType) -> DataFrame:
     """``path`` and the rows that ``rows_of`` makes of each file's content, one file at a time."""
-    from ..session import prepare_python_stages
-
-    prepare_python_stages(videos.sparkSession)
-
-    def run(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-        from pyspark.sql.pandas.types import to_arrow_schema
-
-        arrow = to_arrow_schema(schema)
-        for batch in batches:
-            for path, content in zip(batch.column(0), batch.column(1)):
-                name = path.as_py()
-                yield pa.RecordBatch.from_pylist([{"path": name, **row} for row in rows_of(content.as_py())], schema=arrow)
-
-    return videos.select("path", "content").mapInArrow(run, schema)
+    return map_rows(videos.select("path", "content"), lambda row: rows_of(row["content"]), schema, ["path"])
 
 
 HEADERS = T.StructType([

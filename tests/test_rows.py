@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from stallscope.operators import clips as C
 from stallscope.operators import frames as V
+from stallscope.operators import pixels as P
+from stallscope.operators.decoders import Decoded, build_decoded_clips
 from stallscope.operators.rows import RESULT_BYTES
 from stallscope.plans.ingest import mask_clips
 from stallscope.session import prepare_python_stages
@@ -39,12 +41,21 @@ def _clips(videos: DataFrame) -> DataFrame:
     return C.clips_from_videos(V.probe(videos))
 
 
+def _user_clips(videos: DataFrame) -> DataFrame:
+    def decode(data: bytes) -> Decoded:
+        frames = np.frombuffer(data, np.uint8, offset=12).reshape(-1, 120, 120, 3)
+        return Decoded(120, 120, 10.0, frames)
+
+    return build_decoded_clips(videos, decode)
+
+
 # What each job does to landed files, and the rows that come out.
 STAGES = {
     "prepare_model_inputs": (lambda v: C.scale_pixels(C.fit_length(C.resize_clips(_clips(v), 56, antialias=True), 60)), N),
     "train_from_videos": (lambda v: C.build_clips(V.probe(v), "mask"), N),
     "update_clip_store": (lambda v: mask_clips(v.withColumn("clip", F.struct("path", "modification_time"))), N),
     "segment_vessels": (lambda v: V.segment_frames(V.crop_frames(_frames(v))), N * 8),
+    "ingest_user_format": (_user_clips, N),
 }
 
 
@@ -74,3 +85,15 @@ def test_python_stages_get_small_batches(spark):
     session = spark.newSession()
     prepare_python_stages(session)
     assert int(session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")) <= 8 * 2**20
+
+
+
+def test_faster_outline_and_resize_rules_keep_their_values():
+    rng = np.random.default_rng(5)
+    mask = rng.random((31, 23)) < 0.2
+    near = [[mask[max(y - 2, 0):y + 3, max(x - 2, 0):x + 3].any() for x in range(23)] for y in range(31)]
+    assert np.array_equal(P.widen(mask), near)
+    image = rng.integers(0, 256, (31, 23, 3), np.uint8)
+    down, across = P.resize_weights(31, 50, False), P.resize_weights(23, 9, False)
+    exact = np.einsum("yi,ijc,xj->yxc", down, image, across)
+    assert np.abs(P.resize_bilinear(image, 9, 50) - exact).max() <= 0.5 + 1e-9
