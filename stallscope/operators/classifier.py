@@ -33,11 +33,15 @@ ROWS_PER_PARTITION = 250_000
 
 
 def right_sized(df: DataFrame) -> DataFrame:
-    """``df`` cached in as many partitions as its counted rows need (narrow coalesce)."""
+    """``df`` cached in as many partitions as its counted rows need.
+
+    The rows move once they are made: were partitions only merged, one task would do the joins and
+    aggregations behind many of them.
+    """
     n = df.count()
     parts = max(1, -(-n // ROWS_PER_PARTITION))
     if parts < df.rdd.getNumPartitions():
-        df = df.coalesce(parts)
+        df = df.repartition(parts)
     df = df.cache()
     df.count()
     return df

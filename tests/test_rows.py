@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stallscope.operators import clips as C
 from stallscope.operators import frames as V
 from stallscope.operators import pixels as P
+from stallscope.operators.classifier import right_sized
 from stallscope.operators.decoders import Decoded, build_decoded_clips
 from stallscope.operators.rows import RESULT_BYTES
 from stallscope.plans.ingest import mask_clips
@@ -87,6 +88,21 @@ def test_python_stages_get_small_batches(spark):
     assert int(session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")) <= 8 * 2**20
 
 
+def test_fitting_rows_are_made_by_as_many_tasks_as_before(spark):
+    """Few partitions for fitting must not mean that few tasks do all the work behind them."""
+
+    def task(batches):
+        import pyarrow as pa
+        from pyspark import TaskContext
+
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()] * batch.num_rows, pa.int64())], ["task"])
+
+    rows = right_sized(spark.range(0, 80, 1, 8).mapInArrow(task, "task long"))
+    assert rows.rdd.getNumPartitions() == 1
+    assert rows.distinct().count() == 8
+    rows.unpersist()
+
 
 def test_faster_outline_and_resize_rules_keep_their_values():
     rng = np.random.default_rng(5)
