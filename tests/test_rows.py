@@ -57,6 +57,7 @@ STAGES = {
     "update_clip_store": (lambda v: mask_clips(v.withColumn("clip", F.struct("path", "modification_time"))), N),
     "segment_vessels": (lambda v: V.segment_frames(V.crop_frames(_frames(v))), N * 8),
     "resize_frames": (lambda v: V.resized_masks(_frames(v), {"large": (224, False), "small": (56, True)}), N * 16),
+    "scale_pixels": (lambda v: C.scale_pixels(_clips(v)), N),
     "ingest_user_format": (_user_clips, N),
 }
 
