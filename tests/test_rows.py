@@ -58,6 +58,7 @@ STAGES = {
     "segment_vessels": (lambda v: V.segment_frames(V.crop_frames(_frames(v))), N * 8),
     "resize_frames": (lambda v: V.resized_masks(_frames(v), {"large": (224, False), "small": (56, True)}), N * 16),
     "scale_pixels": (lambda v: C.scale_pixels(_clips(v)), N),
+    "colour_model_inputs": (lambda v: C.build_clips(V.probe(v), "colour", closed=True), N),
     "relayout_clips": (lambda v: C.relayout(_clips(v)), N),
     "ingest_user_format": (_user_clips, N),
 }
