@@ -15,9 +15,10 @@ from stallscope.operators import pixels as P
 from stallscope.operators.classifier import right_sized
 from stallscope.operators.decoders import Decoded, build_decoded_clips
 from stallscope.operators.rows import RESULT_BYTES
-from stallscope.plans.ingest import mask_clips
+from stallscope.plans.ingest import frame_clips, mask_clips, update
 from stallscope.session import prepare_python_stages
 from stallscope.sources.container import encode
+from stallscope.sources.landing import LandedTable
 from stallscope.sources.tables import RAW_VIDEOS
 
 N = 48
@@ -117,3 +118,24 @@ def test_faster_outline_and_resize_rules_keep_their_values():
     down, across = P.resize_weights(31, 50, False), P.resize_weights(23, 9, False)
     exact = np.einsum("yi,ijc,xj->yxc", down, image, across)
     assert np.abs(P.resize_bilinear(image, 9, 50) - exact).max() <= 0.5 + 1e-9
+
+
+def test_stored_clips_are_written_a_few_at_a_time(spark, tmp_path):
+    """A writer holds all clips of a page, so a page of long clips has to end after a few."""
+    # Noise made up for the test, so that no two clips are alike.
+    noise = np.random.default_rng(0).integers(0, 256, (N, 8, 120, 120, 3), np.uint8)
+    rows = [(f"landing/train/{i}.mp4", datetime(2020, 1, 1), 0, encode(list(video), 1000)) for i, video in enumerate(noise)]
+    landing = LandedTable(spark.createDataFrame(rows, RAW_VIDEOS).coalesce(1))
+    clips = landing.uploads().select("path", F.col("path").alias("filename"))
+    assert update(landing, clips, "all", str(tmp_path / "store"), build=frame_clips).where("status = 'stored'").count() == N
+
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    held = []
+    for file in (tmp_path / "store").rglob("status=stored/*.parquet"):
+        source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(str(file)), conf)
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+        for block in reader.getFooter().getBlocks():
+            data = next(c for c in block.getColumns() if c.getPath().toDotString() == "data")
+            held.append(block.getRowCount() / reader.readOffsetIndex(data).getPageCount())
+        reader.close()
+    assert held and max(held) <= 4
