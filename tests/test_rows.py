@@ -19,7 +19,7 @@ from stallscope.plans.ingest import frame_clips, mask_clips, update
 from stallscope.session import prepare_python_stages
 from stallscope.sources.container import encode
 from stallscope.sources.landing import LandedTable
-from stallscope.sources.tables import RAW_VIDEOS
+from stallscope.sources.tables import RAW_VIDEOS, read_table
 
 N = 48
 
@@ -139,3 +139,13 @@ def test_stored_clips_are_written_a_few_at_a_time(spark, tmp_path):
             held.append(block.getRowCount() / reader.readOffsetIndex(data).getPageCount())
         reader.close()
     assert held and max(held) <= 4
+
+
+def test_landed_files_are_read_a_few_at_a_time(videos, tmp_path):
+    videos.coalesce(1).write.parquet(str(tmp_path / "raw_videos.parquet"))
+    files = read_table(videos.sparkSession, str(tmp_path), "raw_videos").select("content")
+    assert len(files.collect()) == N
+    node = files._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "ColumnarToRow":
+        node = node.children().head()
+    assert node.metrics().apply("numInputBatches").value() >= N / 8
