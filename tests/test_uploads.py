@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from stallscope.operators import clips as C
 from stallscope.operators import frames as V
@@ -125,3 +126,25 @@ def test_a_missing_label_line_next_to_a_value_is_a_conflict(spark):
     labels = spark.createDataFrame([("1.mp4", 1), ("1.mp4", None), ("2.mp4", 0), ("2.mp4", 0)], "filename string, stalled int")
     names = spark.createDataFrame([("1.mp4",), ("2.mp4",)], "filename string")
     assert {r.filename: r.status for r in label_status(labels, names).collect()} == {"1.mp4": "conflict", "2.mp4": "clean"}
+
+
+def test_clips_reach_their_files_while_others_are_still_made(spark, tmp_path):
+    """A task that gathers its clips before it writes the first one would hold all of them in memory."""
+    store = f"{tmp_path}/store"
+
+    def make(batches):
+        import glob
+
+        import pyarrow as pa
+
+        for batch in batches:
+            for name in batch.column(0):
+                files = len(glob.glob(f"{store}/**/*.parquet", recursive=True))
+                yield pa.RecordBatch.from_pydict({"filename": [str(name)], "n_frames": pa.array([files], pa.int32()), "data": [bytes(1024 * 1024)]})
+
+    made = spark.range(0, 60, 1, 1).mapInArrow(make, "filename string, n_frames int, data binary")
+    fixed = {"cohort": "train", "status": "stored"}
+    columns = [F.col(f.name) if f.name in made.columns else F.lit(fixed.get(f.name)).cast(f.dataType).alias(f.name) for f in S.OUTCOMES.fields]
+    S.append(made.select(*columns), store, 60)
+    stored = S.read_clips(spark, store, ["train"])
+    assert stored.count() == 60 and stored.agg(F.max("n_frames")).first()[0] > 1
