@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from stallscope.operators import clips as C
@@ -148,3 +149,15 @@ def test_clips_reach_their_files_while_others_are_still_made(spark, tmp_path):
     S.append(made.select(*columns), store, 60)
     stored = S.read_clips(spark, store, ["train"])
     assert stored.count() == 60 and stored.agg(F.max("n_frames")).first()[0] > 1
+
+
+def test_files_keep_no_statistics_of_tensors(spark, tmp_path):
+    """They would hold two clips of every row group in memory until the file is closed."""
+    store = str(tmp_path / "store")
+    I.update_store(LandedTable(uploads(spark, ("landing/test/1.mp4", 0, video(1)))), store, 1)
+    short = {"filename": F.lit("2.mp4"), "data": F.lit(b"short"), "cohort": F.lit("all"), "status": F.lit("stored")}
+    S.append(spark.range(1).select(*[short.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in S.OUTCOMES.fields]), store, 1)
+    files = [pq.ParquetFile(f) for f in (tmp_path / "store" / "outcomes").rglob("*.parquet")]
+    groups = [f.metadata.row_group(n) for f in files for n in range(f.num_row_groups)]
+    kept = [{g.column(i).path_in_schema for i in range(g.num_columns) if g.column(i).is_stats_set} for g in groups]
+    assert len(kept) == 2 and all("filename" in names and "data" not in names for names in kept)
